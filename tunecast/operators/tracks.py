@@ -73,24 +73,37 @@ def listed_track_names(tracklists: DataFrame) -> DataFrame:
     )
 
 
-def release_feed_tracks(events: DataFrame, current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
+def track_features(current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
+    """Lookup of every current track with its audio features and error flag, by album."""
+    return attach_audio_features(current_tracks.select("album_uri", "track_pos", "track_uri", "name"), audio)
+
+
+def feed_tracks_from_lookup(events: DataFrame, features: DataFrame) -> DataFrame:
     """One feature row per 'new' event and track of the event album's current list.
 
     ``events`` carries the event poll's album element (album_uri, release_date);
-    ``current_tracks`` is :func:`expand_tracks` of the current lists. An album
-    announced twice yields its tracks under each poll.
+    ``features`` is :func:`track_features`. An album announced twice yields its
+    tracks under each poll.
     """
     new = events.where(F.col("event") == "new").select(
         "poll_id", "feed", "album_id", "album_uri", text.release_year(F.col("release_date")).alias("year")
     )
-    tracks = new.join(current_tracks.select("album_uri", "track_pos", "track_uri", "name"), "album_uri")
-    attached = attach_audio_features(tracks, audio)
-    return attached.select(
+    joined = new.join(features, "album_uri")
+    return joined.select(
         "poll_id", "feed", "album_id", "track_pos", "track_uri",
         text.replace_delimiter(F.col("name")).alias("name"), "year", *AUDIO_FEATURES, "error",
     )
 
 
+def release_feed_tracks(events: DataFrame, current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
+    """Feature rows of every track of every newly released album (valid or flagged).
+
+    Audio features are attached to the current track lists first (one row per
+    listed track), then fanned out to the events that announce each album.
+    """
+    return feed_tracks_from_lookup(events, track_features(current_tracks, audio))
+
+
 def release_digest(events: DataFrame, current: DataFrame) -> DataFrame:
     """Per 'new' event: upper-cased type, name, year text and the ordered track names."""
     new = events.where(F.col("event") == "new")

@@ -1,0 +1,92 @@
+"""Per-market release detection as streaming state.
+
+Polls are judged in arrival order (landed_at, then poll_id). The state of a market
+is four values: the key of the last poll judged, its album, and whether that poll
+emitted 'new'. A row whose key is not after the stored key is a copy (or a poll
+already judged) and is ignored, so replays after a restart change nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tunecast.functions.shipping import ship_by_value
+from tunecast.operators.feed import poll_albums
+
+ship_by_value(__name__)
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_landed_us", T.LongType()),
+    T.StructField("last_poll_id", T.LongType()),
+    T.StructField("last_album_id", T.StringType()),
+    T.StructField("last_album_missing", T.BooleanType()),
+    T.StructField("last_was_new", T.BooleanType()),
+])
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("polled_us", T.LongType()),
+    T.StructField("album_id", T.StringType()),
+    T.StructField("album_uri", T.StringType()),
+    T.StructField("album_name", T.StringType()),
+    T.StructField("album_type", T.StringType()),
+    T.StructField("release_date", T.StringType()),
+    T.StructField("event", T.StringType()),
+])
+
+_COLUMNS = [f.name for f in EVENT_SCHEMA.fields if f.name != "event"]
+
+
+def _advance_market(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge one market's new polls in arrival order and update its state."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values(["landed_us", "poll_id"], kind="mergesort").drop_duplicates("poll_id")
+    if state.exists:
+        last_t, last_id, last_album, last_missing, last_new = state.get
+        after = (pdf["landed_us"] > last_t) | ((pdf["landed_us"] == last_t) & (pdf["poll_id"] > last_id))
+        pdf = pdf[after]
+    if pdf.empty:
+        yield pd.DataFrame({c: pd.Series(dtype="object") for c in [*_COLUMNS, "event"]})
+        return
+    missing = pdf["album_id"].isna().to_numpy()
+    ids = pdf["album_id"].to_numpy(dtype=object)
+    n = len(pdf)
+    same = np.zeros(n, dtype=bool)
+    same[1:] = (missing[1:] & missing[:-1]) | (~missing[1:] & ~missing[:-1] & (ids[1:] == ids[:-1]))
+    if state.exists:
+        same[0] = (missing[0] and last_missing) or (not missing[0] and not last_missing and ids[0] == last_album)
+    changed = ~same
+    previous_new = np.empty(n, dtype=bool)
+    previous_new[1:] = changed[:-1]
+    previous_new[0] = bool(last_new) if state.exists else False
+    event = np.where(changed, "new", np.where(previous_new, "waiting", None))
+    last = pdf.iloc[-1]
+    state.update((int(last["landed_us"]), int(last["poll_id"]),
+                  None if missing[-1] else str(ids[-1]), bool(missing[-1]), bool(changed[-1])))
+    out = pdf[_COLUMNS].assign(event=event)
+    yield out[out["event"].notna()]
+
+
+def detect_in_arrival_order(polls: DataFrame) -> DataFrame:
+    """Streaming (or batch) release events, judged per market in arrival order.
+
+    ``polls`` has the landed release_polls schema. Only the few columns the decision
+    needs enter the Python state function; timestamps travel as epoch microseconds.
+    """
+    albums = poll_albums(polls).select(
+        "poll_id", "feed", F.unix_micros("polled_at").alias("polled_us"),
+        F.unix_micros("landed_at").alias("landed_us"), "album_id", "album_uri", "album_name",
+        "album_type", "release_date",
+    )
+    events = albums.groupBy("feed").applyInPandasWithState(
+        _advance_market, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return events.withColumn("polled_at", F.timestamp_micros("polled_us")).drop("polled_us")
