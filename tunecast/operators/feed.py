@@ -17,18 +17,20 @@ LATE_AFTER_SECONDS = 300
 # Width of the time buckets that split each market's poll sequence across tasks.
 DEFAULT_BUCKET_SECONDS = 3600
 
-ITEMS = F.col("albums.items")
+
+def _items() -> Column:
+    return F.col("albums.items")
 
 
 def has_album(polls: DataFrame) -> Column:
     """True for a poll whose listing page holds at least one album."""
-    return F.size(ITEMS) > 0
+    return F.size(_items()) > 0
 
 
 def listed_albums(polls: DataFrame) -> DataFrame:
     """One row per album element of each poll's listing page (copies of a poll once)."""
     exploded = polls.where(has_album(polls)).select(
-        "poll_id", "feed", "polled_at", F.posexplode(ITEMS).alias("item_pos", "a")
+        "poll_id", "feed", "polled_at", F.posexplode(_items()).alias("item_pos", "a")
     )
     return exploded.dropDuplicates(["poll_id", "item_pos"]).select(
         "poll_id", "feed", "polled_at", F.col("item_pos").cast("int").alias("item_pos"),
@@ -47,7 +49,7 @@ def poll_albums(polls: DataFrame) -> DataFrame:
     Columns: poll_id, feed, polled_at, landed_at, album_id, album_uri, album_name,
     album_type, release_date. Copies of a poll are still present.
     """
-    first = F.get(ITEMS, 0)
+    first = F.get(_items(), 0)
     return polls.where(has_album(polls)).select(
         "poll_id", "feed", "polled_at", "landed_at",
         first["id"].alias("album_id"), first["uri"].alias("album_uri"),
@@ -118,7 +120,7 @@ def validate_poll_log(polls: DataFrame) -> DataFrame:
     hot market is reduced by partial aggregation before anything is shuffled by feed.
     """
     failed = (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("albums").isNull()
-    empty = ~failed & F.coalesce(F.size(ITEMS) <= 0, F.lit(True))
+    empty = ~failed & F.coalesce(F.size(_items()) <= 0, F.lit(True))
     late = (F.unix_micros("landed_at") - F.unix_micros("polled_at")) > LATE_AFTER_SECONDS * 1_000_000
     per_poll = polls.groupBy("feed", "poll_id").agg(
         F.count(F.lit(1)).alias("landings"),
@@ -169,7 +171,7 @@ def album_returns(events: DataFrame) -> DataFrame:
 def release_backlog(polls: DataFrame, market: str = "ES", n: int = 100) -> DataFrame:
     """A market's listing positions n-1 down to 0, each with its earliest polled album."""
     in_range = (F.col("feed") == market) & (F.col("list_offset") >= 0) & (F.col("list_offset") < n)
-    first = F.get(ITEMS, 0)
+    first = F.get(_items(), 0)
     candidates = polls.where(in_range & has_album(polls)).select(
         "list_offset", "polled_at", "poll_id", first["id"].alias("album_id"), first["name"].alias("album_name"))
     earliest = candidates.groupBy("list_offset").agg(

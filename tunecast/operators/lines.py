@@ -10,32 +10,37 @@ flag anything else instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunecast.functions import numbers, text
+from tunecast.functions.numbers import is_decimal_sql, parse_double_sql
+from tunecast.functions.sql import quoted, string_literal
+from tunecast.functions.text import strip_non_ascii_sql
 
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 LINE_NUMBERS = ("year", "acousticness", "energy", "loudness")
+_NEEDS_QUOTES = string_literal('["\\r\\n]')
 
 
-def encode_name(name: Column) -> Column:
+def encode_name_sql(e: str) -> str:
     """ASCII-only name, quoted with doubled inner quotes when it holds '\"', CR or LF."""
-    ascii_name = text.strip_non_ascii(name)
-    quoted = F.concat(F.lit('"'), F.replace(ascii_name, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(ascii_name.rlike('["\\r\\n]'), quoted).otherwise(ascii_name)
+    a = strip_non_ascii_sql(e)
+    return (f"CASE WHEN {a} RLIKE {_NEEDS_QUOTES} THEN concat('\"', replace({a}, '\"', '\"\"'), '\"') "
+            f"ELSE {a} END")
 
 
-def encode_track_line(name: Column, year: Column, *features: Column) -> Column:
+def encode_track_line(name: str, year: str, features: Sequence[str]) -> Column:
     """name,year,acousticness,energy,loudness as one ASCII line.
 
     Doubles are written with Java's shortest round-trip decimal form (exponent
     allowed), so the scorer reads back exactly the values that were sent.
     """
-    fields = [encode_name(name), F.coalesce(year.cast("bigint").cast("string"), F.lit(""))]
-    fields += [F.coalesce(f.cast("double").cast("string"), F.lit("")) for f in features]
-    return F.concat_ws(",", *fields)
+    fields = [encode_name_sql(quoted(name)), f"coalesce(CAST(CAST({quoted(year)} AS BIGINT) AS STRING), '')"]
+    fields += [f"coalesce(CAST(CAST({quoted(f)} AS DOUBLE) AS STRING), '')" for f in features]
+    return F.expr(f"concat_ws(',', {', '.join(fields)})")
 
 
 def parse_track_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -46,16 +51,13 @@ def parse_track_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     are plain decimal numbers. Error rows carry null numbers, and a null name too
     for 'field_count'.
     """
-    parts = F.split(F.col(value), ",", -1)
-    five = F.size(parts) == 5
-    fields = [F.get(parts, i + 1) for i in range(4)]
-    all_numbers = F.lit(True)
-    for f in fields:
-        all_numbers = all_numbers & F.coalesce(numbers.is_decimal(f), F.lit(False))
-    error = F.when(~five, F.lit(FIELD_COUNT)).when(~all_numbers, F.lit(BAD_NUMBER))
-    parsed = lines.withColumn("error", error)
-    ok = F.col("error").isNull()
+    with_parts = lines.withColumn("_parts", F.expr(f"split({quoted(value)}, ',', -1)"))
+    fields = [f"get(_parts, {i + 1})" for i in range(4)]
+    all_numbers = " AND ".join(f"coalesce({is_decimal_sql(f)}, false)" for f in fields)
+    error = (f"CASE WHEN size(_parts) <> 5 THEN '{FIELD_COUNT}' "
+             f"WHEN NOT ({all_numbers}) THEN '{BAD_NUMBER}' END")
+    parsed = with_parts.withColumn("error", F.expr(error))
     return parsed.withColumns({
-        "name": F.when(five, F.get(parts, 0)),
-        **{c: F.when(ok, numbers.parse_double(f)) for c, f in zip(LINE_NUMBERS, fields)},
-    })
+        "name": F.expr("CASE WHEN size(_parts) = 5 THEN get(_parts, 0) END"),
+        **{c: F.expr(f"CASE WHEN error IS NULL THEN {parse_double_sql(f)} END") for c, f in zip(LINE_NUMBERS, fields)},
+    }).drop("_parts")

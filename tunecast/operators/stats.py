@@ -9,20 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunecast.functions.sql import double_literal, quoted, string_literal
 from tunecast.operators.cleaning import STUDY_COLUMNS, TARGET
 
 
-def _d(name: str) -> Column:
-    return F.col(name).cast("double")
+def _d(name: str) -> str:
+    return f"CAST({quoted(name)} AS DOUBLE)"
 
 
-def _corr_from_moments(cov: Column, var_a: Column, var_b: Column) -> Column:
+def _corr_sql(cov: str, var_a: str, var_b: str) -> str:
     """Pearson correlation from population moments; null when a variance is zero."""
-    r = cov / F.sqrt(var_a * var_b)
-    return F.when((var_a > 0) & (var_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return (f"CASE WHEN {var_a} > 0 AND {var_b} > 0 THEN "
+            f"greatest(-1.0D, least(1.0D, {cov} / sqrt({var_a} * {var_b}))) END")
+
+
+def _unpivot(df: DataFrame, entries: list[str]) -> DataFrame:
+    """One row per struct of a single-row aggregate, without leaving the JVM."""
+    return df.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
@@ -34,45 +40,39 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) ->
     cols = list(columns)
     aggs = []
     for i, a in enumerate(cols):
-        aggs.append(F.var_pop(_d(a)).alias(f"v{i}"))
+        aggs.append(f"var_pop({_d(a)}) AS v{i}")
         for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(_d(a), _d(cols[j])).alias(f"c{i}_{j}"))
-    moments = df.agg(*aggs)
-
+            aggs.append(f"covar_pop({_d(a)}, {_d(cols[j])}) AS c{i}_{j}")
+    moments = df.agg(*[F.expr(a) for a in aggs])
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            vi, vj = F.col(f"v{i}"), F.col(f"v{j}")
             if i == j:
-                corr = F.when(vi > 0, F.lit(1.0))
+                corr = f"CASE WHEN v{i} > 0 THEN 1.0D END"
             else:
-                lo, hi = min(i, j), max(i, j)
-                corr = _corr_from_moments(F.col(f"c{lo}_{hi}"), vi, vj)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.cast("double").alias("corr")))
-    return moments.select(F.inline(F.array(*entries)))
+                corr = _corr_sql(f"c{min(i, j)}_{max(i, j)}", f"v{i}", f"v{j}")
+            entries.append(f"named_struct('col_a', {string_literal(a)}, 'col_b', {string_literal(b)}, "
+                           f"'corr', CAST({corr} AS DOUBLE))")
+    return _unpivot(moments, entries)
 
 
 def _target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """One row holding an array of (column_name, abs_corr), computing only target pairs."""
-    aggs = [F.var_pop(_d(target)).alias("vt")]
+    """One row holding an array of (column_name, abs_corr), computing only target pairs.
+
+    The array is sorted by (undefined, -abs_corr, column_name): nulls last, then the
+    largest correlation, then the name.
+    """
+    aggs = [f"var_pop({_d(target)}) AS vt"]
     for i, c in enumerate(columns):
         if c != target:
-            aggs += [F.var_pop(_d(c)).alias(f"v{i}"), F.covar_pop(_d(c), _d(target)).alias(f"c{i}")]
-    moments = df.agg(*aggs)
+            aggs += [f"var_pop({_d(c)}) AS v{i}", f"covar_pop({_d(c)}, {_d(target)}) AS c{i}"]
+    moments = df.agg(*[F.expr(a) for a in aggs])
     entries = []
     for i, c in enumerate(columns):
-        if c == target:
-            abs_corr = F.when(F.col("vt") > 0, F.lit(1.0))
-        else:
-            abs_corr = F.abs(_corr_from_moments(F.col(f"c{i}"), F.col(f"v{i}"), F.col("vt")))
-        # Sort key: nulls last, then the largest correlation, then the name.
-        entries.append(F.struct(
-            abs_corr.isNull().alias("undefined"),
-            (-abs_corr).alias("neg_abs_corr"),
-            F.lit(c).alias("column_name"),
-            abs_corr.cast("double").alias("abs_corr"),
-        ))
-    return moments.select(F.sort_array(F.array(*entries)).alias("ranked"))
+        abs_corr = "CASE WHEN vt > 0 THEN 1.0D END" if c == target else f"abs({_corr_sql(f'c{i}', f'v{i}', 'vt')})"
+        entries.append(f"named_struct('undefined', ({abs_corr}) IS NULL, 'neg_abs_corr', -({abs_corr}), "
+                       f"'column_name', {string_literal(c)}, 'abs_corr', CAST({abs_corr} AS DOUBLE))")
+    return moments.selectExpr(f"sort_array(array({', '.join(entries)})) AS ranked")
 
 
 def rank_features(df: DataFrame, target: str = TARGET, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
@@ -108,14 +108,11 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> D
     aggs = []
     for i, c in enumerate(columns):
         x = _d(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                 F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(columns)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"stddev_samp({x}) AS s{i}",
+                 f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
+    entries = [f"named_struct('column_name', {string_literal(c)}, 'count', n{i}, 'mean', m{i}, "
+               f"'stddev', s{i}, 'min', lo{i}, 'max', hi{i})" for i, c in enumerate(columns)]
+    return _unpivot(df.agg(*[F.expr(a) for a in aggs]), entries)
 
 
 DECILES: Sequence[float] = tuple(round(0.1 * i, 1) for i in range(1, 10))
@@ -124,14 +121,12 @@ DECILES: Sequence[float] = tuple(round(0.1 * i, 1) for i in range(1, 10))
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = DECILES,
                      accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles per column from mergeable sketches; rank error about 1/accuracy."""
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    sketches = df.agg(*[F.percentile_approx(_d(c), probs_col, accuracy).alias(f"q{i}") for i, c in enumerate(columns)])
-    entries = []
-    for i, c in enumerate(columns):
-        for j, p in enumerate(probs):
-            entries.append(F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("q"),
-                                    F.col(f"q{i}")[j].alias("value")))
-    return sketches.select(F.inline(F.array(*entries)))
+    probs_sql = "array(" + ", ".join(double_literal(p) for p in probs) + ")"
+    sketches = df.agg(*[F.expr(f"percentile_approx({_d(c)}, {probs_sql}, {int(accuracy)}) AS q{i}")
+                        for i, c in enumerate(columns)])
+    entries = [f"named_struct('column_name', {string_literal(c)}, 'q', {double_literal(p)}, 'value', q{i}[{j}])"
+               for i, c in enumerate(columns) for j, p in enumerate(probs)]
+    return _unpivot(sketches, entries)
 
 
 def label_balance(clean: DataFrame, threshold: int = 30) -> DataFrame:

@@ -86,12 +86,12 @@ def feed_tracks_from_lookup(events: DataFrame, features: DataFrame) -> DataFrame
     tracks under each poll.
     """
     new = events.where(F.col("event") == "new").select(
-        "poll_id", "feed", "album_id", "album_uri", text.release_year(F.col("release_date")).alias("year")
+        "poll_id", "feed", "album_id", "album_uri", text.release_year("release_date").alias("year")
     )
     joined = new.join(features, "album_uri")
     return joined.select(
         "poll_id", "feed", "album_id", "track_pos", "track_uri",
-        text.replace_delimiter(F.col("name")).alias("name"), "year", *AUDIO_FEATURES, "error",
+        text.replace_delimiter("name").alias("name"), "year", *AUDIO_FEATURES, "error",
     )
 
 
@@ -111,5 +111,5 @@ def release_digest(events: DataFrame, current: DataFrame) -> DataFrame:
     names = F.coalesce(F.transform("items", lambda t: t["name"]), F.array().cast("array<string>"))
     return joined.select(
         "poll_id", F.upper("album_type").alias("album_type"), "album_name",
-        text.release_year_text(F.col("release_date")).alias("year"), names.alias("track_names"),
+        text.release_year_text("release_date").alias("year"), names.alias("track_names"),
     )

@@ -63,7 +63,7 @@ def release_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year of each distinct (album, partial release date) pair."""
     listed = feed.listed_albums(polls(spark, data_dir)).select("album_id", "release_date").distinct()
-    return listed.withColumn("release_year", text.release_year(F.col("release_date")))
+    return listed.withColumn("release_year", text.release_year("release_date"))
 
 
 def current_tracklists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,14 @@ def replace_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (track_uri, name) pairs with commas in the name turned into spaces."""
     names = tracks.listed_track_names(read_table(spark, data_dir, "album_tracklists"))
     return names.where(F.col("name").isNotNull()).distinct().withColumn(
-        "clean_name", text.replace_delimiter(F.col("name")))
+        "clean_name", text.replace_delimiter("name"))
 
 
 def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct track names with every non-ASCII character removed."""
     names = tracks.listed_track_names(read_table(spark, data_dir, "album_tracklists"))
     return names.select("name").where(F.col("name").isNotNull()).distinct().withColumn(
-        "ascii_name", text.strip_non_ascii(F.col("name")))
+        "ascii_name", text.strip_non_ascii("name"))
 
 
 def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,8 @@ def release_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """poll_id, track_pos and the encoded line of every valid feed track row."""
     valid = feed_track_rows(spark, data_dir).where(F.col("error").isNull())
-    return valid.select("poll_id", "track_pos", lines.encode_track_line(
-        F.col("name"), F.col("year"), *[F.col(c) for c in tracks.AUDIO_FEATURES]).alias("value"))
+    return valid.select("poll_id", "track_pos",
+                        lines.encode_track_line("name", "year", tracks.AUDIO_FEATURES).alias("value"))
 
 
 def release_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
