@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from tunecast.models.regression import LinearFit, fit_least_squares, with_prediction_range
 from tunecast.operators import cleaning
 from tunecast.plans.catalogue import POPULAR_THRESHOLD, clean_catalogue, model_table
-from tunecast.session import run_folder
+from tunecast.models.store import load_or_fit
+from tunecast.sources.tables import table_path
 
 
 def fit_popularity_model(spark: SparkSession, data_dir: str, store: bool = True) -> LinearFit:
-    """Fit the model on the model table and store it where scoring jobs read it."""
-    fit = fit_least_squares(model_table(spark, data_dir), "label", cleaning.MODEL_FEATURES)
-    if store:
-        fit.save(spark, run_folder(spark, "popularity_model") + "/terms")
-    return fit
+    """The popularity model of the current catalogue: loaded from the model store, or
+    fitted on the model table and stored there for the scoring jobs."""
+    def fit() -> LinearFit:
+        return fit_least_squares(model_table(spark, data_dir), "label", cleaning.MODEL_FEATURES)
+
+    if not store:
+        return fit()
+    return load_or_fit(
+        spark, "popularity_ols", {"features": list(cleaning.MODEL_FEATURES)},
+        [table_path(data_dir, "track_catalogue")], fit,
+        save=lambda m, path: m.save(spark, path), load=lambda path: LinearFit.load(spark, path))
 
 
 def fit_popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +33,7 @@ def fit_popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean catalogue track with its prediction, range and message."""
-    fit = fit_popularity_model(spark, data_dir, store=False)
+    fit = fit_popularity_model(spark, data_dir)
     clean = clean_catalogue(spark, data_dir)
     return with_prediction_range(clean, fit).select(
         "id", "name", F.col("popularity").alias("label"), "prediction", "lower", "upper", "message"
@@ -35,7 +42,7 @@ def catalogue_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prediction_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many model-table rows fall inside their own prediction range."""
-    fit = fit_popularity_model(spark, data_dir, store=False)
+    fit = fit_popularity_model(spark, data_dir)
     scored = model_table(spark, data_dir).withColumn("prediction", fit.score())
     inside = (F.col("label") >= F.col("prediction") - F.lit(fit.mae)) & (
         F.col("label") <= F.col("prediction") + F.lit(fit.mae))
@@ -60,7 +67,7 @@ def confusion_metrics(df: DataFrame, actual: str = "actual", predicted: str = "p
 
 def threshold_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression used as a popular / not-popular classifier, scored on all rows."""
-    fit = fit_popularity_model(spark, data_dir, store=False)
+    fit = fit_popularity_model(spark, data_dir)
     scored = model_table(spark, data_dir).select(
         (F.col("label") > POPULAR_THRESHOLD).cast("int").alias("actual"),
         (fit.score() > POPULAR_THRESHOLD).cast("int").alias("predicted"),
