@@ -1,15 +1,21 @@
 """Profiling aggregates: correlations, feature ranking, summaries, quantiles, class balance.
 
 Each statistic is one global aggregate with partial (map-side) aggregation, so only
-a handful of numbers per partition cross the shuffle whatever the table size. The
-single result row is unpivoted with ``inline`` instead of a driver-side loop.
+a handful of numbers per partition cross the shuffle whatever the table size.
+Results are model-sized: a d x d matrix at most reaches the driver; single-row
+aggregates are unpivoted in the JVM.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tunecast.functions.sql import double_literal, quoted, string_literal
@@ -20,99 +26,97 @@ def _d(name: str) -> str:
     return f"CAST({quoted(name)} AS DOUBLE)"
 
 
-def _corr_sql(cov: str, var_a: str, var_b: str) -> str:
-    """Pearson correlation from population moments; null when a variance is zero."""
-    return (f"CASE WHEN {var_a} > 0 AND {var_b} > 0 THEN "
-            f"greatest(-1.0D, least(1.0D, {cov} / sqrt({var_a} * {var_b}))) END")
+def _vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(columns), outputCol="_v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns])).select("_v")
 
 
-def _unpivot(df: DataFrame, entries: list[str]) -> DataFrame:
-    """One row per struct of a single-row aggregate, without leaving the JVM."""
-    return df.selectExpr(f"inline(array({', '.join(entries)}))")
+def correlation_values(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> list[list[float | None]]:
+    """The Pearson correlation matrix as nested lists (None where a variance is zero).
+
+    Spark ML centres the rows on their mean in a first pass and sums the outer
+    products of the centred rows in a second (a tree aggregate of one d x d matrix
+    per partition), so the cost per row is d^2 flops and only the matrix reaches the
+    driver. The assembled vectors are cached for these passes and for the exact
+    variances that decide which correlations are undefined.
+    """
+    vectors = _vectors(df, columns).persist()
+    try:
+        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+        variance = vectors.select(Summarizer.variance(F.col("_v"))).first()[0].toArray()
+    finally:
+        vectors.unpersist()
+    out = []
+    for i in range(len(columns)):
+        row = []
+        for j in range(len(columns)):
+            v = float(matrix[i][j])
+            defined = variance[i] > 0 and variance[j] > 0 and not math.isnan(v)
+            row.append(max(-1.0, min(1.0, v)) if defined else None)
+        out.append(row)
+    return out
+
+
+_CORR_SCHEMA = T.StructType([T.StructField("col_a", T.StringType()), T.StructField("col_b", T.StringType()),
+                             T.StructField("corr", T.DoubleType())])
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, diagonal included.
+    """Pearson correlation of every ordered pair of columns, diagonal included; null
+    when either column has zero variance."""
+    values = correlation_values(df, columns)
+    rows = [(a, b, values[i][j]) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, _CORR_SCHEMA)
+
+
+def _ranked(df: DataFrame, target: str, columns: Sequence[str]) -> list[tuple[str, float | None]]:
+    """(column, |corr with target|) sorted: largest first, undefined last, ties by name."""
+    values = correlation_values(df, columns)
+    t = list(columns).index(target)
+    pairs = [(c, None if values[i][t] is None else abs(values[i][t])) for i, c in enumerate(columns)]
+    return sorted(pairs, key=lambda p: (p[1] is None, -(p[1] or 0.0), p[0]))
 
-    One pass computes the variances and the upper triangle of covariances with
-    Spark's numerically stable online moments; the lower triangle is mirrored.
-    """
-    cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(f"var_pop({_d(a)}) AS v{i}")
-        for j in range(i + 1, len(cols)):
-            aggs.append(f"covar_pop({_d(a)}, {_d(cols[j])}) AS c{i}_{j}")
-    moments = df.agg(*[F.expr(a) for a in aggs])
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                corr = f"CASE WHEN v{i} > 0 THEN 1.0D END"
-            else:
-                corr = _corr_sql(f"c{min(i, j)}_{max(i, j)}", f"v{i}", f"v{j}")
-            entries.append(f"named_struct('col_a', {string_literal(a)}, 'col_b', {string_literal(b)}, "
-                           f"'corr', CAST({corr} AS DOUBLE))")
-    return _unpivot(moments, entries)
-
-
-def _target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """One row holding an array of (column_name, abs_corr), computing only target pairs.
-
-    The array is sorted by (undefined, -abs_corr, column_name): nulls last, then the
-    largest correlation, then the name.
-    """
-    aggs = [f"var_pop({_d(target)}) AS vt"]
-    for i, c in enumerate(columns):
-        if c != target:
-            aggs += [f"var_pop({_d(c)}) AS v{i}", f"covar_pop({_d(c)}, {_d(target)}) AS c{i}"]
-    moments = df.agg(*[F.expr(a) for a in aggs])
-    entries = []
-    for i, c in enumerate(columns):
-        abs_corr = "CASE WHEN vt > 0 THEN 1.0D END" if c == target else f"abs({_corr_sql(f'c{i}', f'v{i}', 'vt')})"
-        entries.append(f"named_struct('undefined', ({abs_corr}) IS NULL, 'neg_abs_corr', -({abs_corr}), "
-                       f"'column_name', {string_literal(c)}, 'abs_corr', CAST({abs_corr} AS DOUBLE))")
-    return moments.selectExpr(f"sort_array(array({', '.join(entries)})) AS ranked")
+
+_RANK_SCHEMA = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("abs_corr", T.DoubleType()),
+                             T.StructField("rank", T.IntegerType())])
 
 
 def rank_features(df: DataFrame, target: str = TARGET, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """Columns ranked by absolute correlation with the target (the target included, at 1)."""
-    return (
-        _target_correlations(df, target, columns)
-        .select(F.posexplode("ranked").alias("pos", "e"))
-        .select(F.col("e.column_name").alias("column_name"), F.col("e.abs_corr").alias("abs_corr"),
-                (F.col("pos") + 1).cast("int").alias("rank"))
-    )
+    ranked = _ranked(df, target, columns)
+    return df.sparkSession.createDataFrame([(c, v, i + 1) for i, (c, v) in enumerate(ranked)], _RANK_SCHEMA)
 
 
 def select_top_features(df: DataFrame, k: int = 4, target: str = TARGET,
                         columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """The k columns other than the target with the highest absolute correlation."""
-    return (
-        _target_correlations(df, target, columns)
-        .select(F.slice(F.filter("ranked", lambda e: e["column_name"] != F.lit(target)), 1, k).alias("top"))
-        .select(F.posexplode("top").alias("pos", "e"))
-        .select((F.col("pos") + 1).cast("int").alias("rank"), F.col("e.column_name").alias("column_name"),
-                F.col("e.abs_corr").alias("abs_corr"))
-    )
+    top = [p for p in _ranked(df, target, columns) if p[0] != target][:k]
+    schema = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("column_name", T.StringType()),
+                           T.StructField("abs_corr", T.DoubleType())])
+    return df.sparkSession.createDataFrame([(i + 1, c, v) for i, (c, v) in enumerate(top)], schema)
 
 
 def top_feature_names(df: DataFrame, k: int = 4, target: str = TARGET,
                       columns: Sequence[str] = STUDY_COLUMNS) -> list[str]:
     """The chosen feature names, the only thing that needs to reach the driver."""
-    return [r["column_name"] for r in select_top_features(df, k, target, columns).orderBy("rank").collect()]
+    return [c for c, _ in _ranked(df, target, columns) if c != target][:k]
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
-    """count, mean, sample standard deviation, min and max of each column, as doubles."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _d(c)
-        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"stddev_samp({x}) AS s{i}",
-                 f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
-    entries = [f"named_struct('column_name', {string_literal(c)}, 'count', n{i}, 'mean', m{i}, "
-               f"'stddev', s{i}, 'min', lo{i}, 'max', hi{i})" for i, c in enumerate(columns)]
-    return _unpivot(df.agg(*[F.expr(a) for a in aggs]), entries)
+    """count, mean, sample standard deviation, min and max of each column, as doubles.
+
+    One Summarizer pass keeps per-partition vector moments (merged with the stable
+    parallel update); the result vectors are unpivoted in the JVM.
+    """
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("_v"))
+    s = _vectors(df, columns).select(summary.alias("s")).select(
+        F.col("s.count").alias("n"), vector_to_array("s.mean").alias("m"), vector_to_array("s.variance").alias("v"),
+        vector_to_array("s.min").alias("lo"), vector_to_array("s.max").alias("hi"))
+    names = "array(" + ", ".join(string_literal(c) for c in columns) + ")"
+    return s.selectExpr(f"posexplode({names}) AS (i, column_name)", "n", "m", "v", "lo", "hi").selectExpr(
+        "column_name", "n AS count", "CASE WHEN n > 0 THEN m[i] END AS mean",
+        "CASE WHEN n > 1 THEN sqrt(v[i]) END AS stddev", "CASE WHEN n > 0 THEN lo[i] END AS min",
+        "CASE WHEN n > 0 THEN hi[i] END AS max")
 
 
 DECILES: Sequence[float] = tuple(round(0.1 * i, 1) for i in range(1, 10))
