@@ -65,17 +65,37 @@ def model_key(spark: SparkSession, kind: str, params: dict, inputs: Sequence[str
 def load_or_fit(spark: SparkSession, kind: str, params: dict, inputs: Sequence[str], fit: Callable[[], M],
                 save: Callable[[M, str], None], load: Callable[[str], M]) -> M:
     """The stored model for these inputs and parameters, fitting and storing it if absent."""
+    [model] = load_or_fit_many(spark, kind, [params], inputs, lambda missing: [fit()], save, load)
+    return model
+
+
+def load_or_fit_many(spark: SparkSession, kind: str, params_list: Sequence[dict], inputs: Sequence[str],
+                     fit_many: Callable[[list[int]], list[M]], save: Callable[[M, str], None],
+                     load: Callable[[str], M]) -> list[M]:
+    """Several models of one kind: stored ones are loaded, the missing ones fitted together.
+
+    ``fit_many`` gets the indices (into ``params_list``) of the models to fit and
+    returns them in that order, so one pass over the data can fit them all.
+    """
     try:
-        folder = f"{shared_root(spark)}/tunecast/models/{kind}/{model_key(spark, kind, params, inputs)}"
-        fs, final = _fs(spark, folder)
+        folders = [f"{shared_root(spark)}/tunecast/models/{kind}/{model_key(spark, kind, p, inputs)}"
+                   for p in params_list]
+        fs, _ = _fs(spark, folders[0])
     except Exception:  # no JVM file system access (e.g. a remote session): fit without storing
-        return fit()
-    if fs.exists(final):
-        return load(folder)
-    model = fit()
-    staging = f"{folder}.staging-{uuid.uuid4().hex}"
-    save(model, staging)
-    _, staged = _fs(spark, staging)
-    if not fs.rename(staged, final) and not fs.exists(final):
-        raise RuntimeError(f"could not publish model to {folder}")
-    return model
+        return fit_many(list(range(len(params_list))))
+    models: list = [None] * len(params_list)
+    missing = []
+    for i, folder in enumerate(folders):
+        if fs.exists(_fs(spark, folder)[1]):
+            models[i] = load(folder)
+        else:
+            missing.append(i)
+    if missing:
+        for i, model in zip(missing, fit_many(missing)):
+            staging = f"{folders[i]}.staging-{uuid.uuid4().hex}"
+            save(model, staging)
+            final = _fs(spark, folders[i])[1]
+            if not fs.rename(_fs(spark, staging)[1], final) and not fs.exists(final):
+                raise RuntimeError(f"could not publish model to {folders[i]}")
+            models[i] = model
+    return models
