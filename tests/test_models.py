@@ -148,3 +148,18 @@ def test_approx_distinct_within_five_percent(spark, sf_dir):
 
 def test_model_table_matches_fixed_features(spark, sf_dir):
     assert catalogue.model_table(spark, sf_dir).columns == ["label", *cleaning.MODEL_FEATURES]
+
+
+def test_approx_quantiles_meet_rank_error(spark, sf_dir, model_rows):
+    got = catalogue.approx_feature_quantiles(spark, sf_dir).collect()
+    assert len(got) == 45
+    names = ["label", *cleaning.MODEL_FEATURES]
+    n = len(model_rows)
+    for r in got:
+        col = model_rows[:, names.index(r.column_name)]
+        assert r.value in set(col)
+        lo, hi = (col < r.value).sum(), (col <= r.value).sum()
+        assert lo <= (r.q + 0.01) * n and hi >= (r.q - 0.01) * n
+    for name in names:
+        values = [r.value for r in sorted((r for r in got if r.column_name == name), key=lambda r: r.q)]
+        assert values == sorted(values)
