@@ -164,3 +164,18 @@ def test_hash_split_is_reproducible_and_keyed(spark):
     a = {(r.id, r.split) for r in ordering.hash_split(df.repartition(7)).collect()}
     b = {(r.id, r.split) for r in ordering.hash_split(df.coalesce(1)).collect()}
     assert a == b and len({i for i, _ in a}) == len(a)
+
+
+def test_listing_json_parses_into_pages(spark):
+    # Made-up listing responses: one album, an empty page and malformed text.
+    docs = [
+        (1, '{"limit": 1, "offset": 0, "total": 9, "items": [{"id": "A", "uri": "album:A", "name": "x", '
+            '"album_type": "single", "release_date": "2026-02", "release_date_precision": "month", '
+            '"total_tracks": 2, "artists": [{"id": "r", "name": "R"}]}]}'),
+        (2, '{"limit": 1, "offset": 0, "total": 9, "items": []}'),
+        (3, "{not json"),
+    ]
+    pages = feed.parse_listing_json(spark.createDataFrame(docs, "poll_id long, json string"))
+    got = {r.poll_id: r.albums for r in pages.collect()}
+    assert got[1]["items"][0]["artists"][0]["name"] == "R" and got[2]["items"] == []
+    assert got[3] is None or got[3]["items"] is None

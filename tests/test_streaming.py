@@ -9,7 +9,7 @@ from tests.util import duck, rows
 from tunecast.plans import feed, feed_sql
 from tunecast.plans.popularity import fit_popularity_model
 from tunecast.streaming import jobs, sinks
-from tunecast.sources.tables import read_table_stream
+from tunecast.sources.tables import read_line_stream, read_table_stream
 
 
 def _land_in_parts(src, dst_dir, name, parts):
@@ -80,3 +80,15 @@ def test_release_scoring_stream_matches_events(spark, sf_dir, scratch, parts):
     events = duck(sf_dir).execute(feed_sql.DETECT_NEW_RELEASES_STREAM).fetchall()
     new_polls = {r[0] for r in events if r[6] == "new"}
     assert {k[0] for k in keys} <= new_polls
+
+
+def test_scorer_consumes_the_producer_line_files(spark, sf_dir, scratch):
+    produced = feed.release_track_lines(spark, sf_dir)
+    lines_folder = os.path.join(scratch, "lines")
+    produced.select("value").write.text(lines_folder)
+    fit = fit_popularity_model(spark, sf_dir, store=False)
+    out, ckpt = os.path.join(scratch, "scored"), os.path.join(scratch, "ckpt")
+    sinks.run_to_end(jobs.start_line_scoring(read_line_stream(spark, lines_folder), fit, out, ckpt))
+    scored = spark.read.parquet(out)
+    assert scored.where("outcome = 'quarantine'").count() == 0
+    assert scored.count() == produced.count()

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunecast.sources.schemas import LISTING_PAGE
+
 # Seconds after the poll beyond which a landing counts as late.
 LATE_AFTER_SECONDS = 300
 # Width of the time buckets that split each market's poll sequence across tasks.
@@ -27,6 +29,14 @@ def has_album(polls: DataFrame) -> Column:
     return F.size(_items()) > 0
 
 
+def parse_listing_json(df: DataFrame, column: str = "json") -> DataFrame:
+    """Listing responses landed as JSON text: parse ``column`` into the ``albums`` page.
+
+    Malformed text gives a null page, which later steps treat like a failed poll.
+    """
+    return df.withColumn("albums", F.from_json(F.col(column), LISTING_PAGE, {"mode": "PERMISSIVE"})).drop(column)
+
+
 def listed_albums(polls: DataFrame) -> DataFrame:
     """One row per album element of each poll's listing page (copies of a poll once)."""
     exploded = polls.where(has_album(polls)).select(

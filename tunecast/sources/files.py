@@ -33,15 +33,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     df.write.options(**{**_COMMON, "header": header}).mode("errorifexists").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header: bool = True,
              check_header: bool = True) -> DataFrame:
-    """Read a CSV folder with a declared schema; no type inference.
+    """Read a CSV folder with a declared schema.
 
     With ``check_header`` the header names must match the schema's names; with it
     off, fields are bound by position and the header line of each file is skipped.
+    ``schema=None`` opts in to type inference, which costs an extra pass over the
+    files and can guess differently from file to file.
     """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     return (
-        spark.read.schema(schema)
+        reader
         .options(**{**_COMMON, "header": header})
         .option("enforceSchema", not check_header)
         .option("multiLine", True)

@@ -28,3 +28,16 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(data_dir, name) + "*")
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of text lines landing as files in a folder: one row per line, column ``value``.
+
+    This is how the scorer consumes the line files the producer writes; any other
+    streaming source with a ``value`` column (a socket or a message queue) fits the
+    same scoring query.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)

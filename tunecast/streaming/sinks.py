@@ -57,3 +57,14 @@ def latest_values(spark: SparkSession, table: str, keys: list[str], values: list
     log = spark.read.parquet(table)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def preview_to_console(stream: DataFrame, checkpoint: str, rows: int = 100,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Print up to ``rows`` rows of every micro-batch, untruncated, for watching a stream.
+
+    A preview only: durable sinks (Parquet tables) keep every row.
+    """
+    return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"}))
+            .start())
