@@ -163,3 +163,12 @@ def test_approx_quantiles_meet_rank_error(spark, sf_dir, model_rows):
     for name in names:
         values = [r.value for r in sorted((r for r in got if r.column_name == name), key=lambda r: r.q)]
         assert values == sorted(values)
+
+
+def test_feed_prediction_summary_counts_every_track(spark, sf_dir):
+    summary = feed.feed_prediction_summary(spark, sf_dir).collect()
+    rows = feed.feed_track_rows(spark, sf_dir)
+    assert sum(r.scored_tracks for r in summary) == rows.where("error IS NULL").count()
+    assert sum(r.set_aside_tracks for r in summary) == rows.where("error IS NOT NULL").count()
+    assert all(r.min_prediction <= r.mean_prediction <= r.max_prediction for r in summary if r.scored_tracks)
+    assert summary

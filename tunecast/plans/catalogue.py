@@ -171,3 +171,16 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = model_table(spark, data_dir)
     assembled = VectorAssembler(inputCols=list(cleaning.MODEL_FEATURES), outputCol="vec").transform(table)
     return assembled.select("label", vector_to_array("vec").alias("features"))
+
+
+def conflicting_catalogue_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track ids of the clean catalogue that carry more than one popularity value.
+
+    Such ids were scraped at different times; every row still trains the models,
+    so this report shows how much of the label noise comes from re-scraped tracks.
+    One row per id: rows, distinct popularity values, lowest and highest popularity.
+    """
+    return (clean_catalogue(spark, data_dir).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("popularity").alias("popularities"),
+                 F.min("popularity").alias("min_popularity"), F.max("popularity").alias("max_popularity"))
+            .where(F.col("popularities") > 1))

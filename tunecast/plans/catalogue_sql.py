@@ -133,3 +133,8 @@ BINARIZE_POPULARITY = (f"SELECT label, CASE WHEN label > 30 THEN 1.0 ELSE 0.0 EN
 
 ASSEMBLE_FEATURES = ("SELECT label, [" + ", ".join(f"CAST({c} AS DOUBLE)" for c in _FEATURES)
                      + f"] AS features FROM ({BUILD_MODEL_TABLE})")
+
+CONFLICTING_CATALOGUE_IDS = (
+    "SELECT id, count(*) AS rows, count(DISTINCT popularity) AS popularities, min(popularity) AS min_popularity, "
+    f"max(popularity) AS max_popularity FROM ({DROP_INCOMPLETE_ROWS}) GROUP BY id HAVING count(DISTINCT popularity) > 1"
+)

@@ -187,3 +187,17 @@ def approx_distinct_tracks_per_feed(spark: SparkSession, data_dir: str) -> DataF
     rows = feed_track_rows(spark, data_dir)
     return rows.groupBy("feed").agg(
         F.greatest(F.lit(1), F.approx_count_distinct("track_uri", rsd=0.01)).cast("bigint").alias("distinct_tracks"))
+
+
+def feed_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: new-release tracks scored, tracks set aside, and the spread of their
+    predicted popularity, to compare what each market's new releases are expected to do."""
+    fit = fit_popularity_model(spark, data_dir)
+    scored = score_feed_tracks(feed_track_rows(spark, data_dir), fit)
+    return scored.groupBy("feed").agg(
+        F.count_if(F.col("error").isNull()).alias("scored_tracks"),
+        F.count_if(F.col("error").isNotNull()).alias("set_aside_tracks"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.min("prediction").alias("min_prediction"),
+        F.max("prediction").alias("max_prediction"),
+    )
