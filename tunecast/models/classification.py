@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -46,11 +47,21 @@ def logistic_probability(terms: Sequence[tuple[str, float]]) -> Column:
 
 def fit_mlp(train: DataFrame, label: str, features: Sequence[str], hidden: int = 100,
             max_iter: int = 300, seed: int = 1) -> PipelineModel:
-    """Standardize, then a network with one hidden layer of logistic units and two outputs."""
+    """Standardize, then a network with one hidden layer of logistic units and two outputs.
+
+    L-BFGS reads the training rows once per iteration, so the scaled rows are
+    persisted for the fit (and released after it) instead of being recomputed from
+    their source on every one of up to ``max_iter`` passes.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label,
-                                         layers=[len(features), hidden, 2], maxIter=max_iter, seed=seed,
-                                         solver="l-bfgs")
-    data = train.select(F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in features])
-    return Pipeline(stages=[assembler, scaler, mlp]).fit(data)
+    data = assembler.transform(
+        train.select(F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in features]))
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(data)
+    scaled = scaler.transform(data).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label,
+                                             layers=[len(features), hidden, 2], maxIter=max_iter, seed=seed,
+                                             solver="l-bfgs").fit(scaled)
+    finally:
+        scaled.unpersist()
+    return PipelineModel(stages=[assembler, scaler, mlp])
