@@ -3,13 +3,13 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
-
 from tests.util import duck, rows
+from tunecast.operators import feed as feed_ops
+from tunecast.operators import tracks
 from tunecast.plans import feed, feed_sql
 from tunecast.plans.popularity import fit_popularity_model
 from tunecast.streaming import jobs, sinks
-from tunecast.sources.tables import read_line_stream, read_table_stream
+from tunecast.sources.tables import read_line_stream, read_table, read_table_stream
 
 
 def _land_in_parts(src, dst_dir, name, parts):
@@ -67,8 +67,7 @@ def test_line_health_counts_survive_restart(spark, sf_dir, scratch):
     assert rows(got.collect()) == rows(duck(sf_dir).execute(feed_sql.LINE_STREAM_ERROR_COUNTS).fetchall())
 
 
-@pytest.mark.parametrize("parts", [1])
-def test_release_scoring_stream_matches_events(spark, sf_dir, scratch, parts):
+def test_release_scoring_stream_equals_batch_over_arrival_order(spark, sf_dir, scratch):
     fit = fit_popularity_model(spark, sf_dir, store=False)
     lookup = jobs.materialize_track_lookup(spark, sf_dir, os.path.join(scratch, "lookup"))
     out, ckpt = os.path.join(scratch, "tracks"), os.path.join(scratch, "ckpt")
@@ -77,9 +76,14 @@ def test_release_scoring_stream_matches_events(spark, sf_dir, scratch, parts):
     got = spark.read.parquet(out)
     keys = [(r.poll_id, r.track_pos) for r in got.collect()]
     assert len(keys) == len(set(keys)) > 0
-    events = duck(sf_dir).execute(feed_sql.DETECT_NEW_RELEASES_STREAM).fetchall()
-    new_polls = {r[0] for r in events if r[6] == "new"}
-    assert {k[0] for k in keys} <= new_polls
+    events = feed_ops.detect_new_releases(feed_ops.poll_albums(read_table(spark, sf_dir, "release_polls")),
+                                          order_time="landed_at")
+    batch = feed.score_feed_tracks(tracks.feed_tracks_from_lookup(events, lookup), fit)
+    valid = got.where("outcome = 'valid'").select(*feed.PREDICTION_COLUMNS)
+    assert rows(valid.collect(), 9) == rows(batch.where("error IS NULL").select(*feed.PREDICTION_COLUMNS).collect(), 9)
+    quarantined = got.where("outcome = 'quarantine'").select("poll_id", "track_pos", "error")
+    assert rows(quarantined.collect()) == rows(batch.where("error IS NOT NULL").select(
+        "poll_id", "track_pos", "error").collect())
 
 
 def test_scorer_consumes_the_producer_line_files(spark, sf_dir, scratch):
