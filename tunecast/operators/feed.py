@@ -18,6 +18,8 @@ from tunecast.sources.schemas import LISTING_PAGE
 LATE_AFTER_SECONDS = 300
 # Width of the time buckets that split each market's poll sequence across tasks.
 DEFAULT_BUCKET_SECONDS = 3600
+# Largest markets x buckets key table that is broadcast to the poll rows.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def _items() -> Column:
@@ -72,6 +74,27 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def _bucket_tails(bucketed: DataFrame, key: Column) -> tuple[DataFrame, int]:
+    """Per (feed, bucket): the album of the last poll and of the one before it.
+
+    Both are aggregates with partial aggregation over the (column-pruned) rows; the
+    second one compares each row with its bucket's last key through a broadcast of
+    the markets x buckets key table, whose size is checked first. Copies of a poll
+    share its key, so they never count as the poll before it. Also returns the
+    number of (feed, bucket) groups.
+    """
+    album = F.struct(F.col("album_id").alias("id"))
+    last = bucketed.groupBy("feed", "_bucket").agg(F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l1"))
+    last_keys = last.select("feed", "_bucket", F.col("_l1.k").alias("_lk"))
+    groups = last_keys.count()
+    keys_side = F.broadcast(last_keys) if groups <= MAX_BROADCAST_BUCKETS else last_keys
+    before_last = (bucketed.join(keys_side, ["feed", "_bucket"]).where(key < F.col("_lk"))
+                   .groupBy("feed", "_bucket").agg(F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l2")))
+    tails = last.join(before_last, ["feed", "_bucket"], "left").select(
+        "feed", "_bucket", F.col("_l1.a").alias("_last1"), F.col("_l2.a").alias("_last2"))
+    return tails, groups
+
+
 def detect_new_releases(albums: DataFrame, order_time: str = "polled_at",
                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """'new' and 'waiting' events over each market's polls ordered by (order_time, poll_id).
@@ -82,37 +105,35 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at",
 
     1. rows are hash-partitioned by (feed, bucket) once; copies of a poll are adjacent
        in the bucket's order and dropped there, then lags are read in the same sort;
-    2. each bucket's last two albums form a small table (markets x buckets), and a
-       lag over that table gives every bucket the two albums that precede it;
+    2. each bucket's last two albums come from two partially aggregated passes (a
+       small markets x buckets table), and a lag over that table gives every bucket
+       the two albums that precede it;
     3. a bucket's first two rows take their lags from there.
 
     Returns the input columns plus ``event``, only for rows that emit one.
     """
-    key = [F.col(order_time), F.col("poll_id")]
+    key = F.struct(F.col(order_time).alias("t"), F.col("poll_id").alias("p"))
     album = F.struct(F.col("album_id").alias("id"))
-    in_bucket = Window.partitionBy("feed", "_bucket").orderBy(*key)
-    staged = albums.withColumn("_bucket", _bucket(F.col(order_time), bucket_seconds)).repartition("feed", "_bucket")
-    unique = staged.withColumn("_prev_poll", F.lag("poll_id").over(in_bucket)).where(
-        F.col("_prev_poll").isNull() | (F.col("_prev_poll") != F.col("poll_id"))
-    ).drop("_prev_poll")
+    in_bucket = Window.partitionBy("feed", "_bucket").orderBy(F.col(order_time), F.col("poll_id"))
+    bucketed = albums.withColumn("_bucket", _bucket(F.col(order_time), bucket_seconds))
+    unique = bucketed.repartition("feed", "_bucket").withColumn(
+        "_prev_poll", F.lag("poll_id").over(in_bucket)).where(
+        F.col("_prev_poll").isNull() | (F.col("_prev_poll") != F.col("poll_id"))).drop("_prev_poll")
     lagged = unique.select(
         "*",
         F.lag(album, 1).over(in_bucket).alias("_lag1"),
         F.lag(album, 2).over(in_bucket).alias("_lag2"),
         F.row_number().over(in_bucket).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy("feed", "_bucket")).alias("_n"),
-    )
-    tails = lagged.groupBy("feed", "_bucket").agg(
-        F.max(F.when(F.col("_rn") == F.col("_n"), album)).alias("_last1"),
-        F.max(F.when(F.col("_rn") == F.col("_n") - 1, album)).alias("_last2"),
     )
     across = Window.partitionBy("feed").orderBy("_bucket")
+    tails, groups = _bucket_tails(bucketed.select("feed", "_bucket", order_time, "poll_id", "album_id"), key)
     carried = tails.select(
         "feed", "_bucket",
         F.lag("_last1", 1).over(across).alias("_prev1"),
         F.coalesce(F.lag("_last2", 1).over(across), F.lag("_last1", 2).over(across)).alias("_prev2"),
     )
-    joined = lagged.join(carried, ["feed", "_bucket"], "left")
+    joined = lagged.join(F.broadcast(carried) if groups <= MAX_BROADCAST_BUCKETS else carried,
+                         ["feed", "_bucket"], "left")
     prev1 = F.when(F.col("_rn") == 1, F.col("_prev1")).otherwise(F.col("_lag1"))
     prev2 = (F.when(F.col("_rn") == 1, F.col("_prev2"))
              .when(F.col("_rn") == 2, F.col("_prev1"))
