@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunecast.session import ensure_checkpoint_dir
 from tunecast.sources.schemas import LISTING_PAGE
 
 # Seconds after the poll beyond which a landing counts as late.
@@ -84,7 +85,10 @@ def _bucket_tails(bucketed: DataFrame, key: Column) -> tuple[DataFrame, int]:
     number of (feed, bucket) groups.
     """
     album = F.struct(F.col("album_id").alias("id"))
-    last = bucketed.groupBy("feed", "_bucket").agg(F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l1"))
+    ensure_checkpoint_dir(bucketed.sparkSession)
+    # Small (markets x buckets) and used twice: written once to the shared checkpoint folder.
+    last = bucketed.groupBy("feed", "_bucket").agg(
+        F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l1")).checkpoint(eager=True)
     last_keys = last.select("feed", "_bucket", F.col("_l1.k").alias("_lk"))
     groups = last_keys.count()
     keys_side = F.broadcast(last_keys) if groups <= MAX_BROADCAST_BUCKETS else last_keys
