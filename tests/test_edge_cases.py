@@ -179,3 +179,13 @@ def test_listing_json_parses_into_pages(spark):
     got = {r.poll_id: r.albums for r in pages.collect()}
     assert got[1]["items"][0]["artists"][0]["name"] == "R" and got[2]["items"] == []
     assert got[3] is None or got[3]["items"] is None
+
+
+def test_csv_missing_tokens_are_opt_in(spark, scratch):
+    df = spark.createDataFrame([("a", "NA"), ("b", "null"), ("c", "x")], "k string, t string")
+    files.write_csv(df, f"{scratch}/csv")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.StringType())])
+    plain = sorted(tuple(r) for r in files.read_csv(spark, f"{scratch}/csv", schema).collect())
+    assert plain == [("a", "NA"), ("b", "null"), ("c", "x")]
+    listed = files.read_csv(spark, f"{scratch}/csv", schema, missing_tokens=["NA", "null"])
+    assert sorted(tuple(r) for r in listed.collect()) == [("a", None), ("b", None), ("c", "x")]

@@ -9,7 +9,10 @@ distinct from a null (written as an empty field).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -34,16 +37,17 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header: bool = True,
-             check_header: bool = True) -> DataFrame:
+             check_header: bool = True, missing_tokens: Sequence[str] = ()) -> DataFrame:
     """Read a CSV folder with a declared schema.
 
     With ``check_header`` the header names must match the schema's names; with it
     off, fields are bound by position and the header line of each file is skipped.
     ``schema=None`` opts in to type inference, which costs an extra pass over the
-    files and can guess differently from file to file.
+    files and can guess differently from file to file. Text fields equal to one of
+    ``missing_tokens`` (for example ``NA``) are read as null; no token is by default.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
-    return (
+    df = (
         reader
         .options(**{**_COMMON, "header": header})
         .option("enforceSchema", not check_header)
@@ -52,6 +56,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    if not missing_tokens:
+        return df
+    tokens = [F.lit(t) for t in missing_tokens]
+    return df.select(*[
+        F.when(~F.col(f.name).isin(*tokens), F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
