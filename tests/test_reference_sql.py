@@ -48,6 +48,7 @@ CASES = {
     "feed_change_counts_stream": (streams.feed_change_counts_stream, feed_sql.FEED_CHANGE_COUNTS_STREAM),
     "line_stream_error_counts": (streams.line_stream_error_counts, feed_sql.LINE_STREAM_ERROR_COUNTS),
     "conflicting_catalogue_ids": (catalogue.conflicting_catalogue_ids, catalogue_sql.CONFLICTING_CATALOGUE_IDS),
+    "release_fetch_latency": (feed.release_fetch_latency, feed_sql.RELEASE_FETCH_LATENCY),
 }
 
 # Jobs also checked on the small tables full of nulls, repeats and repeated keys.

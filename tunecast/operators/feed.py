@@ -148,6 +148,27 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at",
     return joined.select(*albums.columns, event.alias("event")).where(F.col("event").isNotNull())
 
 
+def release_fetch_latency(events: DataFrame, tracklists: DataFrame) -> DataFrame:
+    """Per market: how long after an album is first announced its track list is fetched.
+
+    One row per feed with a 'new' event: albums (distinct albums announced),
+    fetched (those with any track-list fetch), and the mean and largest delay in
+    seconds from the first announcement in that market to the album's first fetch
+    (negative when the list was fetched before the market announced it).
+    """
+    announced = events.where(F.col("event") == "new").groupBy("feed", "album_id", "album_uri").agg(
+        F.min("polled_at").alias("first_new_at"))
+    first_fetch = tracklists.groupBy("album_uri").agg(F.min("fetched_at").alias("first_fetch_at"))
+    delay = (F.unix_micros("first_fetch_at") - F.unix_micros("first_new_at")) / F.lit(1e6)
+    joined = announced.join(first_fetch, "album_uri", "left").withColumn("_delay", delay)
+    return joined.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("albums"),
+        F.count("first_fetch_at").alias("fetched"),
+        F.avg("_delay").alias("avg_fetch_delay_s"),
+        F.max("_delay").alias("max_fetch_delay_s"),
+    )
+
+
 def validate_poll_log(polls: DataFrame) -> DataFrame:
     """Per market: landings, distinct polls, repeats, failed, empty and late polls.
 

@@ -201,3 +201,8 @@ def feed_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("prediction").alias("min_prediction"),
         F.max("prediction").alias("max_prediction"),
     )
+
+
+def release_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: delay from an album's first announcement to its first track-list fetch."""
+    return feed.release_fetch_latency(release_events(spark, data_dir), read_table(spark, data_dir, "album_tracklists"))

@@ -154,3 +154,13 @@ PARSE_TRACK_LINES = (
 
 LINE_STREAM_ERROR_COUNTS = (f"SELECT coalesce(error, 'valid') AS status, count(*) AS lines FROM ({_PARSED}) "
                             "GROUP BY coalesce(error, 'valid')")
+
+RELEASE_FETCH_LATENCY = (
+    "SELECT feed, count(*) AS albums, count(first_fetch_at) AS fetched, "
+    "avg((epoch_us(first_fetch_at) - epoch_us(first_new_at)) / 1e6) AS avg_fetch_delay_s, "
+    "max((epoch_us(first_fetch_at) - epoch_us(first_new_at)) / 1e6) AS max_fetch_delay_s FROM ("
+    f"SELECT a.feed, a.first_new_at, f.first_fetch_at FROM (SELECT feed, album_id, album_uri, "
+    f"min(polled_at) AS first_new_at FROM ({_EVENTS}) WHERE event = 'new' GROUP BY feed, album_id, album_uri) a "
+    "LEFT JOIN (SELECT album_uri, min(fetched_at) AS first_fetch_at FROM album_tracklists GROUP BY album_uri) f "
+    "ON a.album_uri = f.album_uri) GROUP BY feed"
+)
