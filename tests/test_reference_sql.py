@@ -49,12 +49,13 @@ CASES = {
     "line_stream_error_counts": (streams.line_stream_error_counts, feed_sql.LINE_STREAM_ERROR_COUNTS),
     "conflicting_catalogue_ids": (catalogue.conflicting_catalogue_ids, catalogue_sql.CONFLICTING_CATALOGUE_IDS),
     "release_fetch_latency": (feed.release_fetch_latency, feed_sql.RELEASE_FETCH_LATENCY),
+    "release_analysis_latency": (feed.release_analysis_latency, feed_sql.RELEASE_ANALYSIS_LATENCY),
 }
 
 # Jobs also checked on the small tables full of nulls, repeats and repeated keys.
 ODD = ("blank_to_null", "cast_catalogue_columns", "drop_duplicate_rows", "split_by_position", "detect_new_releases",
        "feed_change_counts", "release_feed_tracks", "release_digest", "parse_track_lines",
-       "detect_new_releases_stream", "correlation_matrix", "catalogue_csv_roundtrip")
+       "detect_new_releases_stream", "correlation_matrix", "catalogue_csv_roundtrip", "release_analysis_latency")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -169,6 +169,26 @@ def release_fetch_latency(events: DataFrame, tracklists: DataFrame) -> DataFrame
     )
 
 
+def release_analysis_latency(events: DataFrame, completion: DataFrame) -> DataFrame:
+    """Per market: how long after an album is first announced all its tracks are scorable.
+
+    ``completion`` has album_uri and complete_at (the analysis time of the last track
+    of the album's current list, null while any track lacks one or when there is no
+    list). One row per feed with a 'new' event: albums announced, complete ones, and
+    the mean and largest delay in seconds from the first announcement to complete_at.
+    """
+    announced = events.where(F.col("event") == "new").groupBy("feed", "album_id", "album_uri").agg(
+        F.min("polled_at").alias("first_new_at"))
+    delay = (F.unix_micros("complete_at") - F.unix_micros("first_new_at")) / F.lit(1e6)
+    joined = announced.join(completion.select("album_uri", "complete_at"), "album_uri", "left")
+    return joined.withColumn("_delay", delay).groupBy("feed").agg(
+        F.count(F.lit(1)).alias("albums"),
+        F.count("complete_at").alias("complete"),
+        F.avg("_delay").alias("avg_analysis_delay_s"),
+        F.max("_delay").alias("max_analysis_delay_s"),
+    )
+
+
 def validate_poll_log(polls: DataFrame) -> DataFrame:
     """Per market: landings, distinct polls, repeats, failed, empty and late polls.
 

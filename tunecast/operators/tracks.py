@@ -113,3 +113,17 @@ def release_digest(events: DataFrame, current: DataFrame) -> DataFrame:
         "poll_id", F.upper("album_type").alias("album_type"), "album_name",
         text.release_year_text("release_date").alias("year"), names.alias("track_names"),
     )
+
+
+def album_analysis_completion(current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
+    """Per album of the current lists: tracks, tracks analysed, and when the last one was.
+
+    ``current_tracks`` is :func:`expand_tracks`; analyses of a track are identical
+    copies, so one per track is kept. ``complete_at`` is set only when every listed
+    track has an analysis.
+    """
+    analysed = audio.select("track_uri", "analyzed_at").dropDuplicates(["track_uri"])
+    per_album = current_tracks.select("album_uri", "track_uri").join(analysed, "track_uri", "left").groupBy(
+        "album_uri").agg(F.count(F.lit(1)).alias("tracks"), F.count("analyzed_at").alias("analysed"),
+                         F.max("analyzed_at").alias("_last"))
+    return per_album.withColumn("complete_at", F.when(F.col("analysed") == F.col("tracks"), F.col("_last"))).drop("_last")

@@ -206,3 +206,10 @@ def feed_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: delay from an album's first announcement to its first track-list fetch."""
     return feed.release_fetch_latency(release_events(spark, data_dir), read_table(spark, data_dir, "album_tracklists"))
+
+
+def release_analysis_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: delay from an album's first announcement until every track is analysed."""
+    completion = tracks.album_analysis_completion(expand_album_tracks(spark, data_dir),
+                                                  read_table(spark, data_dir, "track_audio"))
+    return feed.release_analysis_latency(release_events(spark, data_dir), completion)

@@ -164,3 +164,15 @@ RELEASE_FETCH_LATENCY = (
     "LEFT JOIN (SELECT album_uri, min(fetched_at) AS first_fetch_at FROM album_tracklists GROUP BY album_uri) f "
     "ON a.album_uri = f.album_uri) GROUP BY feed"
 )
+
+RELEASE_ANALYSIS_LATENCY = (
+    "SELECT feed, count(*) AS albums, count(complete_at) AS complete, "
+    "avg((epoch_us(complete_at) - epoch_us(first_new_at)) / 1e6) AS avg_analysis_delay_s, "
+    "max((epoch_us(complete_at) - epoch_us(first_new_at)) / 1e6) AS max_analysis_delay_s FROM ("
+    "SELECT a.feed, a.first_new_at, c.complete_at FROM (SELECT feed, album_id, album_uri, "
+    f"min(polled_at) AS first_new_at FROM ({_EVENTS}) WHERE event = 'new' GROUP BY feed, album_id, album_uri) a "
+    "LEFT JOIN (SELECT t.album_uri, CASE WHEN count(x.analyzed_at) = count(*) THEN max(x.analyzed_at) END "
+    f"AS complete_at FROM ({EXPAND_ALBUM_TRACKS}) t LEFT JOIN (SELECT DISTINCT ON (track_uri) track_uri, analyzed_at "
+    "FROM track_audio) x ON t.track_uri = x.track_uri GROUP BY t.album_uri) c ON a.album_uri = c.album_uri) "
+    "GROUP BY feed"
+)
