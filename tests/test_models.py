@@ -172,3 +172,18 @@ def test_feed_prediction_summary_counts_every_track(spark, sf_dir):
     assert sum(r.set_aside_tracks for r in summary) == rows.where("error IS NOT NULL").count()
     assert all(r.min_prediction <= r.mean_prediction <= r.max_prediction for r in summary if r.scored_tracks)
     assert summary
+
+
+def test_coefficient_tests_match_classical_ols(spark, sf_dir, model_rows):
+    got = {r.term: r for r in popularity.popularity_coefficient_tests(spark, sf_dir).collect()}
+    y, x = model_rows[:, 0], model_rows[:, 1:]
+    design = np.column_stack([x, np.ones(len(x))])
+    coef, *_ = np.linalg.lstsq(design, y, rcond=None)
+    resid = y - design @ coef
+    sigma2 = resid @ resid / (len(y) - design.shape[1])
+    se = np.sqrt(np.diag(sigma2 * np.linalg.inv(design.T @ design)))
+    for i, term in enumerate([*cleaning.MODEL_FEATURES, "intercept"]):
+        assert got[term].value == pytest.approx(coef[i], rel=1e-7)
+        assert got[term].std_error == pytest.approx(se[i], rel=1e-6)
+        assert got[term].t_value == pytest.approx(coef[i] / se[i], rel=1e-6)
+        assert 0.0 <= got[term].p_value <= 1.0

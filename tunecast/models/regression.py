@@ -76,3 +76,31 @@ def with_prediction_range(df: DataFrame, fit: LinearFit, name: str = "name") ->
         .withColumns({"lower": lower, "upper": upper})
         .withColumn("message", format_prediction(F.col(name), F.col("lower"), F.col("upper")))
     )
+
+
+_TESTS_SCHEMA = T.StructType([
+    T.StructField("term", T.StringType()), T.StructField("value", T.DoubleType()),
+    T.StructField("std_error", T.DoubleType()), T.StructField("t_value", T.DoubleType()),
+    T.StructField("p_value", T.DoubleType()),
+])
+
+
+def coefficient_tests(df: DataFrame, label: str = "label", features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Least-squares weights with their standard errors, t statistics and two-sided p-values.
+
+    The normal-equation solver keeps (X^T X)^-1 from its one pass over the rows, so the
+    training summary gives the classical errors (residual variance over n - p - 1
+    degrees of freedom) without another fit; the residual pass is one aggregation.
+    """
+    data = df.select(F.col(label).cast("double").alias("_label"), *[F.col(c).cast("double").alias(c) for c in features])
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
+    model = LinearRegression(
+        featuresCol="_features", labelCol="_label", solver="normal", regParam=0.0,
+        elasticNetParam=0.0, fitIntercept=True, standardization=False,
+    ).fit(assembled)
+    summary = model.summary
+    errors, tvals, pvals = summary.coefficientStandardErrors, summary.tValues, summary.pValues
+    names = [*features, "intercept"]
+    values = [*[float(w) for w in model.coefficients.toArray()], float(model.intercept)]
+    rows = [(n, v, float(e), float(t), float(p)) for n, v, e, t, p in zip(names, values, errors, tvals, pvals)]
+    return df.sparkSession.createDataFrame(rows, _TESTS_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunecast.models.regression import LinearFit, fit_least_squares, with_prediction_range
+from tunecast.models.regression import LinearFit, coefficient_tests, fit_least_squares, with_prediction_range
 from tunecast.operators import cleaning
 from tunecast.plans.catalogue import POPULAR_THRESHOLD, clean_catalogue, model_table
 from tunecast.models.store import load_or_fit
@@ -73,3 +73,9 @@ def threshold_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFram
         (fit.score() > POPULAR_THRESHOLD).cast("int").alias("predicted"),
     )
     return confusion_metrics(scored)
+
+
+def popularity_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the popularity model with standard errors, t statistics and p-values,
+    to show which of the four features carry the prediction."""
+    return coefficient_tests(model_table(spark, data_dir), "label", cleaning.MODEL_FEATURES)
