@@ -187,3 +187,20 @@ def test_coefficient_tests_match_classical_ols(spark, sf_dir, model_rows):
         assert got[term].std_error == pytest.approx(se[i], rel=1e-6)
         assert got[term].t_value == pytest.approx(coef[i] / se[i], rel=1e-6)
         assert 0.0 <= got[term].p_value <= 1.0
+
+
+def test_residuals_by_decade_match_numpy(spark, sf_dir, model_rows):
+    fit = fit_least_squares(catalogue.model_table(spark, sf_dir))
+    y, x = model_rows[:, 0], model_rows[:, 1:]
+    resid = y - (fit.intercept + x @ np.array(list(fit.weights.values())))
+    decades = (x[:, 0] // 10 * 10).astype(int)
+    got = {r.decade: r for r in popularity.popularity_residuals_by_decade(spark, sf_dir).collect()}
+    assert set(got) == set(decades.tolist())
+    for d, r in got.items():
+        part = resid[decades == d]
+        assert r.rows == len(part)
+        assert r.mean_residual == pytest.approx(part.mean(), abs=1e-9)
+        assert r.mean_abs_residual == pytest.approx(np.abs(part).mean(), abs=1e-9)
+        if len(part) > 1:
+            assert r.stddev_residual == pytest.approx(part.std(ddof=1), rel=1e-9)
+    assert sum(r.rows for r in got.values()) == len(y)

@@ -79,3 +79,15 @@ def popularity_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFram
     """Weights of the popularity model with standard errors, t statistics and p-values,
     to show which of the four features carry the prediction."""
     return coefficient_tests(model_table(spark, data_dir), "label", cleaning.MODEL_FEATURES)
+
+
+def popularity_residuals_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the linear model over- or under-predicts: per release decade of the model
+    table, rows, mean residual (label - prediction), its sample standard deviation and
+    the mean absolute residual."""
+    fit = fit_popularity_model(spark, data_dir)
+    scored = model_table(spark, data_dir).select(
+        ((F.col("year") / 10).cast("int") * 10).alias("decade"), (F.col("label") - fit.score()).alias("residual"))
+    return scored.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"),
+        F.stddev_samp("residual").alias("stddev_residual"), F.avg(F.abs("residual")).alias("mean_abs_residual"))
