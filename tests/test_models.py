@@ -204,3 +204,14 @@ def test_residuals_by_decade_match_numpy(spark, sf_dir, model_rows):
         if len(part) > 1:
             assert r.stddev_residual == pytest.approx(part.std(ddof=1), rel=1e-9)
     assert sum(r.rows for r in got.values()) == len(y)
+
+
+def test_calibration_bins_cover_the_hold_out_rows(spark, sf_dir):
+    preds = classifiers.explicit_test_predictions(spark, sf_dir).collect()
+    bins = {r.bin: r for r in classifiers.explicit_calibration(spark, sf_dir).collect()}
+    assert sum(r.rows for r in bins.values()) == len(preds)
+    for b, r in bins.items():
+        members = [p for p in preds if min(int(p.probability * 10), 9) == b]
+        assert r.rows == len(members)
+        assert r.mean_probability == pytest.approx(np.mean([p.probability for p in members]), abs=1e-9)
+        assert r.observed_rate == pytest.approx(np.mean([p.explicit for p in members]), abs=1e-9)
