@@ -1,7 +1,9 @@
 """Profiling aggregates: correlations, feature ranking, summaries, quantiles, class balance.
 
-Each statistic is one global aggregate with partial (map-side) aggregation, so only
-a handful of numbers per partition cross the shuffle whatever the table size.
+Every statistic is built from global aggregates with partial (map-side)
+aggregation, so only a handful of numbers per partition cross the shuffle whatever
+the table size: correlations use Spark ML's two-pass centred Gram matrix,
+summaries its vector Summarizer, quantiles and class balance SQL aggregates.
 Results are model-sized: a d x d matrix at most reaches the driver; single-row
 aggregates are unpivoted in the JVM.
 """
