@@ -96,3 +96,24 @@ def test_scorer_consumes_the_producer_line_files(spark, sf_dir, scratch):
     scored = spark.read.parquet(out)
     assert scored.where("outcome = 'quarantine'").count() == 0
     assert scored.count() == produced.count()
+
+
+def test_feed_counts_stream_updates_across_restarts(spark, sf_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    staged = os.path.join(landing, "release_polls.parquet")
+    parts = _land_in_parts(f"{sf_dir}/release_polls.parquet", staged, "release_polls", 4)
+    events, counts = os.path.join(scratch, "events"), os.path.join(scratch, "counts")
+
+    def run_both():
+        stream = read_table_stream(spark, landing, "release_polls", max_files_per_trigger=1)
+        sinks.run_to_end(jobs.start_release_events(stream, events, os.path.join(scratch, "events_ckpt")))
+        sinks.run_to_end(jobs.start_feed_counts(spark, events, counts, os.path.join(scratch, "counts_ckpt")))
+
+    for path, part in parts[:2]:
+        pq.write_table(part, path)
+    run_both()
+    for path, part in parts[2:]:
+        pq.write_table(part, path)
+    run_both()
+    got = jobs.feed_counts(spark, counts)
+    assert rows(got.collect()) == rows(duck(sf_dir).execute(feed_sql.FEED_CHANGE_COUNTS_STREAM).fetchall())
