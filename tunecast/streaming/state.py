@@ -76,9 +76,10 @@ def _advance_market(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 
 def detect_in_arrival_order(polls: DataFrame) -> DataFrame:
-    """Streaming (or batch) release events, judged per market in arrival order.
+    """Streaming release events, judged per market in arrival order.
 
-    ``polls`` has the landed release_polls schema. Only the few columns the decision
+    ``polls`` is a stream with the landed release_polls schema (the batch form of the
+    same rule is ``operators.feed.detect_new_releases`` with ``order_time="landed_at"``). Only the few columns the decision
     needs enter the Python state function; timestamps travel as epoch microseconds.
     """
     albums = poll_albums(polls).select(
