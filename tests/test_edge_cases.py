@@ -96,7 +96,10 @@ def test_detection_ignores_copies_of_a_poll(spark):
 
 def test_current_list_and_features(spark):
     t0 = datetime(2026, 3, 3)
-    item = lambda u, n: (u, n, 1, 1, 1000, False)
+
+    def item(uri, name):
+        return (uri, name, 1, 1, 1000, False)
+
     lists = spark.createDataFrame([
         ("album:A", t0, [item("track:1", "one")]),
         ("album:A", t0 + timedelta(days=2), [item("track:1", "one"), item("track:2", "two, too")]),
