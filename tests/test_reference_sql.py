@@ -55,7 +55,8 @@ CASES = {
 # Jobs also checked on the small tables full of nulls, repeats and repeated keys.
 ODD = ("blank_to_null", "cast_catalogue_columns", "drop_duplicate_rows", "split_by_position", "detect_new_releases",
        "feed_change_counts", "release_feed_tracks", "release_digest", "parse_track_lines",
-       "detect_new_releases_stream", "correlation_matrix", "catalogue_csv_roundtrip", "release_analysis_latency")
+       "detect_new_releases_stream", "correlation_matrix", "catalogue_csv_roundtrip", "release_analysis_latency",
+       "line_stream_error_counts", "release_fetch_latency", "feed_change_counts_stream", "conflicting_catalogue_ids")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
