@@ -192,3 +192,19 @@ def test_csv_missing_tokens_are_opt_in(spark, scratch):
     assert plain == [("a", "NA"), ("b", "null"), ("c", "x")]
     listed = files.read_csv(spark, f"{scratch}/csv", schema, missing_tokens=["NA", "null"])
     assert sorted(tuple(r) for r in listed.collect()) == [("a", None), ("b", None), ("c", "x")]
+
+
+def test_release_backlog_takes_the_earliest_poll_per_offset(spark):
+    t0 = datetime(2026, 3, 2)
+
+    def poll(pid, market, offset, minutes, album):
+        items = [] if album is None else [(album, f"album:{album}", f"name {album}", "album", "2026", "year", 1, [])]
+        return (pid, market, offset, t0 + timedelta(minutes=minutes), t0 + timedelta(minutes=minutes), 200,
+                (1, offset, 100, items))
+
+    rows = [poll(1, "ES", 99, 5, "late"), poll(2, "ES", 99, 1, "early"), poll(3, "ES", 0, 3, "zero"),
+            poll(4, "ES", 100, 0, "outside"), poll(5, "FR", 50, 0, "other"), poll(6, "ES", 50, 0, None),
+            poll(7, "ES", 50, 9, "fifty")]
+    got = [tuple(r) for r in feed.release_backlog(spark.createDataFrame(rows, schemas.RELEASE_POLLS)).orderBy(
+        "backlog_rank").collect()]
+    assert got == [(1, 99, 2, "early", "name early"), (2, 50, 7, "fifty", "name fifty"), (3, 0, 3, "zero", "name zero")]
