@@ -208,3 +208,20 @@ def test_release_backlog_takes_the_earliest_poll_per_offset(spark):
     got = [tuple(r) for r in feed.release_backlog(spark.createDataFrame(rows, schemas.RELEASE_POLLS)).orderBy(
         "backlog_rank").collect()]
     assert got == [(1, 99, 2, "early", "name early"), (2, 50, 7, "fifty", "name fifty"), (3, 0, 3, "zero", "name zero")]
+
+
+def test_poll_log_validation_counts(spark):
+    t0 = datetime(2026, 3, 2)
+    page = (1, 0, 1, [("A", "album:A", "a", "album", "2026", "year", 1, [])])
+    empty = (1, 0, 0, [])
+    rows = [
+        (1, "ES", 0, t0, t0 + timedelta(seconds=10), 200, page),
+        (1, "ES", 0, t0, t0 + timedelta(seconds=10), 200, page),      # a copy of poll 1
+        (2, "ES", 0, t0, t0 + timedelta(seconds=301), 200, page),     # late
+        (3, "ES", 0, t0, t0, 503, None),                              # failed
+        (4, "ES", 0, t0, t0, 200, None),                              # failed: no page
+        (5, "ES", 0, t0, t0 + timedelta(seconds=300), 200, empty),    # empty, not late
+        (6, "FR", 0, t0, t0, 429, page),                              # failed although a page came back
+    ]
+    got = {r.feed: tuple(r)[1:] for r in feed.validate_poll_log(spark.createDataFrame(rows, schemas.RELEASE_POLLS)).collect()}
+    assert got == {"ES": (6, 5, 1, 2, 1, 1), "FR": (1, 1, 0, 1, 0, 0)}
