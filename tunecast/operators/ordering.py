@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tunecast.session import ensure_checkpoint_dir
 
-# Upper bound on partitions whose offsets are broadcast when numbering rows.
-MAX_POSITION_PARTITIONS = 1_000_000
 _ROW_BITS = 33
 
 
@@ -41,9 +39,6 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    parts = tagged.rdd.getNumPartitions()
-    if parts > MAX_POSITION_PARTITIONS:
-        raise ValueError(f"{parts} partitions exceed the offset table bound {MAX_POSITION_PARTITIONS}")
     part_of = F.shiftright("_row", _ROW_BITS)
     counts = tagged.groupBy(part_of.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
