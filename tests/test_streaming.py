@@ -42,7 +42,7 @@ def test_release_events_stream_resumes_without_loss_or_repeats(spark, sf_dir, sc
     out, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
     _run_in_two_sessions(spark, scratch, sf_dir, "release_polls",
                          lambda s: jobs.start_release_events(s, out, ckpt))
-    got = spark.read.schema(jobs.EVENT_TABLE_SCHEMA).parquet(out).select(*feed.EVENT_COLUMNS)
+    got = jobs.release_events(spark, out).select(*feed.EVENT_COLUMNS)
     expected = duck(sf_dir).execute(feed_sql.DETECT_NEW_RELEASES_STREAM).fetchall()
     assert rows(got.collect()) == rows(expected)
 
@@ -73,15 +73,14 @@ def test_release_scoring_stream_equals_batch_over_arrival_order(spark, sf_dir, s
     out, ckpt = os.path.join(scratch, "tracks"), os.path.join(scratch, "ckpt")
     _run_in_two_sessions(spark, scratch, sf_dir, "release_polls",
                          lambda s: jobs.start_release_scoring(s, lookup, fit, out, ckpt))
-    got = spark.read.parquet(out)
-    keys = [(r.poll_id, r.track_pos) for r in got.collect()]
+    valid = jobs.release_predictions(spark, out).select(*feed.PREDICTION_COLUMNS)
+    keys = [(r.poll_id, r.track_pos) for r in valid.collect()]
     assert len(keys) == len(set(keys)) > 0
     events = feed_ops.detect_new_releases(feed_ops.poll_albums(read_table(spark, sf_dir, "release_polls")),
                                           order_time="landed_at")
     batch = feed.score_feed_tracks(tracks.feed_tracks_from_lookup(events, lookup), fit)
-    valid = got.where("outcome = 'valid'").select(*feed.PREDICTION_COLUMNS)
     assert rows(valid.collect(), 9) == rows(batch.where("error IS NULL").select(*feed.PREDICTION_COLUMNS).collect(), 9)
-    quarantined = got.where("outcome = 'quarantine'").select("poll_id", "track_pos", "error")
+    quarantined = jobs.release_predictions(spark, out, "quarantine").select("poll_id", "track_pos", "error")
     assert rows(quarantined.collect()) == rows(batch.where("error IS NOT NULL").select(
         "poll_id", "track_pos", "error").collect())
 
@@ -99,21 +98,25 @@ def test_scorer_consumes_the_producer_line_files(spark, sf_dir, scratch):
 
 
 def test_feed_counts_stream_updates_across_restarts(spark, sf_dir, scratch):
-    landing = os.path.join(scratch, "landing")
-    staged = os.path.join(landing, "release_polls.parquet")
-    parts = _land_in_parts(f"{sf_dir}/release_polls.parquet", staged, "release_polls", 4)
-    events, counts = os.path.join(scratch, "events"), os.path.join(scratch, "counts")
+    out, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    _run_in_two_sessions(spark, scratch, sf_dir, "release_polls", lambda s: jobs.start_feed_counts(s, out, ckpt))
+    got = jobs.feed_counts(spark, out)
+    assert rows(got.collect()) == rows(duck(sf_dir).execute(feed_sql.FEED_CHANGE_COUNTS_STREAM).fetchall())
 
-    def run_both():
-        stream = read_table_stream(spark, landing, "release_polls", max_files_per_trigger=1)
-        sinks.run_to_end(jobs.start_release_events(stream, events, os.path.join(scratch, "events_ckpt")))
-        sinks.run_to_end(jobs.start_feed_counts(spark, events, counts, os.path.join(scratch, "counts_ckpt")))
 
-    for path, part in parts[:2]:
-        pq.write_table(part, path)
-    run_both()
-    for path, part in parts[2:]:
-        pq.write_table(part, path)
-    run_both()
-    got = jobs.feed_counts(spark, counts)
-    assert rows(got.collect()) == rows(duck(sf_dir).execute(feed_sql.FEED_CHANGE_COUNTS_STREAM).fetchall())
+def test_events_do_not_depend_on_the_order_of_files(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    polls = pq.read_table(f"{odd}/release_polls.parquet")
+    expected = rows(feed_ops.detect_new_releases(feed_ops.poll_albums(read_table(spark, odd, "release_polls")),
+                                                 order_time="landed_at").select(*feed.EVENT_COLUMNS).collect())
+    for parts in (1, 4):
+        landing = os.path.join(scratch, f"landing{parts}")
+        os.makedirs(os.path.join(landing, "release_polls.parquet"))
+        out, ckpt = os.path.join(scratch, f"events{parts}"), os.path.join(scratch, f"ckpt{parts}")
+        # Every part holds polls of the whole period, so later files bring earlier polls.
+        for part in range(parts):
+            mine = polls.take(list(range(part, polls.num_rows, parts)))
+            pq.write_table(mine, os.path.join(landing, "release_polls.parquet", f"part-{part}.parquet"))
+            stream = read_table_stream(spark, landing, "release_polls", max_files_per_trigger=1)
+            sinks.run_to_end(jobs.start_release_events(stream, out, ckpt))
+        assert rows(jobs.release_events(spark, out).select(*feed.EVENT_COLUMNS).collect()) == expected

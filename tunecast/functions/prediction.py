@@ -29,5 +29,5 @@ def prediction_range(prediction: Column, mae: float) -> tuple[Column, Column]:
 
 
 def format_prediction(name: Column, lower: Column, upper: Column) -> Column:
-    """``name<TAB> > Predicted popularity: [lower - upper]`` with six decimals."""
-    return F.format_string(MESSAGE_TEMPLATE, name, lower, upper)
+    """``name<TAB> > Predicted popularity: [lower - upper]`` with six decimals; a missing name is left empty."""
+    return F.format_string(MESSAGE_TEMPLATE, F.coalesce(name, F.lit("")), lower, upper)

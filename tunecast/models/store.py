@@ -2,8 +2,7 @@
 
 A model is stored under the shared work folder, keyed by what it was fitted on:
 the model kind, its parameters, this package's version and a fingerprint of each
-input table (total size, file count and modification time of its folder or
-file). Scoring jobs started later, or other jobs needing the same model, load it
+input table (path, length and modification time of each of its files). Scoring jobs started later, or other jobs needing the same model, load it
 instead of fitting again; new data or new parameters give a new key. A model is
 written to a staging folder and renamed into place, so readers never see half a
 model.
@@ -34,10 +33,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_fingerprint(spark: SparkSession, path: str) -> list:
-    """Size, file count and modification time of a table path."""
+    """Path, length and modification time of every file of a table."""
     fs, hpath = _fs(spark, path)
-    summary = fs.getContentSummary(hpath)
-    return [path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()]
+    files = fs.listFiles(hpath, True) if fs.getFileStatus(hpath).isDirectory() else None
+    found = []
+    while files is not None and files.hasNext():
+        status = files.next()
+        found.append([status.getPath().toString(), status.getLen(), status.getModificationTime()])
+    if files is None:
+        status = fs.getFileStatus(hpath)
+        found.append([status.getPath().toString(), status.getLen(), status.getModificationTime()])
+    return sorted(found)
 
 
 # Optional session setting that separates the models of independent runs.
@@ -77,12 +83,8 @@ def load_or_fit_many(spark: SparkSession, kind: str, params_list: Sequence[dict]
     ``fit_many`` gets the indices (into ``params_list``) of the models to fit and
     returns them in that order, so one pass over the data can fit them all.
     """
-    try:
-        folders = [f"{shared_root(spark)}/tunecast/models/{kind}/{model_key(spark, kind, p, inputs)}"
-                   for p in params_list]
-        fs, _ = _fs(spark, folders[0])
-    except Exception:  # no JVM file system access (e.g. a remote session): fit without storing
-        return fit_many(list(range(len(params_list))))
+    folders = [f"{shared_root(spark)}/tunecast/models/{kind}/{model_key(spark, kind, p, inputs)}" for p in params_list]
+    fs, _ = _fs(spark, folders[0])
     models: list = [None] * len(params_list)
     missing = []
     for i, folder in enumerate(folders):

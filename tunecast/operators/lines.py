@@ -38,7 +38,7 @@ def encode_track_line(name: str, year: str, features: Sequence[str]) -> Column:
     Doubles are written with Java's shortest round-trip decimal form (exponent
     allowed), so the scorer reads back exactly the values that were sent.
     """
-    fields = [encode_name_sql(quoted(name)), f"coalesce(CAST(CAST({quoted(year)} AS BIGINT) AS STRING), '')"]
+    fields = [f"coalesce({encode_name_sql(quoted(name))}, '')", f"coalesce(CAST(CAST({quoted(year)} AS BIGINT) AS STRING), '')"]
     fields += [f"coalesce(CAST(CAST({quoted(f)} AS DOUBLE) AS STRING), '')" for f in features]
     return F.expr(f"concat_ws(',', {', '.join(fields)})")
 

@@ -112,8 +112,8 @@ def feed_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_feed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole producer job: writes valid track rows and a quarantine of flagged ones."""
     path = run_folder(spark, "release_feed_tracks") + "/tracks"
-    sinks.write_with_quarantine(feed_track_rows(spark, data_dir), path, F.col("error").isNull())
-    return sinks.read_outcome(spark, path).select(*FEED_TRACK_COLUMNS)
+    schema = sinks.write_with_quarantine(feed_track_rows(spark, data_dir), path, F.col("error").isNull())
+    return sinks.read_outcome(spark, path, schema).select(*FEED_TRACK_COLUMNS)
 
 
 def release_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +158,8 @@ def new_release_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_popularity_model(spark, data_dir)
     scored = score_feed_tracks(feed_track_rows(spark, data_dir), fit)
     path = run_folder(spark, "new_release_predictions") + "/predictions"
-    sinks.write_with_quarantine(scored, path, F.col("error").isNull())
-    return sinks.read_outcome(spark, path, sinks.VALID).select(*PREDICTION_COLUMNS)
+    schema = sinks.write_with_quarantine(scored, path, F.col("error").isNull())
+    return sinks.read_outcome(spark, path, schema, sinks.VALID).select(*PREDICTION_COLUMNS)
 
 
 def parse_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +178,8 @@ def track_line_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_popularity_model(spark, data_dir)
     parsed = lines.parse_track_lines(read_table(spark, data_dir, "track_lines"))
     path = run_folder(spark, "track_line_predictions") + "/lines"
-    sinks.write_with_quarantine(score_lines(parsed, fit), path, F.col("error").isNull())
-    return sinks.read_outcome(spark, path, sinks.VALID).select(*LINE_PREDICTION_COLUMNS)
+    schema = sinks.write_with_quarantine(score_lines(parsed, fit), path, F.col("error").isNull())
+    return sinks.read_outcome(spark, path, schema, sinks.VALID).select(*LINE_PREDICTION_COLUMNS)
 
 
 def approx_distinct_tracks_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VALID = "valid"
 QUARANTINE = "quarantine"
@@ -13,15 +14,20 @@ def outcome(is_valid: Column) -> Column:
     return F.when(is_valid, F.lit(VALID)).otherwise(F.lit(QUARANTINE))
 
 
-def write_with_quarantine(df: DataFrame, path: str, is_valid: Column) -> None:
-    """One pass writes usable rows to ``path/outcome=valid`` and the rest to
+def write_with_quarantine(df: DataFrame, path: str, is_valid: Column) -> T.StructType:
+    """Returns the schema to read the rows back with. One pass writes usable rows to ``path/outcome=valid`` and the rest to
     ``path/outcome=quarantine``; each folder is a table of its own."""
-    df.withColumn("outcome", outcome(is_valid)).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    marked = df.withColumn("outcome", outcome(is_valid))
+    marked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return marked.schema
 
 
-def read_outcome(spark: SparkSession, path: str, which: str | None = None) -> DataFrame:
-    """Read both outcomes (``which=None``) or one of them, without the outcome column."""
-    df = spark.read.parquet(path)
+def read_outcome(spark: SparkSession, path: str, schema: T.StructType, which: str | None = None) -> DataFrame:
+    """Read both outcomes (``which=None``) or one of them, without the outcome column.
+
+    The schema makes a result without rows readable as well.
+    """
+    df = spark.read.schema(schema).parquet(path)
     if which is not None:
         df = df.where(F.col("outcome") == which)
     return df.drop("outcome")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunecast.models.regression import LinearFit
@@ -24,23 +23,30 @@ from tunecast.plans.popularity import fit_popularity_model
 from tunecast.session import run_folder
 from tunecast.sources import sinks as outcome_sinks
 from tunecast.sources.tables import read_table, read_table_stream
-from tunecast.streaming import sinks
-from tunecast.streaming.state import EVENT_SCHEMA, detect_in_arrival_order
+from tunecast.streaming import release_log, sinks
 
 # Micro-batch interval of the long-running scorer.
 SCORING_INTERVAL = {"processingTime": "2 seconds"}
 
-EVENT_TABLE_SCHEMA = T.StructType(
-    [f for f in EVENT_SCHEMA.fields if f.name != "polled_us"] + [T.StructField("polled_at", T.TimestampType())]
-)
+EVENTS = ("poll_id long, feed string, polled_at timestamp, album_id string, album_uri string, album_name string, "
+          "event string")
+COUNTS = "feed string, album_id string, new_events long, waiting_events long"
+TRACKS = ("poll_id long, feed string, album_id string, track_pos int, track_uri string, name string, year int, "
+          "acousticness double, energy double, loudness double, error string, prediction double, lower double, "
+          "upper double, message string, outcome string")
 
 
 # --- release detection -------------------------------------------------------------
 
 def start_release_events(polls_stream: DataFrame, events_table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Append release events, judged per market in arrival order, to a Parquet table."""
-    return sinks.start(detect_in_arrival_order(polls_stream), checkpoint, trigger, "append", table=events_table)
+    """Keep a table of release events, judged per market in arrival order."""
+    return release_log.start(polls_stream, events_table, checkpoint, lambda events: events, trigger)
+
+
+def release_events(spark: SparkSession, events_table: str) -> DataFrame:
+    """The release events that hold after the last finished micro-batch."""
+    return release_log.current_rows(spark, events_table, EVENTS)
 
 
 def detect_new_releases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,30 +54,30 @@ def detect_new_releases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "release_events_stream")
     sinks.run_to_end(start_release_events(read_table_stream(spark, data_dir, "release_polls"),
                                           f"{folder}/events", f"{folder}/checkpoint"))
-    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(f"{folder}/events").select(*EVENT_COLUMNS)
+    return release_events(spark, f"{folder}/events").select(*EVENT_COLUMNS)
 
 
 # --- running per-market counts -------------------------------------------------------
 
-def start_feed_counts(spark: SparkSession, events_table: str, counts_table: str, checkpoint: str,
+def start_feed_counts(polls_stream: DataFrame, counts_table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep per (market, album) event counts as state and publish every update.
+    """Keep event counts per market, hour and album.
 
-    The event table is read as a stream. State is keyed by (feed, album_id), so the
-    number of distinct new albums of a market is the number of its keys with a new
+    The number of distinct new albums of a market is the number of its albums with a new
     event; no per-market set is ever held in one place.
     """
-    events = spark.readStream.schema(EVENT_TABLE_SCHEMA).parquet(events_table)
-    counts = events.groupBy("feed", "album_id").agg(
-        F.count_if(F.col("event") == "new").alias("new_events"),
-        F.count_if(F.col("event") == "waiting").alias("waiting_events"),
-    )
-    return sinks.start(counts, checkpoint, trigger, "update", for_each_batch=sinks.publish_updates(counts_table))
+    def count(events: DataFrame) -> DataFrame:
+        return events.groupBy("feed", "hour", "album_id").agg(
+            F.count_if(F.col("event") == "new").alias("new_events"),
+            F.count_if(F.col("event") == "waiting").alias("waiting_events"))
+
+    return release_log.start(polls_stream, counts_table, checkpoint, count, trigger)
 
 
 def feed_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Per-market totals from the latest published (market, album) counts."""
-    pairs = sinks.latest_values(spark, counts_table, ["feed", "album_id"], ["new_events", "waiting_events"])
+    """Per-market totals of the counts that hold now."""
+    pairs = release_log.current_rows(spark, counts_table, COUNTS).groupBy("feed", "album_id").agg(
+        F.sum("new_events").alias("new_events"), F.sum("waiting_events").alias("waiting_events"))
     return pairs.groupBy("feed").agg(
         F.sum("new_events").cast("bigint").alias("new_events"),
         F.sum("waiting_events").cast("bigint").alias("waiting_events"),
@@ -80,11 +86,10 @@ def feed_counts(spark: SparkSession, counts_table: str) -> DataFrame:
 
 
 def feed_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-market new, waiting and distinct-album counts from the event stream."""
+    """Running per-market new, waiting and distinct-album counts over all landed polls."""
     folder = run_folder(spark, "feed_counts_stream")
-    sinks.run_to_end(start_release_events(read_table_stream(spark, data_dir, "release_polls"),
-                                          f"{folder}/events", f"{folder}/events_checkpoint"))
-    sinks.run_to_end(start_feed_counts(spark, f"{folder}/events", f"{folder}/counts", f"{folder}/counts_checkpoint"))
+    sinks.run_to_end(start_feed_counts(read_table_stream(spark, data_dir, "release_polls"),
+                                       f"{folder}/counts", f"{folder}/checkpoint"))
     return feed_counts(spark, f"{folder}/counts")
 
 
@@ -112,7 +117,9 @@ def track_line_predictions_stream(spark: SparkSession, data_dir: str) -> DataFra
     fit = fit_popularity_model(spark, data_dir)
     sinks.run_to_end(start_line_scoring(read_table_stream(spark, data_dir, "track_lines"), fit,
                                         f"{folder}/lines", f"{folder}/checkpoint"))
-    return outcome_sinks.read_outcome(spark, f"{folder}/lines", outcome_sinks.VALID).select(*LINE_PREDICTION_COLUMNS)
+    scored = score_lines(lines.parse_track_lines(read_table(spark, data_dir, "track_lines")), fit)
+    schema = scored.withColumn("outcome", F.lit("")).schema
+    return outcome_sinks.read_outcome(spark, f"{folder}/lines", schema, outcome_sinks.VALID).select(*LINE_PREDICTION_COLUMNS)
 
 
 def start_line_health(lines_stream: DataFrame, table: str, checkpoint: str,
@@ -145,19 +152,20 @@ def start_release_scoring(polls_stream: DataFrame, lookup: DataFrame, fit: Linea
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """From landed polls to scored tracks of new releases, with a quarantine of flagged tracks.
 
-    Detection keeps per-market state; each micro-batch of events is joined with the
-    static track lookup and scored with the fixed model, then written to
-    ``table/batch_id=N/outcome=valid|quarantine``.
+    The events of each judged hour are joined with the static track lookup and scored with
+    the fixed model; :func:`release_predictions` reads the rows that hold now.
     """
-    events = detect_in_arrival_order(polls_stream)
+    def score(events: DataFrame) -> DataFrame:
+        rows = tracks.feed_tracks_from_lookup(events, lookup)
+        scored = score_feed_tracks(rows, fit).join(events.select("poll_id", "hour"), "poll_id")
+        return scored.withColumn("outcome", outcome_sinks.outcome(F.col("error").isNull()))
+
+    return release_log.start(polls_stream, table, checkpoint, score, trigger, partition_by="outcome")
 
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        rows = tracks.feed_tracks_from_lookup(batch, lookup)
-        scored = score_feed_tracks(rows, fit)
-        sinks.write_batch(scored.withColumn("outcome", outcome_sinks.outcome(F.col("error").isNull())),
-                          table, batch_id, partition_by="outcome")
 
-    return sinks.start(events, checkpoint, trigger, for_each_batch=_write)
+def release_predictions(spark: SparkSession, table: str, which: str = outcome_sinks.VALID) -> DataFrame:
+    """Scored tracks, or those set aside (``which="quarantine"``), of the events that hold now."""
+    return release_log.current_rows(spark, table, TRACKS).where(F.col("outcome") == which).drop("outcome")
 
 
 def new_release_predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +175,4 @@ def new_release_predictions_stream(spark: SparkSession, data_dir: str) -> DataFr
     lookup = materialize_track_lookup(spark, data_dir, f"{folder}/lookup")
     sinks.run_to_end(start_release_scoring(read_table_stream(spark, data_dir, "release_polls"), lookup, fit,
                                            f"{folder}/tracks", f"{folder}/checkpoint"))
-    return outcome_sinks.read_outcome(spark, f"{folder}/tracks", outcome_sinks.VALID).select(*PREDICTION_COLUMNS)
+    return release_predictions(spark, f"{folder}/tracks").select(*PREDICTION_COLUMNS)
