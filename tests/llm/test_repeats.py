@@ -23,8 +23,7 @@ def test_cover_has_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
 
-def test_removal_matches_lookup_of_every_passage(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "TOGETHER", 700)
+def test_removal_matches_lookup_of_every_passage(spark):
     rng = random.Random(9)
     write = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     shared = [write(n) for n in (90, 99, 100, 101, 150, 400)] + ["ab" * 120, "z" * 250]
@@ -32,7 +31,7 @@ def test_removal_matches_lookup_of_every_passage(spark, monkeypatch):
     docs += [(90 + k, docs[k][1]) for k in range(0, 60, 5)] + [(200, None), (201, "short"), (202, "short"), (-5, shared[5])]
     rng.shuffle(docs)
     df = spark.createDataFrame([(k, t, "x") for k, t in docs], "doc_id long, text string, kept string").repartition(5)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(df).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(df, batch_bytes=700).collect()}
     assert found == plain(docs)
 
 

@@ -8,8 +8,9 @@ equal passages, one of the first ``PERIOD`` bytes lies on the cover in both, so
 without an equal neighbour there are unique. The remaining suffixes are merged only around
 neighbours that agree, and a suffix whose whole prefix equals an earlier one marks a repeat.
 
-Equal names inside a batch are settled in the batch, so a passage that stands in very many
-documents sends one row per batch. Whole copies of a text are settled by its digest.
+Names travel in packed blocks, one per text batch and range of names. Equal names inside a
+batch are settled in the batch, so a passage that stands in very many documents sends one name
+per batch. Whole copies of a text are settled by its digest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.llm.texts import read_corpus
@@ -29,11 +30,12 @@ LENGTH = 100
 PERIOD = 57
 # Every difference modulo the period is one between two of these.
 COVER = (1, 2, 4, 14, 33, 37, 44, 53)
-TOGETHER = 2_000_000
+# Bytes of text that a task names at a time, and that each range of names stands for.
+BATCH_BYTES = 2_000_000
 
 
 def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name of the ``length`` bytes from each position; equal strings have equal names."""
+    """A 64-bit name of the ``length`` bytes from each position; equal strings have equal names, none is 0."""
     names, size = data.astype(np.uint64) + np.uint64(1), 1
 
     def join(*parts: np.ndarray) -> np.ndarray:
@@ -46,126 +48,176 @@ def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
     while 3 * size <= length:
         names, size = join(names, names[size:], names[2 * size:]), 3 * size
     parts = [names[at:] for at in range(0, length - size, size)] + [names[length - size:]]
-    return join(*parts)
+    return np.maximum(join(*parts), np.uint64(1))
 
 
-def _parts(rows: Iterator[tuple[int, bytes, object]], length: int) -> Iterator[tuple[int, int, bytes, object]]:
-    """Texts as (id, offset, bytes, extra), long ones in parts that overlap by a prefix less one byte."""
-    for doc_id, text, extra in rows:
-        for at in range(0, max(1, len(text) - length + 1), TOGETHER):
-            yield doc_id, at, text[at:at + TOGETHER + length - 1], extra
+def pack(block: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+    """Rows of ``places`` (document, position and perhaps name) as one binary value per block.
 
+    Documents and positions are stored as steps and all numbers as byte planes, so that
+    the shuffle's compression leaves little but the names.
+    """
+    order = np.lexsort((places[:, 1], places[:, 0], block))
+    block, places = block[order], places[order]
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    steps = places.copy()
+    steps[1:, :2] -= places[:-1, :2]
+    steps[starts] = places[starts]
+    planes = steps.view(np.uint8).reshape(len(steps), 8 * places.shape[1])
+    ends = np.append(starts[1:], len(block))
+    return pd.DataFrame({"block": block[starts], "places": [planes[a:b].T.tobytes() for a, b in zip(starts, ends)]})
+
+
+def unpack(values: pd.Series, columns: int) -> np.ndarray:
+    """The rows that :func:`pack` put into these binary values."""
+    parts = []
+    for value in values:
+        planes = np.frombuffer(value, np.uint8).reshape(8 * columns, -1)
+        places = planes.T.copy().view(np.int64)
+        places[:, :2] = np.cumsum(places[:, :2], axis=0)
+        parts.append(places)
+    return np.concatenate(parts)
+
+
+def _by_place(places: np.ndarray, blocks: int) -> np.ndarray:
+    """Block of a document's stretch of text; long documents have many."""
+    return (places[:, 0] + places[:, 1] // BATCH_BYTES) % blocks
+
+
+def _sorted_by_name(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places by name, document and position, and which of them have the name of the one before."""
+    places = places[np.lexsort((places[:, 1], places[:, 0], places[:, 2]))]
+    return places, np.diff(places[:, 2], prepend=0) == 0
+
+
+def _repeated(places: np.ndarray, later: np.ndarray, with_first: bool) -> np.ndarray:
+    """Document and position of places whose name stands earlier, or with ``with_first`` also later."""
+    return places[later | np.append(later[1:], False) if with_first else later][:, :2]
+
+
+def name_places(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Callable, blocks: int,
+                with_first: bool, batch_bytes: int) -> Iterator[pd.DataFrame]:
+    """Packed names of the picked positions of texts given as (id, bytes, argument of ``pick``).
 
-def _named(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Callable) -> Iterator[pd.DataFrame]:
-    """Names of the picked positions. Of equal names in a batch only the first place is left open."""
+    Long texts are named in parts that overlap by a prefix less one byte. Places that the
+    batch itself shows to be repeated are sent with name 0.
+    """
     batch, size = [], 0
 
     def settle() -> pd.DataFrame:
-        data = np.frombuffer(b"".join(text for _, _, text, _ in batch), np.uint8)
-        names = prefix_names(data, length) if len(data) >= length else np.zeros(0, np.uint64)
-        docs, places, picked, start = [], [], [], 0
+        names = prefix_names(np.frombuffer(b"".join(text for _, _, text, _ in batch), np.uint8), length).view(np.int64)
+        found, start = [], 0
         for doc_id, offset, text, extra in batch:
             at = pick(offset, len(text) - length + 1, extra)
-            docs.append(np.full(len(at), doc_id, np.int64))
-            places.append(at + offset)
-            picked.append(at + start)
+            found.append(np.column_stack([np.full(len(at), doc_id, np.int64), at + offset, names[at + start]]))
             start += len(text)
-        doc, at, name = np.concatenate(docs), np.concatenate(places), names[np.concatenate(picked)].view(np.int64)
-        order = np.lexsort((at, doc, name))
-        doc, at, name = doc[order], at[order], name[order]
-        equal = name[1:] == name[:-1]
-        return pd.DataFrame({"name": name, "doc_id": doc, "at": at, "later": np.append(False, equal)[:len(name)], "again": np.append(equal, False)[:len(name)]})
-
-    for part in _parts(rows, length):
-        batch.append(part)
-        size += len(part[2])
-        if size >= TOGETHER:
-            yield settle()
-            batch, size = [], 0
+        places, later = _sorted_by_name(np.concatenate(found))
+        settled = _repeated(places, later, with_first)
+        settled = np.column_stack([settled, np.zeros(len(settled), np.int64)])
+        places = places[~later]
+        return pack(np.concatenate([places[:, 2] % blocks, _by_place(settled, blocks)]), np.concatenate([places, settled]))
+
+    for doc_id, data, extra in rows:
+        for offset in range(0, len(data) - length + 1, batch_bytes):
+            part = data[offset:offset + batch_bytes + length - 1]
+            batch.append((doc_id, offset, part, extra))
+            size += len(part)
+            if size >= batch_bytes:
+                yield settle()
+                batch, size = [], 0
     if batch:
         yield settle()
 
 
-def _on_cover(offset: int, n: int, _: object) -> np.ndarray:
-    at = np.arange(max(0, n))
-    return at[np.isin((at + offset) % PERIOD, np.array(COVER) % PERIOD)]
+def merged(runs: np.ndarray) -> np.ndarray:
+    """Runs (from, to) in order, with those that touch joined. No run may lie inside another."""
+    runs = np.asarray(runs, np.int64).reshape(-1, 2)
+    runs = runs[np.argsort(runs[:, 0], kind="stable")]
+    first = np.append(True, runs[1:, 0] > runs[:-1, 1])[:len(runs)]
+    return np.column_stack([runs[first, 0], runs[np.append(first[1:], True)[:len(runs)], 1]])
+
 
+def repeated_runs(named: DataFrame, blocks: int, with_first: bool, before: int, after: int) -> DataFrame:
+    """``doc_id`` and ``runs``: stretches from ``before`` bytes ahead of repeated places to ``after`` behind."""
 
-def _around(offset: int, n: int, matched: np.ndarray) -> np.ndarray:
-    """Positions from which a passage can reach a matched place of the cover within its first bytes."""
-    edges = np.zeros(max(0, n) + 1, np.int64)
-    low, high = np.clip(np.asarray(matched) - PERIOD + 1 - offset, 0, max(0, n)), np.clip(np.asarray(matched) + 1 - offset, 0, max(0, n))
-    np.add.at(edges, low, 1)
-    np.add.at(edges, high, -1)
-    return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        places = unpack(group["places"], 3)
+        settled = places[:, 2] == 0
+        found = np.concatenate([places[settled][:, :2], _repeated(*_sorted_by_name(places[~settled]), with_first)])
+        return pack(_by_place(found, blocks), found)
 
+    def stretch(group: pd.DataFrame) -> pd.DataFrame:
+        places = unpack(group["places"], 2)
+        places = places[np.lexsort((places[:, 1], places[:, 0]))]
+        edges = np.flatnonzero(np.diff(places[:, 0])) + 1
+        documents = np.split(places, edges)
+        runs = [merged(np.column_stack([d[:, 1] - before, d[:, 1] + after])).ravel() for d in documents]
+        return pd.DataFrame({"doc_id": [d[0, 0] for d in documents], "runs": runs})
 
-_NAMED = "name long, doc_id long, at long, later boolean, again boolean"
+    found = named.groupBy("block").applyInPandas(compare, "block long, places binary")
+    runs = found.groupBy("block").applyInPandas(stretch, "doc_id long, runs array<long>")
+    return runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+
+
+def _on_cover(offset: int, n: int, _: object) -> np.ndarray:
+    at = np.arange(n)
+    return at[np.isin((at + offset) % PERIOD, COVER)]
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts``: where passages begin that also start earlier.
+def _inside(offset: int, n: int, runs: np.ndarray) -> np.ndarray:
+    clipped = np.clip(runs - offset, 0, n)
+    return np.concatenate([np.arange(a, b) for a, b in clipped] or [np.zeros(0, np.int64)])
 
-    ``texts`` has unique ids and unique texts. Earlier means a smaller id, or the same text further left.
+
+def repeated_passages(texts: DataFrame, blocks: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``doc_id`` and ``runs``: bytes covered by passages that also start earlier.
+
+    ``texts`` has unique ids and unique texts. Earlier means a smaller id, or the same text
+    further left. ``blocks`` says into how many ranges names are divided.
     """
-    short = LENGTH - PERIOD + 1
 
     def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((i, t.encode(), None) for b in batches for i, t in zip(b["doc_id"], b["text"]) if len(t.encode()) >= LENGTH)
-        yield from _named(rows, short, _on_cover)
+        rows = ((i, data, None) for b in batches for i, data in zip(b["doc_id"], b["data"]) if len(data) >= LENGTH)
+        yield from name_places(rows, LENGTH - PERIOD + 1, _on_cover, blocks, True, batch_bytes)
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((i, t.encode(), m) for b in batches for i, t, m in zip(b["doc_id"], b["text"], b["matched"]))
-        yield from _named(rows, LENGTH, _around)
-
-    # Places settled in their batch are dealt by place, so that a frequent name is not gathered again.
-    spread = lambda named: named.withColumn("key", F.expr("IF(later, xxhash64(doc_id, at), name)"))
-    same = Window.partitionBy("key", "later")
-    sampled = spread(texts.mapInPandas(cover, _NAMED)).withColumn("n", F.count("*").over(same))
-    matched = sampled.where("later OR again OR n > 1").groupBy("doc_id").agg(F.collect_list("at").alias("matched"))
-    named = spread(texts.join(matched, "doc_id").mapInPandas(rest, _NAMED))
-    first = named.withColumn("first", F.min(F.struct("doc_id", "at")).over(same))
-    return first.where("later OR struct(doc_id, at) > first").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
-
-
-def cut_passages(text: str, starts: np.ndarray | None) -> tuple[bytes, list[tuple[int, int]]]:
-    """What remains of a text, and the removed runs of bytes."""
-    data = (text or "").encode()
-    if starts is None or not len(starts):
-        return data, []
-    starts = np.sort(starts)
-    breaks = np.flatnonzero(np.diff(starts) > LENGTH) + 1
-    runs = [(int(s[0]), int(s[-1]) + LENGTH) for s in np.split(starts, breaks)]
-    ends = [0] + [end for _, end in runs]
-    return b"".join(data[a:b] for a, b in zip(ends, [start for start, _ in runs] + [len(data)])), runs
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+        rows = ((i, data, merged(r)) for b in batches for i, data, r in zip(b["doc_id"], b["data"], b["runs"]))
+        yield from name_places(rows, LENGTH, _inside, blocks, False, batch_bytes)
+
+    packed = "block long, places binary"
+    data = texts.select("doc_id", F.col("text").cast("binary").alias("data"))
+    near = repeated_runs(data.mapInPandas(cover, packed), blocks, True, PERIOD - 1, 1)
+    return repeated_runs(data.join(near, "doc_id").mapInPandas(rest, packed), blocks, False, 0, LENGTH)
+
+
+def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes) of each row.
 
     Ids order the documents. Rows that repeat an id with the same text count as one document;
     rows without an id are left as they are. A null text is empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    digests = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"))
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    digests = docs.select("doc_id", F.sha2(data, 256).alias("digest"), F.length(data).alias("size")).where("doc_id IS NOT NULL").checkpoint()
+    blocks = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    unique = docs.select("doc_id", text.alias("text")).join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    starts = repeated_starts(unique).checkpoint()
+    copies = digests.where(f"size >= {LENGTH}").join(firsts, "digest").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    unique = docs.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text").where("text IS NOT NULL").dropDuplicates(["doc_id"])
+    found = repeated_passages(unique, blocks, batch_bytes).join(copies, "doc_id", "full").checkpoint()
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    def cut(texts: pd.Series, starts: pd.Series, copy: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, runs: pd.Series, copy: pd.Series) -> pd.DataFrame:
         out = []
-        for t, s, c in zip(texts, starts, copy):
-            size = len((t or "").encode())
-            kept, runs = (b"", [(0, size)]) if c and size >= LENGTH else cut_passages(t, s)
-            out.append((size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept))
+        for data, r, whole in zip(texts, runs, copy):
+            gone = [(0, len(data))] if whole else [] if r is None else merged(r).tolist()
+            ends = [0] + [end for _, end in gone]
+            kept = b"".join(data[a:b] for a, b in zip(ends, [start for start, _ in gone] + [len(data)]))
+            out.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    known = docs.select("doc_id", "text", F.sha2(text.cast("binary"), 256).alias("digest")).join(firsts, "digest").join(starts, "doc_id", "left")
-    unnamed = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("long").alias("first_id"), F.lit(None).cast("array<long>").alias("starts"))
-    every = known.select(unnamed.columns).unionByName(unnamed)
-    return every.select("doc_id", cut("text", "starts", F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))).alias("c")).select("doc_id", "c.*")
+    known = docs.select("doc_id", data.alias("data")).join(found, "doc_id", "left")
+    copy = F.coalesce(F.array_contains("copied", F.sha2("data", 256)), F.lit(False))
+    return known.select("doc_id", cut("data", "runs", copy).alias("c")).select("doc_id", "c.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
