@@ -39,3 +39,10 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "x" * 300), (1, "y" * 20), (1, "y" * 20)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(df).collect()) == [(0, 0), (1, 0), (1, 0)]
     assert repeats.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_id_with_several_texts(spark):
+    first, second, other = ("".join(random.Random(k).choices("abcdef", k=150)) for k in range(3))
+    df = spark.createDataFrame([(1, first), (1, second), (1, second), (2, second), (3, other)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(df).collect())
+    assert found == [(1, 0), (1, 0), (1, 0), (2, 150), (3, 0)]

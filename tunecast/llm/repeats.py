@@ -22,9 +22,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tunecast.llm.texts import read_corpus
-from tunecast.session import ensure_checkpoint_dir
+from tunecast.session import run_folder
 
 LENGTH = 100
 PERIOD = 57
@@ -34,45 +35,52 @@ COVER = (1, 2, 4, 14, 33, 37, 44, 53)
 BATCH_BYTES = 2_000_000
 
 
-def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name of the ``length`` bytes from each position; equal strings have equal names, none is 0."""
-    names, size = data.astype(np.uint64) + np.uint64(1), 1
+def prefix_names(data: np.ndarray, length: int, together: int = 1 << 15) -> np.ndarray:
+    """A 64-bit name of the ``length`` bytes from each position; equal strings have equal names.
+
+    Positions are named ``together`` at a time, so that the arrays stay in the processor's cache.
+    """
 
     def join(*parts: np.ndarray) -> np.ndarray:
         name = np.zeros(len(parts[-1]), np.uint64)
         for part in parts:
-            name = (name ^ part[:len(name)]) * np.uint64(0x9E3779B97F4A7C15)
+            name ^= part[:len(name)]
+            name *= np.uint64(0x9E3779B97F4A7C15)
             name ^= name >> np.uint64(29)
         return name
 
-    while 3 * size <= length:
-        names, size = join(names, names[size:], names[2 * size:]), 3 * size
-    parts = [names[at:] for at in range(0, length - size, size)] + [names[length - size:]]
-    return np.maximum(join(*parts), np.uint64(1))
+    done = [np.zeros(0, np.uint64)]
+    for start in range(0, len(data) - length + 1, together):
+        names, size = data[start:start + together + length - 1].astype(np.uint64) + np.uint64(1), 1
+        while 3 * size <= length:
+            names, size = join(names, names[size:], names[2 * size:]), 3 * size
+        done.append(join(*(names[at:] for at in range(0, length - size, size)), names[length - size:]))
+    return np.concatenate(done)
 
 
 def pack(block: np.ndarray, places: np.ndarray) -> pd.DataFrame:
     """Rows of ``places`` (document, position and perhaps name) as one binary value per block.
 
     Documents and positions are stored as steps and all numbers as byte planes, so that
-    the shuffle's compression leaves little but the names.
+    compression leaves little but the names.
     """
-    order = np.lexsort((places[:, 1], places[:, 0], block))
+    order = np.argsort(block, kind="stable")
     block, places = block[order], places[order]
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     steps = places.copy()
     steps[1:, :2] -= places[:-1, :2]
     steps[starts] = places[starts]
     planes = steps.view(np.uint8).reshape(len(steps), 8 * places.shape[1])
+    shrink = ZstdCompressor(level=1).compress
     ends = np.append(starts[1:], len(block))
-    return pd.DataFrame({"block": block[starts], "places": [planes[a:b].T.tobytes() for a, b in zip(starts, ends)]})
+    return pd.DataFrame({"block": block[starts], "places": [shrink(planes[a:b].T.tobytes()) for a, b in zip(starts, ends)]})
 
 
 def unpack(values: pd.Series, columns: int) -> np.ndarray:
     """The rows that :func:`pack` put into these binary values."""
-    parts = []
+    parts, restore = [], ZstdDecompressor().decompress
     for value in values:
-        planes = np.frombuffer(value, np.uint8).reshape(8 * columns, -1)
+        planes = np.frombuffer(restore(value), np.uint8).reshape(8 * columns, -1)
         places = planes.T.copy().view(np.int64)
         places[:, :2] = np.cumsum(places[:, :2], axis=0)
         parts.append(places)
@@ -84,15 +92,17 @@ def _by_place(places: np.ndarray, blocks: int) -> np.ndarray:
     return (places[:, 0] + places[:, 1] // BATCH_BYTES) % blocks
 
 
-def _sorted_by_name(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places by name, document and position, and which of them have the name of the one before."""
-    places = places[np.lexsort((places[:, 1], places[:, 0], places[:, 2]))]
-    return places, np.diff(places[:, 2], prepend=0) == 0
-
-
-def _repeated(places: np.ndarray, later: np.ndarray, with_first: bool) -> np.ndarray:
-    """Document and position of places whose name stands earlier, or with ``with_first`` also later."""
-    return places[later | np.append(later[1:], False) if with_first else later][:, :2]
+def _equal_names(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the places whose name another row has, and which of them come after the name's first place."""
+    order = np.argsort(places[:, 2])
+    same = np.diff(places[order, 2]) == 0
+    among = order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
+    among = among[np.lexsort((places[among, 1], places[among, 0], places[among, 2]))]
+    if not len(among):
+        return among, np.zeros(0, bool)
+    opens = np.append(True, np.diff(places[among, 2]) != 0)
+    first = among[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    return among, (places[among, :2] != places[first, :2]).any(axis=1)
 
 
 def name_places(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Callable, blocks: int,
@@ -100,22 +110,31 @@ def name_places(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Ca
     """Packed names of the picked positions of texts given as (id, bytes, argument of ``pick``).
 
     Long texts are named in parts that overlap by a prefix less one byte. Places that the
-    batch itself shows to be repeated are sent with name 0.
+    batch itself shows to be repeated are sent with name 0. ``with_first`` is for the search
+    of candidates: the first of equal places counts too, and 32 bits of a name are sent. As
+    a block holds the names of a fixed volume of text, few of those agree by chance.
     """
     batch, size = [], 0
 
     def settle() -> pd.DataFrame:
-        names = prefix_names(np.frombuffer(b"".join(text for _, _, text, _ in batch), np.uint8), length).view(np.int64)
+        names = prefix_names(np.frombuffer(b"".join(text for _, _, text, _ in batch), np.uint8), length)
         found, start = [], 0
         for doc_id, offset, text, extra in batch:
             at = pick(offset, len(text) - length + 1, extra)
-            found.append(np.column_stack([np.full(len(at), doc_id, np.int64), at + offset, names[at + start]]))
+            found.append(np.column_stack([np.full(len(at), doc_id, np.int64), at + offset, names[at + start].view(np.int64)]))
             start += len(text)
-        places, later = _sorted_by_name(np.concatenate(found))
-        settled = _repeated(places, later, with_first)
-        settled = np.column_stack([settled, np.zeros(len(settled), np.int64)])
-        places = places[~later]
-        return pack(np.concatenate([places[:, 2] % blocks, _by_place(settled, blocks)]), np.concatenate([places, settled]))
+        places = np.concatenate(found)
+        among, later = _equal_names(places)
+        settled = places[among if with_first else among[later]]
+        settled[:, 2] = 0
+        sent = np.ones(len(places), bool)
+        sent[among[later]] = False
+        places = places[sent]
+        block = (places[:, 2] >> 32) % blocks
+        if with_first:
+            places[:, 2] &= 0xFFFFFFFF
+        places[places[:, 2] == 0, 2] = 1
+        return pack(np.concatenate([block, _by_place(settled, blocks)]), np.concatenate([places, settled]))
 
     for doc_id, data, extra in rows:
         for offset in range(0, len(data) - length + 1, batch_bytes):
@@ -143,7 +162,9 @@ def repeated_runs(named: DataFrame, blocks: int, with_first: bool, before: int,
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         places = unpack(group["places"], 3)
         settled = places[:, 2] == 0
-        found = np.concatenate([places[settled][:, :2], _repeated(*_sorted_by_name(places[~settled]), with_first)])
+        named = places[~settled]
+        among, later = _equal_names(named)
+        found = np.concatenate([places[settled], named[among if with_first else among[later]]])[:, :2]
         return pack(_by_place(found, blocks), found)
 
     def stretch(group: pd.DataFrame) -> pd.DataFrame:
@@ -169,15 +190,16 @@ def _inside(offset: int, n: int, runs: np.ndarray) -> np.ndarray:
     return np.concatenate([np.arange(a, b) for a, b in clipped] or [np.zeros(0, np.int64)])
 
 
-def repeated_passages(texts: DataFrame, blocks: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def repeated_passages(texts: DataFrame, blocks: int, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id`` and ``runs``: bytes covered by passages that also start earlier.
 
-    ``texts`` has unique ids and unique texts. Earlier means a smaller id, or the same text
-    further left. ``blocks`` says into how many ranges names are divided.
+    ``texts`` has one text (bytes, column ``data``) per id, perhaps in repeated rows, and no
+    text under two ids. Earlier means a smaller id, or the same text further left. ``blocks``
+    says into how many ranges names are divided; candidates are written to ``folder``.
     """
 
     def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((i, data, None) for b in batches for i, data in zip(b["doc_id"], b["data"]) if len(data) >= LENGTH)
+        rows = ((i, data, None) for b in batches for i, data in zip(b["doc_id"], b["data"]))
         yield from name_places(rows, LENGTH - PERIOD + 1, _on_cover, blocks, True, batch_bytes)
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,39 +207,49 @@ def repeated_passages(texts: DataFrame, blocks: int, batch_bytes: int = BATCH_BY
         yield from name_places(rows, LENGTH, _inside, blocks, False, batch_bytes)
 
     packed = "block long, places binary"
-    data = texts.select("doc_id", F.col("text").cast("binary").alias("data"))
-    near = repeated_runs(data.mapInPandas(cover, packed), blocks, True, PERIOD - 1, 1)
-    return repeated_runs(data.join(near, "doc_id").mapInPandas(rest, packed), blocks, False, 0, LENGTH)
+    repeated_runs(texts.mapInPandas(cover, packed), blocks, True, PERIOD - 1, 1).write.parquet(f"{folder}/candidates")
+    near = texts.sparkSession.read.parquet(f"{folder}/candidates")
+    return repeated_runs(texts.join(near, "doc_id").mapInPandas(rest, packed), blocks, False, 0, LENGTH)
 
 
 def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes) of each row.
 
     Ids order the documents. Rows that repeat an id with the same text count as one document;
-    rows without an id are left as they are. A null text is empty.
+    of several texts under one id, one is compared with the other documents and the rest only
+    lose whole copies. Rows without an id are left as they are. A null text is empty.
+
+    What is known of each document is written to the shared folder as small tables without
+    texts, so that Spark can see their sizes and need not shuffle texts to join short ones.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    digests = docs.select("doc_id", F.sha2(data, 256).alias("digest"), F.length(data).alias("size")).where("doc_id IS NOT NULL").checkpoint()
+    texts = docs.select("doc_id", data.alias("data"), F.sha2(data, 256).alias("digest"))
+    texts.where(f"doc_id IS NOT NULL AND length(data) >= {LENGTH}").select("doc_id", "digest", F.length("data").alias("size")).write.parquet(f"{folder}/digests")
+    digests = spark.read.parquet(f"{folder}/digests")
     blocks = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = digests.where(f"size >= {LENGTH}").join(firsts, "digest").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
-    unique = docs.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text").where("text IS NOT NULL").dropDuplicates(["doc_id"])
-    found = repeated_passages(unique, blocks, batch_bytes).join(copies, "doc_id", "full").checkpoint()
+    firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest")).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    unique = texts.join(compared, ["doc_id", "digest"]).select("doc_id", "data")
+    runs = repeated_passages(unique, blocks, folder, batch_bytes).join(compared, "doc_id")
+    copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "digest").distinct()
+    found = runs.select("doc_id", "digest", "runs").unionByName(copies.withColumn("runs", F.array().cast("array<long>")))
+    found.write.parquet(f"{folder}/found")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    def cut(texts: pd.Series, runs: pd.Series, copy: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         out = []
-        for data, r, whole in zip(texts, runs, copy):
-            gone = [(0, len(data))] if whole else [] if r is None else merged(r).tolist()
+        for data, r in zip(texts, runs):
+            # No runs stand for a text without repeats, an empty list for a copy.
+            gone = [] if r is None else merged(r).tolist() if len(r) else [(0, len(data))]
             ends = [0] + [end for _, end in gone]
             kept = b"".join(data[a:b] for a, b in zip(ends, [start for start, _ in gone] + [len(data)]))
             out.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    known = docs.select("doc_id", data.alias("data")).join(found, "doc_id", "left")
-    copy = F.coalesce(F.array_contains("copied", F.sha2("data", 256)), F.lit(False))
-    return known.select("doc_id", cut("data", "runs", copy).alias("c")).select("doc_id", "c.*")
+    known = texts.join(spark.read.parquet(f"{folder}/found"), ["doc_id", "digest"], "left")
+    return known.select("doc_id", cut("data", "runs").alias("c")).select("doc_id", "c.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
