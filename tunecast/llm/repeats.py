@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tunecast.llm.texts import read_corpus
+from tunecast.llm.texts import read_corpus, shuffles_removed
 from tunecast.session import run_folder
 
 LENGTH = 100
@@ -190,12 +190,14 @@ def _inside(offset: int, n: int, runs: np.ndarray) -> np.ndarray:
     return np.concatenate([np.arange(a, b) for a, b in clipped] or [np.zeros(0, np.int64)])
 
 
-def repeated_passages(texts: DataFrame, blocks: int, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``doc_id`` and ``runs``: bytes covered by passages that also start earlier.
+def repeated_passages(texts: DataFrame, compared: DataFrame, blocks: int, folder: str,
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``doc_id``, ``digest`` and ``runs``: bytes covered by passages that also start earlier.
 
-    ``texts`` has one text (bytes, column ``data``) per id, perhaps in repeated rows, and no
-    text under two ids. Earlier means a smaller id, or the same text further left. ``blocks``
-    says into how many ranges names are divided; candidates are written to ``folder``.
+    ``texts`` has columns ``doc_id``, ``digest`` and ``data`` (bytes). ``compared`` names the
+    rows to look at: one digest per id and one id per digest. Earlier means a smaller id, or
+    the same text further left. ``blocks`` says into how many ranges names are divided;
+    candidates are written to ``folder``.
     """
 
     def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +208,13 @@ def repeated_passages(texts: DataFrame, blocks: int, folder: str, batch_bytes: i
         rows = ((i, data, merged(r)) for b in batches for i, data, r in zip(b["doc_id"], b["data"], b["runs"]))
         yield from name_places(rows, LENGTH, _inside, blocks, False, batch_bytes)
 
-    packed = "block long, places binary"
-    repeated_runs(texts.mapInPandas(cover, packed), blocks, True, PERIOD - 1, 1).write.parquet(f"{folder}/candidates")
+    packed, key = "block long, places binary", ["doc_id", "digest"]
+    named = texts.join(compared, key).select("doc_id", "data").mapInPandas(cover, packed)
+    near = repeated_runs(named, blocks, True, PERIOD - 1, 1).join(compared, "doc_id")
+    near.write.parquet(f"{folder}/candidates")
     near = texts.sparkSession.read.parquet(f"{folder}/candidates")
-    return repeated_runs(texts.join(near, "doc_id").mapInPandas(rest, packed), blocks, False, 0, LENGTH)
+    named = texts.join(near, key).select("doc_id", "data", "runs").mapInPandas(rest, packed)
+    return repeated_runs(named, blocks, False, 0, LENGTH).join(compared, "doc_id").select(*key, "runs")
 
 
 def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -219,23 +224,21 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     of several texts under one id, one is compared with the other documents and the rest only
     lose whole copies. Rows without an id are left as they are. A null text is empty.
 
-    What is known of each document is written to the shared folder as small tables without
-    texts, so that Spark can see their sizes and need not shuffle texts to join short ones.
+    What is known of each document is written to the shared folder as small tables without texts.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.sha2(data, 256).alias("digest"))
-    texts.where(f"doc_id IS NOT NULL AND length(data) >= {LENGTH}").select("doc_id", "digest", F.length("data").alias("size")).write.parquet(f"{folder}/digests")
-    digests = spark.read.parquet(f"{folder}/digests")
-    blocks = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest")).write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
-    unique = texts.join(compared, ["doc_id", "digest"]).select("doc_id", "data")
-    runs = repeated_passages(unique, blocks, folder, batch_bytes).join(compared, "doc_id")
-    copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "digest").distinct()
-    found = runs.select("doc_id", "digest", "runs").unionByName(copies.withColumn("runs", F.array().cast("array<long>")))
-    found.write.parquet(f"{folder}/found")
+    long_enough = texts.where(f"doc_id IS NOT NULL AND length(data) >= {LENGTH}")
+    with shuffles_removed(spark):
+        long_enough.select("doc_id", "digest", F.length("data").alias("size")).write.parquet(f"{folder}/digests")
+        digests = spark.read.parquet(f"{folder}/digests")
+        blocks = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes
+        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest")).write.parquet(f"{folder}/compared")
+        runs = repeated_passages(texts, spark.read.parquet(f"{folder}/compared"), blocks, folder, batch_bytes)
+        copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "digest").distinct()
+        runs.unionByName(copies.withColumn("runs", F.array().cast("array<long>"))).write.parquet(f"{folder}/found")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:

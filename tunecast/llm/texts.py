@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunecast.sources.tables import table_path
 
 SLICE_CHARS = 1 << 20
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPACE = re.compile(r"[ \t-\r]")
 
 
@@ -18,6 +20,21 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, each query's shuffle files are deleted when the query ends.
+
+    For jobs that write several tables in turn: executors then hold the shuffles of one
+    step instead of all. Nothing that runs inside may be reused after it ends.
+    """
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def slices(text: str | None, size: int = SLICE_CHARS) -> Iterator[str]:
     """The text in order, cut at ASCII white space into parts of about ``size`` characters.
 
