@@ -77,30 +77,22 @@ def test_logistic_evaluation_laws(spark, sf_dir):
     assert all((r.probability > 0.5) == (r.prediction == 1) for r in preds)
 
 
-def test_nystroem_map_approximates_the_kernel():
-    rng = np.random.default_rng(7)
-    x = np.column_stack([rng.uniform(1921, 2026, 400), rng.uniform(0, 1, 400), rng.uniform(0, 1, 400),
-                         rng.uniform(-40, 0, 400)])
-    mapping = kernel_svm.NystroemMap.fit(x[:128], 30.0)
-    phi = mapping.transform(x)
-    assert np.max(np.abs(phi @ phi.T - kernel_svm.rbf(x, x, 30.0))) < 1e-2
-
-
-def test_least_squares_svm_solution_matches_direct_solve(spark):
+@pytest.mark.parametrize("sigma", classifiers.SVM_GRID)
+def test_pair_machines_reach_the_dual_optimum(sigma):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(300, 4))
-    y = (x[:, 0] + 0.3 * rng.normal(size=300) > 0).astype(int) + (x[:, 1] > 1).astype(int)
-    df = spark.createDataFrame([(int(i), *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))],
-                               "position long, a double, b double, c double, d double, target long")
-    mapping = kernel_svm.NystroemMap.fit(x[:40], 2.0)
-    [model] = kernel_svm.solve(kernel_svm.class_sums(df, mapping, ["a", "b", "c", "d"], "target"), [3.0])
-    phi = mapping.transform(x)
-    centered = phi - phi.mean(0)
-    for k, cls in enumerate(model.classes):
-        t = np.where(y == cls, 1.0, -1.0)
-        w = np.linalg.solve(centered.T @ centered + np.eye(phi.shape[1]) / 3.0, centered.T @ (t - t.mean()))
-        assert model.weights[k] == pytest.approx(w, abs=1e-6)
-        assert model.bias[k] == pytest.approx(t.mean() - w @ phi.mean(0), abs=1e-6)
+    x = rng.normal(size=(60, 4))
+    labels = (x[:, 0] + 0.5 * rng.normal(size=60) > 0).astype(int) + (x[:, 1] > 0.5)
+    kernel = kernel_svm.rbf(x, x, sigma) + 1.0
+    found = kernel_svm.pair_multipliers(kernel, labels, 1.0, passes=3000, tolerance=1e-9)
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        rows = np.flatnonzero((labels == a) | (labels == b))
+        sign = np.where(labels[rows] == a, 1.0, -1.0)
+        q = kernel[np.ix_(rows, rows)] * np.outer(sign, sign)
+        value = lambda v: v.sum() - v @ q @ v / 2
+        plain, steepest = np.zeros(len(rows)), np.linalg.norm(q, 2)
+        for _ in range(20000):
+            plain = np.clip(plain + (1 - q @ plain) / steepest, 0, 1)
+        assert value(found[rows, np.where(labels[rows] == a, b, a)]) == pytest.approx(value(plain), rel=1e-3)
 
 
 def test_kernel_svm_laws(spark, sf_dir):
