@@ -20,3 +20,13 @@ def test_long_chain_of_replies(spark):
     rows = [(1, k, f"> line {k - 1}\nline {k}") for k in range(40)]
     replies = chat.link_replies(spark.createDataFrame(rows, "conv_id long, turn int, text string"))
     assert sorted((r.turn, r.thread, r.depth) for r in chat.reply_order(replies).collect()) == [(k, 0, k) for k in range(1, 40)]
+
+
+def test_repeated_lines_are_linked_to_the_latest_message_before(spark):
+    # Made-up chat turns.
+    said = {1: "Yes.", 3: "Shall we go?\nNo.", 7: "Yes.", 8: "> Yes.\nGood.", 9: "No.", 10: "> Shall we go?\n> No.\nWhy?", 11: "> > Shall we go?\n> Why?\nRain.",
+            12: ">> Yes.", 900: "> Yes.\nStill?", 901: "Yes.", 2000: "> Yes.\n> Rain."}
+    rows = [(1, turn, "a", text) for turn, text in said.items()] + [(None, 1, "a", "Yes."), (None, 2, "a", "> Yes.")]
+    found = chat.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).where("conv_id = 1").collect()
+    assert {r.turn: (r.reply_to, r.quoted_turns) for r in found if r.n_quoted_lines} == {
+        8: (7, [7]), 10: (3, [3, 9]), 11: (10, [3, 10]), 12: (None, [7]), 900: (7, [7]), 2000: (901, [11, 901])}

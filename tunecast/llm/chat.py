@@ -1,18 +1,20 @@
 """Quotation linking: conversations in reply order, without the quotes.
 
 Replies in mail style repeat what they answer behind ``>`` marks, one per level. Each quoted
-line is normalised and hashed, and joined to the earliest message of the conversation in
-which the line stands unquoted. The message that most first-level lines of a reply come from
-is the one it answers.
+line, at any level, is normalised and hashed, and linked to the latest earlier message of the
+conversation in which the line stands unquoted. Of the messages found for the first-level
+lines of a reply, the one that holds most of these lines is the one it answers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.session import ensure_checkpoint_dir
 
+# Turns in which a line is looked up at once; a line that is said all the time is spread over many such spans.
+SPAN = 256
 _MARKS = "^[ \\\\t]*(?:>[ \\\\t]?)*"
 
 
@@ -30,16 +32,43 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
         x -> named_struct('level', x.level, 'content', x.content, 'hash', nullif(xxhash64({letters.replace('content', 'x.content')}), xxhash64(''))))"""))
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def hashed_lines(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, quote ``level`` and ``hash`` of each line that can be linked."""
+    lines = quoted_lines(messages.select("conv_id", "turn", "text")).select("conv_id", "turn", F.inline("lines"))
+    return lines.where("hash IS NOT NULL AND turn IS NOT NULL AND conv_id IS NOT NULL").select("conv_id", "turn", "level", "hash")
+
+
+def quote_origins(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level``, ``hash`` and ``origin`` of each quoted line found in an earlier message.
+
+    ``origin`` is the latest earlier turn in which the line stands unquoted.
+    """
+    said = F.when(F.col("level") == 0, F.col("turn"))
+    lines = hashed_lines(messages).select("*", F.expr(f"CAST(floor(turn / {SPAN}) AS BIGINT)").alias("span"), said.alias("said"))
+    # What was said last before a span enters it as a line just before its first turn.
+    before = F.max("last").over(Window.partitionBy("conv_id", "hash").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    spans = lines.groupBy("conv_id", "hash", "span").agg(F.max("said").alias("last"), F.max("level").alias("deepest"))
+    carried = spans.withColumn("said", before).where("said IS NOT NULL AND deepest > 0").select(
+        "conv_id", F.expr(f"span * {SPAN} - 1").alias("turn"), F.lit(0).alias("level"), "hash", "span", "said")
+    earlier = Window.partitionBy("conv_id", "hash", "span").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = lines.withColumn("turn", F.col("turn").cast("long")).unionByName(carried).withColumn("origin", F.max("said").over(earlier))
+    return found.where("level > 0 AND origin IS NOT NULL").select("conv_id", F.col("turn").cast(messages.schema["turn"].dataType), "level", "hash", "origin")
+
+
+def link_replies(messages: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """``conv_id``, ``turn`` and the earlier turn it answers, ``reply_to``, for each reply that quotes one.
 
-    Ties between messages go to the later one.
+    Ties between messages go to the later one. ``origins`` are the ``quote_origins`` of the
+    messages, if at hand.
     """
-    lines = quoted_lines(messages.select("conv_id", "turn", "text")).select("conv_id", "turn", F.inline("lines")).where("hash IS NOT NULL AND turn IS NOT NULL")
-    origins = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    linked = lines.where("level = 1").select("conv_id", "turn", "hash").join(origins, ["conv_id", "hash"]).where("origin < turn")
-    votes = linked.groupBy("conv_id", "turn", "origin").agg(F.count("*").alias("n"))
-    return votes.groupBy("conv_id", "turn").agg(F.max_by("origin", F.struct("n", "origin")).alias("reply_to"))
+    origins = quote_origins(messages) if origins is None else origins
+    replies = origins.where("level = 1").groupBy("conv_id", "turn").agg(F.collect_set("origin").alias("found"), F.collect_list("hash").alias("hashes"))
+    clear = replies.where("size(found) = 1").select("conv_id", "turn", F.expr("found[0]").alias("reply_to"))
+    # A line said again later must not draw a reply away from the message that holds its other lines too.
+    pairs = replies.where("size(found) > 1").select("conv_id", "turn", "hashes", F.explode("found").alias("origin")).select("conv_id", "turn", "origin", F.explode("hashes").alias("hash"))
+    said = hashed_lines(messages).where("level = 0").select("conv_id", F.col("turn").alias("origin"), "hash")
+    votes = pairs.join(said, ["conv_id", "origin", "hash"], "left_semi").groupBy("conv_id", "turn", "origin").agg(F.count("*").alias("n"))
+    return clear.unionByName(votes.groupBy("conv_id", "turn").agg(F.max_by("origin", F.struct("n", "origin")).alias("reply_to")))
 
 
 def reply_order(replies: DataFrame) -> DataFrame:
@@ -62,12 +91,16 @@ def unquoted_conversations(messages: DataFrame) -> DataFrame:
     """Every message without its quotes, placed in its conversation.
 
     ``thread``, ``depth`` and ``turn`` order a conversation so that each message follows the
-    one it answers. A message that answers none starts a thread of its own at depth 0. Null
-    texts stay null.
+    one it answers. A message that answers none starts a thread of its own at depth 0.
+    ``quoted_turns`` are the turns that its quotes of any level come from. Null texts stay null.
     """
-    order = reply_order(link_replies(messages))
+    ensure_checkpoint_dir(messages.sparkSession)
+    origins = quote_origins(messages).checkpoint()
+    order = reply_order(link_replies(messages, origins))
+    sources = origins.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_set("origin")).alias("quoted_turns"))
     own = quoted_lines(messages.select("conv_id", "turn", "role", "text")).select(
         "conv_id", "turn", "role", F.expr("trim(BOTH ' \\n' FROM array_join(transform(filter(lines, x -> x.level = 0), x -> x.content), '\\n'))").alias("text"),
         F.expr("coalesce(size(filter(lines, x -> x.level > 0)), 0)").alias("n_quoted_lines"))
-    return own.join(order, ["conv_id", "turn"], "left").select(
-        "conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role", "text", "n_quoted_lines")
+    return own.join(order, ["conv_id", "turn"], "left").join(sources, ["conv_id", "turn"], "left").select(
+        "conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role", "text", "n_quoted_lines",
+        F.coalesce("quoted_turns", F.array().cast(sources.schema["quoted_turns"].dataType)).alias("quoted_turns"))
