@@ -22,6 +22,19 @@ def test_learns_from_labels_and_scores_unseen_texts():
     assert again[:3] == [0, 0, 0] and again[3] > 0.5
 
 
+def test_every_letter_of_long_words_counts():
+    rng = random.Random(5)
+    labels = [k % 3 == 0 for k in range(300)]
+    model = toxicity.train([made_up(rng, b) for b in labels], [int(b) for b in labels])
+    # Made-up compounds with the invented stem after many other letters, and the same without it.
+    start = "badorilubadorilu"
+    hidden, clean, long = toxicity.Scorer(model).scores([f"{start}zorghlum", f"{start}mekdoril", "badorilu" * 20 + "zorghlum" + "badorilu" * 20])
+    assert hidden > 0.5 > clean and long > 0.5
+    word = "".join(chr(0x4E00 + k) for k in range(100))
+    seen = {w[k:k + 3] for w in toxicity.split_words(word) for k in range(len(w) - 2)}
+    assert seen == {word[k:k + 3] for k in range(98)}
+
+
 def test_gradients_match_differences():
     import numpy as np
 

@@ -1,7 +1,8 @@
 """Toxicity: a bidirectional gated recurrent network with attention pooling.
 
 Each word enters as the sum of a word vector and the vectors of its letter trigrams,
-so that inflected or disguised forms of a known insult still count. Windows of words,
+so that inflected, compound or disguised forms of a known insult still count. Very long
+words, such as clauses of a script without spaces, are read in pieces. Windows of words,
 each overlapping the next, run through the network; attention pools a window's
 states into one logit and a text scores as its worst window. The network is trained
 with numpy on a bounded sample of labelled documents.
@@ -26,7 +27,9 @@ STRIDE = 36
 HIDDEN = 6
 WIDTH = 16
 TRIGRAMS = 8192
-LETTERS = 12
+# Longer words are cut into pieces of so many letters, which share some with the next.
+LETTERS = 16
+SHARED_LETTERS = 8
 # Labelled documents the network is fitted on, at most this many of each class.
 SAMPLE_PER_CLASS = 1000
 WINDOWS_PER_TEXT = 40
@@ -43,12 +46,37 @@ class ToxicityModel:
     weights: dict[str, np.ndarray]
 
 
-def letter_trigrams(words: list[str]) -> np.ndarray:
-    """Bucket of each trigram in the first letters of ``<word>``; the last bucket means none."""
-    letters = np.array([f"<{w[:LETTERS - 2]}>" for w in words], dtype=f"U{LETTERS}")
-    codes = letters.view(np.uint32).reshape(len(words), LETTERS).astype(np.int64)
-    buckets = (codes[:, :-2] * 7919 + codes[:, 1:-1] * 104_729 + codes[:, 2:] * 1_299_709) % TRIGRAMS
-    return np.where(codes[:, 2:] > 0, buckets, TRIGRAMS)
+def split_words(text: str) -> list[str]:
+    """The words of a text in small letters, very long ones as overlapping pieces."""
+    words = _WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LETTERS:
+        return words
+    return [w[k:k + LETTERS] for w in words for k in range(0, max(1, len(w) - SHARED_LETTERS), LETTERS - SHARED_LETTERS)]
+
+
+def letter_trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all trigrams of each ``<word>``, one word after the other, and where each word's begin."""
+    lengths = np.array([len(w) for w in words], np.int64)
+    codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    buckets = (codes[:-2] * 7919 + codes[1:-1] * 104_729 + codes[2:] * 1_299_709) % TRIGRAMS
+    within = np.ones(len(codes), bool)
+    ends = np.cumsum(lengths + 2)
+    within[ends - 1] = within[ends - 2] = False
+    return buckets[within[:-2]], np.cumsum(lengths) - lengths
+
+
+def _pick(grams: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of the chosen words only."""
+    buckets, starts = grams
+    counts = np.diff(starts, append=len(buckets))[chosen]
+    begins = np.cumsum(counts) - counts
+    return buckets[np.arange(counts.sum()) + np.repeat(starts[chosen] - begins, counts)], begins
+
+
+def _word_vectors(w: dict[str, np.ndarray], rows: np.ndarray, grams: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each word's own vector and a quarter of the sum of its trigrams' vectors."""
+    buckets, starts = grams
+    return w["word"][rows] + np.add.reduceat(w["letter"][buckets], starts) / 4 if len(rows) else np.zeros((0, WIDTH), np.float32)
 
 
 def window_starts(n_words: int) -> range:
@@ -149,7 +177,7 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     class alone gives a constant score.
     """
     rng = np.random.default_rng(seed)
-    split = [[w for part in slices(t) for w in _WORD.findall(part.lower())] for t in texts]
+    split = [[w for part in slices(t) for w in split_words(part)] for t in texts]
     known = [k for k, ws in enumerate(split) if ws]
     split, truth = [split[k] for k in known], np.array([labels[k] for k in known], np.float32)
     seen = {1: Counter(), 0: Counter()}
@@ -160,12 +188,11 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     n_bad = int(truth.sum())
     n_good = len(truth) - n_bad
     normal = lambda *shape, scale=0.2: rng.normal(0, scale, shape).astype(np.float32)
-    w = {"word": normal(len(words) + 1, WIDTH, scale=0.05), "letter": normal(TRIGRAMS + 1, WIDTH, scale=0.02),
+    w = {"word": normal(len(words) + 1, WIDTH, scale=0.05), "letter": normal(TRIGRAMS, WIDTH, scale=0.02),
          "attend": normal(2 * HIDDEN), "out": normal(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
     for side in "fb":
         w |= {f"in_{side}": normal(WIDTH, 3 * HIDDEN), f"rec_{side}": normal(HIDDEN, 3 * HIDDEN),
               f"gate_{side}": np.zeros(3 * HIDDEN, np.float32)}
-    w["letter"][TRIGRAMS] = 0
     if not n_bad or not n_good:
         w["out"][:] = 0
         w["bias"][:] = 4.0 if n_bad else -4.0
@@ -178,8 +205,8 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     count = {c: np.array([seen[c][t] for t in tokens], np.float32) for c in (0, 1)}
     known_rows = rows > 0
     w["word"][rows[known_rows], 0] = _log_odds(count[1], count[0], n_bad, n_good)[known_rows] / 2
-    by_gram = {c: np.bincount(grams.ravel(), np.repeat(count[c], grams.shape[1]), TRIGRAMS + 1) for c in (0, 1)}
-    w["letter"][:TRIGRAMS, 0] = _log_odds(by_gram[1], by_gram[0], by_gram[1].sum(), by_gram[0].sum())[:TRIGRAMS] / 4
+    by_gram = {c: np.bincount(grams[0], np.repeat(count[c], [len(t) for t in tokens]), TRIGRAMS) for c in (0, 1)}
+    w["letter"][:, 0] = _log_odds(by_gram[1], by_gram[0], by_gram[1].sum(), by_gram[0].sum()) / 4
 
     windows, owner = [], []
     for k, ws in enumerate(split):
@@ -196,7 +223,7 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
         if epoch:
             scores = _window_logits(w, _gate_table(w, rows, grams), windows)
         else:
-            signal = np.append(w["word"][rows, 0] + w["letter"][grams, 0].sum(axis=1) / 4, 0)
+            signal = np.append(_word_vectors(w, rows, grams)[:, 0], 0)
             scores = signal[windows].max(axis=1)
         order = np.lexsort((-scores, owner))
         rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
@@ -210,13 +237,13 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
             ids = ids.reshape(len(batch), WINDOW)
             if used[0] < 0:
                 used, ids = used[1:], ids - 1
-            vectors = w["word"][rows[used]] + w["letter"][grams[used]].sum(axis=1) / 4
+            buckets, begins = _pick(grams, used)
+            vectors = _word_vectors(w, rows[used], (buckets, begins))
             grads = _step(w, vectors, ids, truth[owner[batch]])
             d_vectors = grads.pop("vectors")
             grads["word"], grads["letter"] = np.zeros_like(w["word"]), np.zeros_like(w["letter"])
             _add_rows(grads["word"], rows[used], d_vectors)
-            _add_rows(grads["letter"], grams[used].ravel(), np.repeat(d_vectors / 4, grams.shape[1], axis=0))
-            grads["letter"][TRIGRAMS] = 0
+            _add_rows(grads["letter"], buckets, np.repeat(d_vectors / 4, np.diff(begins, append=len(buckets)), axis=0))
             step += 1
             for name, g in grads.items():
                 mean, square = moments[name]
@@ -240,10 +267,9 @@ def _boundary(scores: np.ndarray, truth: np.ndarray) -> np.float32:
     return np.float32((ranked[cut] + ranked[cut + 1]) / 2)
 
 
-def _gate_table(w: dict[str, np.ndarray], rows: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _gate_table(w: dict[str, np.ndarray], rows: np.ndarray, grams: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Input sums of both directions for each distinct word, and of padding in the last row."""
-    vectors = w["word"][rows] + w["letter"][grams].sum(axis=1) / 4
-    vectors = np.concatenate([vectors, np.zeros((1, WIDTH), np.float32)])
+    vectors = np.concatenate([_word_vectors(w, rows, grams), np.zeros((1, WIDTH), np.float32)])
     return np.concatenate([vectors @ w["in_f"] + w["gate_f"], vectors @ w["in_b"] + w["gate_b"]], axis=1)
 
 
@@ -294,7 +320,7 @@ class Scorer:
                     self._forget()
             index, parts = self.index, [np.empty(0, np.int32)]
             for part in slices(text):
-                parts.append(np.array(list(map(index.__getitem__, _WORD.findall(part.lower()))), np.int32))
+                parts.append(np.array(list(map(index.__getitem__, split_words(part))), np.int32))
             ids.append(np.concatenate(parts))
             held += len(ids[-1])
         yield from self._judge(ids)
@@ -311,7 +337,7 @@ class Scorer:
                 part = ids[s:s + WINDOW]
                 windows[at, :len(part)] = part
                 at += 1
-        table = np.concatenate([self.table, _gate_table(self.model.weights, np.zeros(0, int), np.zeros((0, 1), int))])
+        table = np.concatenate([self.table, _gate_table(self.model.weights, np.zeros(0, int), letter_trigrams([]))])
         logits = _window_logits(self.model.weights, table, windows)
         ends = np.cumsum(counts)
         return [float(_sigmoid(logits[e - n:e].max())) if n else 0.0 for n, e in zip(counts, ends)]
