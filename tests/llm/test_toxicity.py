@@ -35,6 +35,18 @@ def test_every_letter_of_long_words_counts():
     assert seen == {word[k:k + 3] for k in range(98)}
 
 
+def test_one_bad_passage_in_long_texts_is_learnt():
+    # Made-up texts of more than a hundred windows; the bad ones carry an invented word once.
+    rng = random.Random(3)
+    texts = [" ".join(made_up(rng, False) for _ in range(60)).split() for _ in range(60)]
+    labels = [k % 2 for k in range(60)]
+    for words, bad in zip(texts, labels):
+        words[rng.randrange(len(words))] = "zorghlum" if bad else "badori"
+    texts = [" ".join(words) for words in texts]
+    scores = toxicity.Scorer(toxicity.train(texts, labels)).scores(texts)
+    assert [int(s >= 0.5) for s in scores] == labels
+
+
 def test_gradients_match_differences():
     import numpy as np
 

@@ -32,6 +32,7 @@ LETTERS = 16
 SHARED_LETTERS = 8
 # Labelled documents the network is fitted on, at most this many of each class.
 SAMPLE_PER_CLASS = 1000
+# Windows of a text that random choice for training draws from, on average; the highest come from all.
 WINDOWS_PER_TEXT = 40
 LEAST_TEXTS = 4
 EPOCHS = 12
@@ -171,7 +172,8 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     """Fit the network on texts and 0/1 labels.
 
     A text's label holds for its worst window only, so each epoch trains toxic texts on
-    the window that scores highest and the others on their two highest and two more.
+    the window that scores highest and the others on their two highest and a few more.
+    The highest are found, and the threshold is set, among all windows, as in scoring.
     Word and trigram vectors start from log-odds, which settle the first choice of
     windows. Words of fewer than ``LEAST_TEXTS`` texts count by their letters alone. One
     class alone gives a constant score.
@@ -210,13 +212,13 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
 
     windows, owner = [], []
     for k, ws in enumerate(split):
-        ids = np.array([index[x] for x in ws] + [-1] * WINDOW)
-        starts = np.array(window_starts(len(ws)))
-        for s in rng.permutation(starts)[:WINDOWS_PER_TEXT]:
+        ids = np.array([index[x] for x in ws] + [-1] * WINDOW, np.int32)
+        for s in window_starts(len(ws)):
             windows.append(ids[s:s + WINDOW])
             owner.append(k)
     windows, owner = np.array(windows), np.array(owner)
     toxic = truth[owner] == 1
+    share = 0.15 * np.minimum(1, WINDOWS_PER_TEXT / np.bincount(owner)[owner])
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
     for epoch in range(EPOCHS):
@@ -227,7 +229,7 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
             scores = signal[windows].max(axis=1)
         order = np.lexsort((-scores, owner))
         rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
-        more = rng.random(len(order)) < 0.15
+        more = rng.random(len(order)) < share[order]
         chosen = np.concatenate([order[(rank == 0) & toxic[order]], order[((rank < 2) | more) & ~toxic[order]]])
         chosen = rng.permutation(chosen)
         size = min(256, max(16, len(chosen) // 16))
