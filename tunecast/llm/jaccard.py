@@ -7,9 +7,10 @@ more than it may miss, and the inverted lists of these are scanned. The boundary
 size at which the subsets cost less than the scan would, by the list lengths of a sample.
 
 A shingle's place in its set bounds what two sets can share from there on, which drops most of
-a list unread. Each list is first compared with its first member; only members that are not
-similar to it are compared with the others. So a group of many near copies costs about one
-comparison a copy, and no pairs are formed within it. Similarity is checked on whole sets.
+a list unread. Each list is first compared with its first member. Only members that this does
+not bring into one group with it are compared with the others, so a group of many near copies
+costs about one comparison a copy and no pairs are formed within it. Similarity is checked on
+whole sets.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 # Texts sampled for shingle frequencies, and the frequent shingles kept of them. Both only
 # steer the order in which shingles are listed, never what is found.
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
 FREQUENT = 200_000
 SKETCH_BITS = 1024
+# Names of texts to read again that are sent to every task; more are matched by a shuffle.
+BROADCAST_NAMES = 4_000_000
 READ = "n long, digest binary, sketch array<long>, rare array<long>, subsets array<long>"
 
 
@@ -103,16 +106,15 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _frequent_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Frequent shingles of a bounded sample, their counts, and the mean length of a list."""
+    """Frequent shingles of a bounded sample, their counts, and the mean length of their lists."""
     shingles = F.pandas_udf(lambda s: s.map(lambda t: _signed(shingle_set(t, shingle_words))), "array<long>")
     every = -(-texts.count() // SAMPLE_TEXTS) or 1
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
     counted = sample.select(F.explode(shingles("text")).alias("shingle")).groupBy("shingle").count()
-    mean = counted.agg(F.avg("count")).first()[0] or 1.0
     top = counted.where("count > 1").orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas()
     keys, counts = top["shingle"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     order = np.argsort(keys)
-    return keys[order], counts[order], mean
+    return keys[order], counts[order], float(counts.mean()) if len(counts) else 1.0
 
 
 def _reader(common: np.ndarray, counts: np.ndarray, boundary: int, shingle_words: int, percent: int):
@@ -134,18 +136,24 @@ def _fits(a: str, i: str, b: str, j: str, percent: int) -> Column:
     return F.expr(f"least({a} - {i}, {b} - {j}) * {100 + percent} >= {percent} * ({a} + {b})")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set ids whose sets are similar.
+def _close(x: str, y: str, n_x: str, n_y: str, percent: int) -> Column:
+    """Can the sets of two sketches be similar?
 
-    Sketches hold the parity of the shingles in each of their bits. They differ in no more
-    bits than the sets in shingles, so most other pairs go before any text is read.
+    Sketches hold the parity of the shingles in each of their bits, so they differ in no more
+    bits than the sets in shingles.
     """
+    apart = " + ".join(f"bit_count({x}[{k}] ^ {y}[{k}])" for k in range(SKETCH_BITS // 64))
+    return F.expr(f"({apart}) * {100 + percent} <= ({n_x} + {n_y}) * {100 - percent}")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of set ids whose sets are similar."""
     side = lambda end: sets.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "sketch", "text_id")])
-    apart = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        f"{apart} <= n_a + n_b - 2 * {percent} * (n_a + n_b) / {100 + percent}")
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(_close("sketch_a", "sketch_b", "n_a", "n_b", percent))
     near = near.select("a", "b", "n_a", "n_b", "text_id_a", "text_id_b").checkpoint()
-    wanted = near.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct()
+    wanted = near.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_NAMES:
+        wanted = F.broadcast(wanted)
     packed = F.pandas_udf(lambda s: s.map(lambda t: shingle_set(t, shingle_words).tobytes()), "binary")
     read = (texts.withColumn("text_id", F.xxhash64("text")).join(wanted, "text_id", "left_semi")
             .dropDuplicates(["text_id"]).select("text_id", packed("text").alias("shingles")).checkpoint())
@@ -187,12 +195,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     links = _similar(with_first.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(),
                      sets, texts, shingle_words, percent)
 
-    near = links.select(F.col("a").alias("id"), F.col("b").alias("first_id"), F.lit(True).alias("near"))
+    # Members that are not yet in one group with the first of their list meet all others of it.
+    root = connected_components(links)
+    name = lambda column, alias: root.select(F.col("node").alias(column), F.col("root").alias(alias))
     members = members.select("key", "id", "n", "place", F.col("first.id").alias("first_id")).join(
-        near, ["id", "first_id"], "left").withColumn("near", F.expr("near IS NOT NULL OR id = first_id")).checkpoint()
-    far, other = members.where("NOT near").alias("x"), members.alias("y")
-    rest = far.join(other, F.expr("x.key = y.key AND y.id <> y.first_id AND (y.near AND x.id <> y.id OR x.id < y.id)")
-                    & _fits("x.n", "x.place", "y.n", "y.place", percent))
+        name("id", "root"), "id", "left").join(name("first_id", "first_root"), "first_id", "left").withColumns(
+        {"root": F.coalesce("root", "id"), "first_root": F.coalesce("first_root", "first_id")}).checkpoint()
+    open_lists = members.where("root <> first_root").select("key").distinct()
+    members = members.join(open_lists, "key", "left_semi").join(sets.select("id", "sketch"), "id").checkpoint()
+    rest = members.where("root <> first_root").alias("x").join(members.alias("y"), F.expr(
+        "x.key = y.key AND x.root <> y.root AND y.id <> y.first_id AND (y.root = y.first_root OR x.id < y.id)")
+        & _fits("x.n", "x.place", "y.n", "y.place", percent) & _close("x.sketch", "y.sketch", "x.n", "y.n", percent))
     links = links.union(_similar(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(),
                                  sets, texts, shingle_words, percent))
 
