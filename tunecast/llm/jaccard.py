@@ -35,10 +35,11 @@ PERCENT = 90
 # steer the order in which shingles are listed, never what is found.
 SAMPLE_TEXTS = 10_000
 FREQUENT = 200_000
-SKETCH_BITS = 1024
+# Longs of the sketch that compares members of a list; full sketches have two to four bits a shingle.
+SHORT_SKETCH = 4
 # Names of texts to read again that are sent to every task; more are matched by a shuffle.
 BROADCAST_NAMES = 4_000_000
-READ = "n long, digest binary, sketch array<long>, rare array<long>, subsets array<long>"
+READ = "n long, digest binary, sketch array<long>, short array<long>, rare array<long>, subsets array<long>"
 
 
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -106,7 +107,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _frequent_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Frequent shingles of a bounded sample, their counts, and the mean length of their lists."""
+    """Frequent shingles of a bounded sample, their counts, and the median length of their lists."""
     shingles = F.pandas_udf(lambda s: s.map(lambda t: _signed(shingle_set(t, shingle_words))), "array<long>")
     every = -(-texts.count() // SAMPLE_TEXTS) or 1
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
@@ -114,16 +115,25 @@ def _frequent_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray
     top = counted.where("count > 1").orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas()
     keys, counts = top["shingle"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     order = np.argsort(keys)
-    return keys[order], counts[order], float(counts.mean()) if len(counts) else 1.0
+    return keys[order], counts[order], float(np.median(counts)) if len(counts) else 1.0
+
+
+def _parities(found: np.ndarray, longs: int) -> np.ndarray:
+    """A bit per bucket, set if the bucket holds an odd number of the shingles.
+
+    Two of them differ in no more bits than their sets in shingles.
+    """
+    odd = np.bincount((found % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _reader(common: np.ndarray, counts: np.ndarray, boundary: int, shingle_words: int, percent: int):
     def row(text: str | None) -> tuple:
         found = shingle_set(text, shingle_words)
         n = len(found)
-        odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+        longs = max(SHORT_SKETCH, 1 << (n // 32).bit_length())
         none = np.zeros(0, np.uint64)
-        return (n, blake2b(found.tobytes(), digest_size=16).digest(), np.packbits(odd.astype(np.uint8)).view(np.int64),
+        return (n, blake2b(found.tobytes(), digest_size=16).digest(), _parities(found, longs), _parities(found, SHORT_SKETCH),
                 _signed(rarest(found, common, counts, percent) if 100 * n >= percent * (boundary + 1) else none),
                 _signed(subset_keys(found, percent) if 0 < n <= boundary else none))
 
@@ -136,20 +146,16 @@ def _fits(a: str, i: str, b: str, j: str, percent: int) -> Column:
     return F.expr(f"least({a} - {i}, {b} - {j}) * {100 + percent} >= {percent} * ({a} + {b})")
 
 
-def _close(x: str, y: str, n_x: str, n_y: str, percent: int) -> Column:
-    """Can the sets of two sketches be similar?
-
-    Sketches hold the parity of the shingles in each of their bits, so they differ in no more
-    bits than the sets in shingles.
-    """
-    apart = " + ".join(f"bit_count({x}[{k}] ^ {y}[{k}])" for k in range(SKETCH_BITS // 64))
-    return F.expr(f"({apart}) * {100 + percent} <= ({n_x} + {n_y}) * {100 - percent}")
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids whose sets are similar."""
     side = lambda end: sets.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "sketch", "text_id")])
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(_close("sketch_a", "sketch_b", "n_a", "n_b", percent))
+    near = pairs.join(side("a"), "a").join(side("b"), "b")
+    # Where one sketch is twice as long as the other, its halves are laid over each other.
+    apart = """aggregate(sequence(1, least(size(sketch_a), size(sketch_b))), 0, (s, k) -> s + bit_count(
+        sketch_a[k - 1] ^ sketch_b[k - 1] ^ if(size(sketch_a) > size(sketch_b), sketch_a[k - 1 + size(sketch_b)], 0)
+        ^ if(size(sketch_b) > size(sketch_a), sketch_b[k - 1 + size(sketch_a)], 0)))"""
+    near = near.where(f"size(sketch_a) NOT IN (size(sketch_b), 2 * size(sketch_b), size(sketch_b) / 2)"
+                      f" OR {apart} * {100 + percent} <= (n_a + n_b) * {100 - percent}")
     near = near.select("a", "b", "n_a", "n_b", "text_id_a", "text_id_b").checkpoint()
     wanted = near.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_NAMES:
@@ -184,7 +190,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     rows = rows.select("doc_id", "text_id", "r.*").checkpoint()
     sets = rows.where("n > 0").groupBy("digest", "n").agg(
         F.min("doc_id").alias("first_id"), F.min("text_id").alias("text_id"),
-        *[F.first(c).alias(c) for c in ("sketch", "rare", "subsets")])
+        *[F.first(c).alias(c) for c in ("sketch", "short", "rare", "subsets")])
     sets = sets.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     listed = sets.select("id", "n", F.posexplode("rare").alias("place", "key")).union(
@@ -202,10 +208,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
         name("id", "root"), "id", "left").join(name("first_id", "first_root"), "first_id", "left").withColumns(
         {"root": F.coalesce("root", "id"), "first_root": F.coalesce("first_root", "first_id")}).checkpoint()
     open_lists = members.where("root <> first_root").select("key").distinct()
-    members = members.join(open_lists, "key", "left_semi").join(sets.select("id", "sketch"), "id").checkpoint()
-    rest = members.where("root <> first_root").alias("x").join(members.alias("y"), F.expr(
-        "x.key = y.key AND x.root <> y.root AND y.id <> y.first_id AND (y.root = y.first_root OR x.id < y.id)")
-        & _fits("x.n", "x.place", "y.n", "y.place", percent) & _close("x.sketch", "y.sketch", "x.n", "y.n", percent))
+    members = (members.select("key", "id", F.col("n").cast("int"), "place", "root", F.expr("root <> first_root AS apart"))
+               .join(open_lists, "key", "left_semi").join(sets.select("id", "short"), "id"))
+    rest = members.where("apart").alias("x").join(members.alias("y"), F.expr(
+        "x.key = y.key AND x.root <> y.root AND (NOT y.apart OR x.id < y.id)")
+        & _fits("x.n", "x.place", "y.n", "y.place", percent) & F.expr(
+            f"({' + '.join(f'bit_count(x.short[{k}] ^ y.short[{k}])' for k in range(SHORT_SKETCH))}) * {100 + percent}"
+            f" <= (x.n + y.n) * {100 - percent}"))
     links = links.union(_similar(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(),
                                  sets, texts, shingle_words, percent))
 
