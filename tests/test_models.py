@@ -83,7 +83,7 @@ def test_pair_machines_reach_the_dual_optimum(sigma):
     x = rng.normal(size=(60, 4))
     labels = (x[:, 0] + 0.5 * rng.normal(size=60) > 0).astype(int) + (x[:, 1] > 0.5)
     kernel = kernel_svm.rbf(x, x, sigma) + 1.0
-    found = kernel_svm.pair_multipliers(kernel, labels, 1.0, passes=3000, tolerance=1e-9)
+    found = kernel_svm.pair_multipliers(kernel, labels, 1.0, gap=1e-6)
     for a, b in ((0, 1), (0, 2), (1, 2)):
         rows = np.flatnonzero((labels == a) | (labels == b))
         sign = np.where(labels[rows] == a, 1.0, -1.0)
@@ -95,6 +95,30 @@ def test_pair_machines_reach_the_dual_optimum(sigma):
         assert value(found[rows, np.where(labels[rows] == a, b, a)]) == pytest.approx(value(plain), rel=1e-3)
 
 
+@pytest.mark.parametrize("sigma, c", [(classifiers.SVM_SIGMA, classifiers.SVM_C), (30.0, 0.01), (0.01, 30.0), (3.0, 3.0)])
+def test_machines_are_fully_trained_at_the_shipped_settings(sigma, c):
+    """Unscaled rows like those of the catalogue, some repeated with other labels (made up for the test)."""
+    rng = np.random.default_rng(5)
+    x = np.stack([rng.integers(1921, 2027, 300), rng.random(300), rng.random(300), rng.normal(-10, 5, 300)], axis=1)
+    x[280:] = x[:20]
+    labels = np.clip((x[:, 0] - 1921) // 12 + rng.integers(-2, 3, 300), 0, 8).astype(int)
+    kernel = kernel_svm.rbf(x, x, sigma) + 1.0
+    found = kernel_svm.pair_multipliers(kernel, labels, c)
+    assert found.min() >= 0.0 and found.max() <= c
+    for a in range(9):
+        for b in range(a):
+            rows = np.flatnonzero((labels == a) | (labels == b))
+            sign = np.where(labels[rows] == a, 1.0, -1.0)
+            v = found[rows, np.where(labels[rows] == a, b, a)]
+            margins = sign * (kernel[np.ix_(rows, rows)] @ (sign * v))
+            primal = v @ margins / 2 + c * np.maximum(1 - margins, 0).sum()
+            assert primal - (v.sum() - v @ margins / 2) <= 1e-3 * primal
+    further = kernel_svm.pair_multipliers(kernel, labels, c, gap=1e-5)
+    test = np.stack([rng.integers(1921, 2027, 2000), rng.random(2000), rng.random(2000), rng.normal(-10, 5, 2000)], axis=1)
+    guess = [kernel_svm.KernelSVM(x, labels, sigma, c, m).predict(test) for m in (found, further)]
+    assert (guess[0] != guess[1]).mean() < 0.01
+
+
 def test_kernel_svm_laws(spark, sf_dir):
     multi = classifiers.popularity_svm_evaluation(spark, sf_dir).first()
     assert multi.accuracy >= multi.majority_rate - 0.01 and multi.classes > 2
