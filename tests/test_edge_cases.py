@@ -78,10 +78,10 @@ def _polls(spark, albums, start=datetime(2026, 3, 2), step=timedelta(minutes=20)
     return spark.createDataFrame(rows, schemas.RELEASE_POLLS)
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600, 10 ** 9])
-def test_detection_sequence_across_buckets(spark, bucket_seconds):
+@pytest.mark.parametrize("piece_rows", [1, 2, 3, 5, 10 ** 9])
+def test_detection_sequence_across_pieces(spark, piece_rows):
     polls = _polls(spark, ["A", "A", "A", "B", "B", "A", None, "", "A", "A", "C"])
-    events = feed.detect_new_releases(feed.poll_albums(polls), bucket_seconds=bucket_seconds)
+    events = feed.detect_new_releases(feed.poll_albums(polls), piece_rows=piece_rows)
     got = [(r.poll_id, r.event) for r in events.orderBy("poll_id").collect()]
     assert got == [(0, "new"), (1, "waiting"), (3, "new"), (4, "waiting"), (5, "new"), (8, "waiting"), (10, "new")]
 
@@ -89,11 +89,22 @@ def test_detection_sequence_across_buckets(spark, bucket_seconds):
 def test_detection_ignores_copies_of_a_poll(spark):
     polls = _polls(spark, ["A", "A", "B"])
     copies = polls.unionByName(polls.where("poll_id = 0"))
-    events = feed.detect_new_releases(feed.poll_albums(copies), bucket_seconds=60)
+    events = feed.detect_new_releases(feed.poll_albums(copies), piece_rows=1)
     assert [(r.poll_id, r.event) for r in events.orderBy("poll_id").collect()] == [
         (0, "new"), (1, "waiting"), (2, "new")]
 
 
+def test_busy_market_is_cut_evenly_however_its_polls_are_spread(spark):
+    polls = spark.range(20_000).selectExpr(
+        "IF(id % 10 = 0, concat('M', id % 7), 'ES') AS feed", "id AS poll_id",
+        "timestamp_micros(1772409600000000 + cast(pow(id / 20000D, 8) * 1e12 AS bigint)) AS polled_at")
+    edges = {r.feed: r[1] for r in feed._piece_edges(polls, "polled_at", 1000).collect()}
+    assert all(edges[f] == [] for f in edges if f != "ES")
+    times = [r.polled_at for r in polls.where("feed = 'ES'").collect()]
+    sizes = [sum(a < t <= b for t in times) for a, b in zip([datetime.min, *edges["ES"]], [*edges["ES"], datetime.max])]
+    assert len(sizes) >= 15 and max(sizes) < 1500
+
+
 def test_current_list_and_features(spark):
     t0 = datetime(2026, 3, 3)
 

@@ -17,10 +17,9 @@ from tunecast.sources.schemas import LISTING_PAGE
 
 # Seconds after the poll beyond which a landing counts as late.
 LATE_AFTER_SECONDS = 300
-# Width of the time buckets that split each market's poll sequence across tasks.
-DEFAULT_BUCKET_SECONDS = 3600
-# Largest markets x buckets key table that is broadcast to the poll rows.
-MAX_BROADCAST_BUCKETS = 1_000_000
+# Polls of one market that a task judges at a time, and the most pieces a market is cut into.
+PIECE_ROWS = 1_000_000
+MOST_PIECES = 256
 
 
 def _items() -> Column:
@@ -71,81 +70,61 @@ def poll_albums(polls: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
+def _piece_edges(albums: DataFrame, order_time: str, piece_rows: int) -> DataFrame:
+    """Per market the times at which its polls are cut into pieces of about ``piece_rows`` rows.
 
+    The times are quantiles from a mergeable sketch, so a market is cut evenly however its
+    polls are spread over time.
+    """
+    shares = ", ".join(f"{k / MOST_PIECES}D" for k in range(1, MOST_PIECES))
+    counted = albums.groupBy("feed").agg(
+        F.expr(f"ceil({piece_rows}D * {MOST_PIECES} / count(*))").alias("every"),
+        F.expr(f"percentile_approx({order_time}, array({shares}))").alias("times"))
+    return counted.select("feed", F.expr("array_distinct(filter(times, (t, k) -> (k + 1) % every = 0))").alias("_edges"))
 
-def _bucket_tails(bucketed: DataFrame, key: Column) -> tuple[DataFrame, int]:
-    """Per (feed, bucket): the album of the last poll and of the one before it.
 
-    Both are aggregates with partial aggregation over the (column-pruned) rows; the
-    second one compares each row with its bucket's last key through a broadcast of
-    the markets x buckets key table, whose size is checked first. Copies of a poll
-    share its key, so they never count as the poll before it. Also returns the
-    number of (feed, bucket) groups.
-    """
-    album = F.struct(F.col("album_id").alias("id"))
-    ensure_checkpoint_dir(bucketed.sparkSession)
-    # Small (markets x buckets) and used twice: written once to the shared checkpoint folder.
-    last = bucketed.groupBy("feed", "_bucket").agg(
-        F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l1")).checkpoint(eager=True)
-    last_keys = last.select("feed", "_bucket", F.col("_l1.k").alias("_lk"))
-    groups = last_keys.count()
-    keys_side = F.broadcast(last_keys) if groups <= MAX_BROADCAST_BUCKETS else last_keys
-    before_last = (bucketed.join(keys_side, ["feed", "_bucket"]).where(key < F.col("_lk"))
-                   .groupBy("feed", "_bucket").agg(F.max(F.struct(key.alias("k"), album.alias("a"))).alias("_l2")))
-    tails = last.join(before_last, ["feed", "_bucket"], "left").select(
-        "feed", "_bucket", F.col("_l1.a").alias("_last1"), F.col("_l2.a").alias("_last2"))
-    return tails, groups
-
-
-def detect_new_releases(albums: DataFrame, order_time: str = "polled_at",
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def detect_new_releases(albums: DataFrame, order_time: str = "polled_at", piece_rows: int = PIECE_ROWS) -> DataFrame:
     """'new' and 'waiting' events over each market's polls ordered by (order_time, poll_id).
 
-    ``albums`` is the output of :func:`poll_albums`. The decision needs only the two
-    previous albums of a market, so instead of one window per market (a hot market
-    would land in one task) each market's sequence is cut into time buckets:
+    ``albums`` is the output of :func:`poll_albums`. A verdict needs only the two albums
+    before a poll, so instead of one window per market (a hot market would land in one task)
+    each market's sequence is cut into pieces of similar size:
 
-    1. rows are hash-partitioned by (feed, bucket) once; copies of a poll are adjacent
-       in the bucket's order and dropped there, then lags are read in the same sort;
-    2. each bucket's last two albums come from two partially aggregated passes (a
-       small markets x buckets table), and a lag over that table gives every bucket
-       the two albums that precede it;
-    3. a bucket's first two rows take their lags from there.
+    1. one shuffle by piece puts copies of a poll side by side, where they are dropped, and
+       gives every poll the two albums before it in its piece;
+    2. polls without an event that do not stand at an edge of their piece are done; the few
+       others are written to the checkpoint folder;
+    3. the last two albums of each piece are handed on to the first two polls of the next.
 
     Returns the input columns plus ``event``, only for rows that emit one.
     """
-    key = F.struct(F.col(order_time).alias("t"), F.col("poll_id").alias("p"))
+    ensure_checkpoint_dir(albums.sparkSession)
+    in_piece = Window.partitionBy("feed", "_piece").orderBy(order_time, "poll_id")
+    # One row per market.
+    edges = F.broadcast(_piece_edges(albums, order_time, piece_rows))
+    pieces = albums.join(edges, "feed", "left").withColumn(
+        "_piece", F.expr(f"coalesce(size(filter(_edges, t -> t < {order_time})), 0)")).drop("_edges")
     album = F.struct(F.col("album_id").alias("id"))
-    in_bucket = Window.partitionBy("feed", "_bucket").orderBy(F.col(order_time), F.col("poll_id"))
-    bucketed = albums.withColumn("_bucket", _bucket(F.col(order_time), bucket_seconds))
-    unique = bucketed.repartition("feed", "_bucket").withColumn(
-        "_prev_poll", F.lag("poll_id").over(in_bucket)).where(
-        F.col("_prev_poll").isNull() | (F.col("_prev_poll") != F.col("poll_id"))).drop("_prev_poll")
-    lagged = unique.select(
-        "*",
-        F.lag(album, 1).over(in_bucket).alias("_lag1"),
-        F.lag(album, 2).over(in_bucket).alias("_lag2"),
-        F.row_number().over(in_bucket).alias("_rn"),
-    )
-    across = Window.partitionBy("feed").orderBy("_bucket")
-    tails, groups = _bucket_tails(bucketed.select("feed", "_bucket", order_time, "poll_id", "album_id"), key)
-    carried = tails.select(
-        "feed", "_bucket",
-        F.lag("_last1", 1).over(across).alias("_prev1"),
-        F.coalesce(F.lag("_last2", 1).over(across), F.lag("_last1", 2).over(across)).alias("_prev2"),
-    )
-    joined = lagged.join(F.broadcast(carried) if groups <= MAX_BROADCAST_BUCKETS else carried,
-                         ["feed", "_bucket"], "left")
-    prev1 = F.when(F.col("_rn") == 1, F.col("_prev1")).otherwise(F.col("_lag1"))
-    prev2 = (F.when(F.col("_rn") == 1, F.col("_prev2"))
-             .when(F.col("_rn") == 2, F.col("_prev1"))
-             .otherwise(F.col("_lag2")))
-    changed = prev1.isNull() | ~F.col("album_id").eqNullSafe(prev1["id"])
-    previous_was_new = prev2.isNull() | ~prev1["id"].eqNullSafe(prev2["id"])
-    event = F.when(changed, F.lit("new")).when(previous_was_new, F.lit("waiting"))
-    return joined.select(*albums.columns, event.alias("event")).where(F.col("event").isNotNull())
+    unique = pieces.withColumn("_copy_of", F.lag("poll_id").over(in_piece)).where(
+        "_copy_of IS NULL OR _copy_of <> poll_id").drop("_copy_of")
+    seen = unique.select(
+        "*", F.lag(album, 1).over(in_piece).alias("_before1"), F.lag(album, 2).over(in_piece).alias("_before2"),
+        F.lead("poll_id", 1).over(in_piece).isNull().alias("_last"), F.lead("poll_id", 2).over(in_piece).isNull().alias("_late"))
+    # The poll before was new itself if its album differs from the one before it.
+    event = F.expr("""CASE WHEN _before1 IS NULL OR NOT album_id <=> _before1.id THEN 'new'
+                           WHEN _before2 IS NULL OR NOT _before1.id <=> _before2.id THEN 'waiting' END""")
+    seen = seen.where(event.isNotNull() | F.col("_late")).checkpoint()
+
+    ends = seen.where("_late").groupBy("feed", "_piece").agg(
+        F.max(F.when(F.col("_last"), album)).alias("_end1"), F.max(F.when(~F.col("_last"), album)).alias("_end2"))
+    across = Window.partitionBy("feed").orderBy("_piece")
+    handed = ends.select(
+        "feed", "_piece", F.lag("_end1", 1).over(across).alias("_handed1"),
+        F.coalesce(F.lag("_end2", 1).over(across), F.lag("_end1", 2).over(across)).alias("_handed2"))
+    joined = seen.join(handed, ["feed", "_piece"], "left").withColumns({
+        "_before1": F.coalesce("_before1", "_handed1"),
+        "_before2": F.when(F.col("_before1").isNull(), F.col("_handed2")).otherwise(F.coalesce("_before2", "_handed1"))})
+    return joined.select(*albums.columns, event.alias("event")).where("event IS NOT NULL")
 
 
 def release_fetch_latency(events: DataFrame, tracklists: DataFrame) -> DataFrame:

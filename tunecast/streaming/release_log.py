@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunecast.operators.feed import DEFAULT_BUCKET_SECONDS, detect_new_releases, poll_albums
+from tunecast.operators.feed import detect_new_releases, poll_albums
 from tunecast.streaming import sinks
 
 _POLLS = ("poll_id long, feed string, polled_at timestamp, landed_at timestamp, album_id string, album_uri string, "
@@ -29,7 +29,7 @@ def _hours(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hour", F.expr(f"unix_micros(landed_at) DIV {DEFAULT_BUCKET_SECONDS * 1_000_000}"))
+    return rows.withColumn("hour", F.expr(f"unix_micros(landed_at) DIV {3_600_000_000}"))
 
 
 def _judge(batch: DataFrame, batch_id: int, folder: str, rows_of: Callable[[DataFrame], DataFrame],
