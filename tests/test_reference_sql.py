@@ -50,13 +50,16 @@ CASES = {
     "conflicting_catalogue_ids": (catalogue.conflicting_catalogue_ids, catalogue_sql.CONFLICTING_CATALOGUE_IDS),
     "release_fetch_latency": (feed.release_fetch_latency, feed_sql.RELEASE_FETCH_LATENCY),
     "release_analysis_latency": (feed.release_analysis_latency, feed_sql.RELEASE_ANALYSIS_LATENCY),
+    "market_overlap": (feed.market_overlap, feed_sql.MARKET_OVERLAP),
+    "release_event_corrections": (feed.release_event_corrections, feed_sql.RELEASE_EVENT_CORRECTIONS),
 }
 
 # Jobs also checked on the small tables full of nulls, repeats and repeated keys.
 ODD = ("blank_to_null", "cast_catalogue_columns", "drop_duplicate_rows", "split_by_position", "detect_new_releases",
        "feed_change_counts", "release_feed_tracks", "release_digest", "parse_track_lines",
        "detect_new_releases_stream", "correlation_matrix", "catalogue_csv_roundtrip", "release_analysis_latency",
-       "line_stream_error_counts", "release_fetch_latency", "feed_change_counts_stream", "conflicting_catalogue_ids")
+       "line_stream_error_counts", "release_fetch_latency", "feed_change_counts_stream", "conflicting_catalogue_ids",
+       "market_overlap", "release_event_corrections")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -100,3 +100,15 @@ def release_year_text(name: str) -> Column:
 
 def release_year(name: str) -> Column:
     return F.expr(release_year_sql(_col(name)))
+
+
+# A name in single or double quotes; a backslash makes the next character literal.
+_QUOTED_NAME = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+
+
+def quoted_names(name: str) -> Column:
+    """Distinct names of a list written as text, such as ``['A', "B's"]``; empty for any other text."""
+    whole = rf"(?s)^\[ *+(?:(?:{_QUOTED_NAME}) *+(?:, *+(?:{_QUOTED_NAME}) *+)*+)?+\]\z"
+    found = F.regexp_extract_all(F.col(name), F.lit(f"(?s)({_QUOTED_NAME})"), 1)
+    names = F.transform(found, lambda q: F.regexp_replace(F.substring(q, F.lit(2), F.length(q) - 2), r"(?s)\\(.)", "$1"))
+    return F.when(F.col(name).rlike(whole), F.array_distinct(names)).otherwise(F.array().cast("array<string>"))

@@ -55,11 +55,11 @@ def listed_albums(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_albums(polls: DataFrame) -> DataFrame:
+def poll_albums(polls: DataFrame, artists: bool = False) -> DataFrame:
     """Each poll with an album, reduced to the first album of its page.
 
     Columns: poll_id, feed, polled_at, landed_at, album_id, album_uri, album_name,
-    album_type, release_date. Copies of a poll are still present.
+    album_type, release_date, and artist_names if asked for. Copies of a poll are still present.
     """
     first = F.get(_items(), 0)
     return polls.where(has_album(polls)).select(
@@ -67,6 +67,7 @@ def poll_albums(polls: DataFrame) -> DataFrame:
         first["id"].alias("album_id"), first["uri"].alias("album_uri"),
         first["name"].alias("album_name"), first["album_type"].alias("album_type"),
         first["release_date"].alias("release_date"),
+        *([F.transform(first["artists"], lambda x: x["name"]).alias("artist_names")] if artists else []),
     )
 
 
@@ -223,6 +224,46 @@ def album_returns(events: DataFrame) -> DataFrame:
     )
 
 
+def market_overlap(polls: DataFrame, events: DataFrame) -> DataFrame:
+    """Per pair of markets, the number of albums that both announced as new.
+
+    Albums announced by the same set of markets are counted before the set is taken apart, so
+    pairs are formed per distinct set and not per album. Albums without an id are not shared.
+    """
+    announced = events.where("event = 'new' AND album_id IS NOT NULL").select("album_id", "feed").distinct()
+    sets = announced.groupBy("album_id").agg(F.array_sort(F.collect_set("feed")).alias("feeds")).groupBy("feeds").agg(
+        F.count("*").alias("albums"))
+
+    def pairs(df: DataFrame, *keep: str) -> DataFrame:
+        first = df.select("feeds", *keep, F.posexplode("feeds").alias("at", "feed_a"))
+        return first.select(*keep, "feed_a", F.explode(F.expr("slice(feeds, at + 2, size(feeds))")).alias("feed_b"))
+
+    shared = pairs(sets, "albums").groupBy("feed_a", "feed_b").agg(F.sum("albums").alias("shared"))
+    every = pairs(polls.select("feed").distinct().agg(F.array_sort(F.collect_set("feed")).alias("feeds")))
+    return every.join(shared, ["feed_a", "feed_b"], "left").select(
+        "feed_a", "feed_b", F.coalesce("shared", F.lit(0)).cast("long").alias("shared_albums"))
+
+
+def event_corrections(streamed: DataFrame, correct: DataFrame) -> DataFrame:
+    """Polls whose event differs between two event logs, one row each.
+
+    Has the columns of the logs with ``streamed_event`` and ``correct_event`` in place of
+    ``event``; null where that log has no event.
+    """
+    details = [c for c in correct.columns if c not in ("poll_id", "event")]
+    side = lambda log, name: log.select("poll_id", F.struct(*details).alias(name), F.col("event").alias(f"{name}_event"))
+    both = side(streamed, "streamed").join(side(correct, "correct"), "poll_id", "full")
+    return both.where("NOT streamed_event <=> correct_event").select(
+        "poll_id", F.coalesce("correct", "streamed").alias("_d"), "streamed_event", "correct_event").select(
+        "poll_id", *[F.col(f"_d.{c}").alias(c) for c in details], "streamed_event", "correct_event")
+
+
+def corrected_events(streamed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The event log with the corrections applied: events replaced, removed or added."""
+    new = corrections.where("correct_event IS NOT NULL").withColumnRenamed("correct_event", "event")
+    return streamed.join(corrections, "poll_id", "left_anti").unionByName(new.select(*streamed.columns))
+
+
 def release_backlog(polls: DataFrame, market: str = "ES", n: int = 100) -> DataFrame:
     """A market's listing positions n-1 down to 0, each with its earliest polled album."""
     in_range = (F.col("feed") == market) & (F.col("list_offset") >= 0) & (F.col("list_offset") < n)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
@@ -76,7 +77,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) ->
     return df.sparkSession.createDataFrame(rows, _CORR_SCHEMA)
 
 
-def _ranked(df: DataFrame, target: str, columns: Sequence[str]) -> list[tuple[str, float | None]]:
+def ranked_features(df: DataFrame, target: str = TARGET, columns: Sequence[str] = STUDY_COLUMNS) -> list[tuple[str, float | None]]:
     """(column, |corr with target|) sorted: largest first, undefined last, ties by name."""
     values = correlation_values(df, columns)
     t = list(columns).index(target)
@@ -90,25 +91,19 @@ _RANK_SCHEMA = T.StructType([T.StructField("column_name", T.StringType()), T.Str
 
 def rank_features(df: DataFrame, target: str = TARGET, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """Columns ranked by absolute correlation with the target (the target included, at 1)."""
-    ranked = _ranked(df, target, columns)
+    ranked = ranked_features(df, target, columns)
     return df.sparkSession.createDataFrame([(c, v, i + 1) for i, (c, v) in enumerate(ranked)], _RANK_SCHEMA)
 
 
 def select_top_features(df: DataFrame, k: int = 4, target: str = TARGET,
                         columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """The k columns other than the target with the highest absolute correlation."""
-    top = [p for p in _ranked(df, target, columns) if p[0] != target][:k]
+    top = [p for p in ranked_features(df, target, columns) if p[0] != target][:k]
     schema = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("column_name", T.StringType()),
                            T.StructField("abs_corr", T.DoubleType())])
     return df.sparkSession.createDataFrame([(i + 1, c, v) for i, (c, v) in enumerate(top)], schema)
 
 
-def top_feature_names(df: DataFrame, k: int = 4, target: str = TARGET,
-                      columns: Sequence[str] = STUDY_COLUMNS) -> list[str]:
-    """The chosen feature names, the only thing that needs to reach the driver."""
-    return [c for c, _ in _ranked(df, target, columns) if c != target][:k]
-
-
 def describe_columns(df: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """count, mean, sample standard deviation, min and max of each column, as doubles.
 
@@ -140,6 +135,35 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return _unpivot(sketches, entries)
 
 
+_DRIFT_STEPS = 1000
+_DRIFT_SCHEMA = "feature string, train_mean double, feed_mean double, distance double"
+
+
+def distribution_distances(train: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: its mean on both sides, and the largest difference of their cumulative shares.
+
+    Nulls and NaN are left out. The shares are read from a thousand quantiles of mergeable
+    sketches, so the distance is within 0.003 of the exact one; it is null without values.
+    """
+    steps = ", ".join(f"{k / _DRIFT_STEPS}D" for k in range(1, _DRIFT_STEPS + 1))
+
+    def summary(df: DataFrame):
+        values = df.select(*[F.expr(f"nanvl({_d(c)}, NULL)").alias(c) for c in columns])
+        return values.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
+                          *[F.expr(f"percentile_approx({quoted(c)}, array({steps}), 20000)").alias(f"q_{c}") for c in columns]).first()
+
+    left, right, rows = summary(train), summary(feed), []
+    for c in columns:
+        sides = [r[f"q_{c}"] for r in (left, right)]
+        distance = None
+        if all(sides):
+            values = sides[0] + sides[1]
+            below = [np.searchsorted(side, values, side="right") for side in sides]
+            distance = float(np.abs(below[0] - below[1]).max()) / _DRIFT_STEPS
+        rows.append((c, left[f"m_{c}"], right[f"m_{c}"], distance))
+    return train.sparkSession.createDataFrame(rows, _DRIFT_SCHEMA)
+
+
 def label_balance(clean: DataFrame, threshold: int = 30) -> DataFrame:
     """Class balance of popular (popularity above threshold) and explicit, in one pass."""
     counts = clean.agg(

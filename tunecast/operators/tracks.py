@@ -8,7 +8,7 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunecast.functions import text
@@ -127,3 +127,31 @@ def album_analysis_completion(current_tracks: DataFrame, audio: DataFrame) -> Da
         "album_uri").agg(F.count(F.lit(1)).alias("tracks"), F.count("analyzed_at").alias("analysed"),
                          F.max("analyzed_at").alias("_last"))
     return per_album.withColumn("complete_at", F.when(F.col("analysed") == F.col("tracks"), F.col("_last"))).drop("_last")
+
+
+def top_tracks(scored: DataFrame, k: int) -> DataFrame:
+    """Per market the ``k`` tracks of highest prediction; rows without a prediction are left out.
+
+    A track that a market announced several times counts once, by its first poll and place.
+    Every task keeps its own best ``k`` of a market before anything is sent on.
+    """
+    shown = ("name", "prediction", "lower", "upper")
+    tracks = scored.where("prediction IS NOT NULL AND NOT isnan(prediction)").groupBy("feed", "track_uri").agg(
+        F.min_by(F.struct(*shown), F.struct("poll_id", "track_pos")).alias("t")).select("feed", "track_uri", "t.*")
+    best = Window.partitionBy("feed").orderBy(F.desc("prediction"), "track_uri")
+    return tracks.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("feed", "rank", "track_uri", *shown)
+
+
+def artist_history(events: DataFrame, scored: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per new album and artist: the artist's catalogue tracks, their popularity, and the album's prediction.
+
+    ``events`` carry ``artist_names``, ``catalogue`` its artists as text in ``artists``.
+    """
+    billed = events.where("event = 'new' AND album_id IS NOT NULL").select(
+        "album_id", F.explode("artist_names").alias("artist_name")).where("artist_name IS NOT NULL").distinct()
+    known = catalogue.select("popularity", F.explode(text.quoted_names("artists")).alias("artist_name")).groupBy("artist_name").agg(
+        F.count("*").alias("catalogue_rows"), F.avg("popularity").alias("mean_popularity"))
+    predicted = scored.where("NOT isnan(prediction)").groupBy("album_id").agg(F.avg("prediction").alias("mean_prediction"))
+    return billed.join(known, "artist_name", "left").join(predicted, "album_id", "left").select(
+        "album_id", "artist_name", F.coalesce("catalogue_rows", F.lit(0)).cast("long").alias("catalogue_rows"),
+        "mean_popularity", "mean_prediction")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tunecast.functions import text
 from tunecast.models.regression import LinearFit, with_prediction_range
-from tunecast.operators import feed, lines, tracks
+from tunecast.operators import cleaning, feed, lines, stats, tracks
+from tunecast.plans.catalogue import drop_duplicate_rows, model_table
 from tunecast.plans.popularity import fit_popularity_model
 from tunecast.session import ensure_checkpoint_dir, run_folder
 from tunecast.sources import files, sinks
@@ -213,3 +214,43 @@ def release_analysis_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     completion = tracks.album_analysis_completion(expand_album_tracks(spark, data_dir),
                                                   read_table(spark, data_dir, "track_audio"))
     return feed.release_analysis_latency(release_events(spark, data_dir), completion)
+
+
+def scored_feed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid track rows of new releases with their prediction and range."""
+    fit = fit_popularity_model(spark, data_dir)
+    return score_feed_tracks(feed_track_rows(spark, data_dir).where("error IS NULL"), fit)
+
+
+def market_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market the ten newly released tracks with the highest predicted popularity."""
+    return tracks.top_tracks(scored_feed_tracks(spark, data_dir), k=10)
+
+
+def market_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of markets, how many albums both announced as new."""
+    return feed.market_overlap(polls(spark, data_dir), release_events(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the tracks being scored still resemble the catalogue the model was trained on?"""
+    rows = feed_track_rows(spark, data_dir).where("error IS NULL")
+    return stats.distribution_distances(model_table(spark, data_dir), rows, cleaning.MODEL_FEATURES)
+
+
+def release_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events judged in arrival order, as the live stream does, that poll order shows to be wrong.
+
+    Writes the corrected event log beside returning what was changed.
+    """
+    albums = feed.poll_albums(polls(spark, data_dir))
+    arrival, correct = (feed.detect_new_releases(albums, order).select(*EVENT_COLUMNS) for order in ("landed_at", "polled_at"))
+    changes = feed.event_corrections(arrival, correct).checkpoint()
+    feed.corrected_events(arrival, changes).write.parquet(run_folder(spark, "release_event_corrections") + "/events")
+    return changes.select("poll_id", "feed", "polled_at", "album_id", "streamed_event", "correct_event")
+
+
+def release_artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new album's predicted popularity beside what its artists' catalogue tracks have reached."""
+    events = feed.detect_new_releases(feed.poll_albums(polls(spark, data_dir), artists=True))
+    return tracks.artist_history(events, scored_feed_tracks(spark, data_dir), drop_duplicate_rows(spark, data_dir))

@@ -176,3 +176,17 @@ RELEASE_ANALYSIS_LATENCY = (
     "FROM track_audio) x ON t.track_uri = x.track_uri GROUP BY t.album_uri) c ON a.album_uri = c.album_uri) "
     "GROUP BY feed"
 )
+
+MARKET_OVERLAP = (
+    f"WITH n AS (SELECT DISTINCT feed, album_id FROM ({_EVENTS}) WHERE event = 'new' AND album_id IS NOT NULL), "
+    "f AS (SELECT DISTINCT feed FROM release_polls) "
+    "SELECT a.feed AS feed_a, b.feed AS feed_b, coalesce(s.albums, 0) AS shared_albums FROM f a JOIN f b ON a.feed < b.feed "
+    "LEFT JOIN (SELECT x.feed AS fa, y.feed AS fb, count(*) AS albums FROM n x JOIN n y ON x.album_id = y.album_id "
+    "AND x.feed < y.feed GROUP BY x.feed, y.feed) s ON s.fa = a.feed AND s.fb = b.feed"
+)
+
+RELEASE_EVENT_CORRECTIONS = (
+    "SELECT poll_id, coalesce(c.feed, s.feed) AS feed, coalesce(c.polled_at, s.polled_at) AS polled_at, "
+    "coalesce(c.album_id, s.album_id) AS album_id, s.event AS streamed_event, c.event AS correct_event "
+    f"FROM ({_ARRIVAL_EVENTS}) s FULL JOIN ({_EVENTS}) c USING (poll_id) WHERE s.event IS DISTINCT FROM c.event"
+)

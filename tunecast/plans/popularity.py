@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunecast.models.regression import LinearFit, coefficient_tests, fit_least_squares, with_prediction_range
-from tunecast.operators import cleaning
-from tunecast.plans.catalogue import POPULAR_THRESHOLD, clean_catalogue, model_table
+from tunecast.models import studies
+from tunecast.operators import cleaning, stats
+from tunecast.plans.catalogue import POPULAR_THRESHOLD, clean_catalogue, hash_split_table, model_table
 from tunecast.models.store import load_or_fit
 from tunecast.sources.tables import table_path
 
@@ -91,3 +92,15 @@ def popularity_residuals_by_decade(spark: SparkSession, data_dir: str) -> DataFr
     return scored.groupBy("decade").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"),
         F.stddev_samp("residual").alias("stddev_residual"), F.avg(F.abs("residual")).alias("mean_abs_residual"))
+
+
+def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the promised range hold a year ahead? Each year's tracks predicted by the model of all earlier years."""
+    return studies.popularity_backtest(model_table(spark, data_dir), "label", cleaning.MODEL_FEATURES)
+
+
+def feature_count_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error on unseen tracks as features are added in order of their correlation with popularity."""
+    clean = clean_catalogue(spark, data_dir)
+    ranked = [c for c, corr in stats.ranked_features(clean) if c != cleaning.TARGET and corr is not None]
+    return studies.feature_count_errors(hash_split_table(clean), cleaning.TARGET, ranked)
