@@ -8,7 +8,7 @@ from tunecast.operators import feed as feed_ops
 from tunecast.operators import tracks
 from tunecast.plans import feed, feed_sql
 from tunecast.plans.popularity import fit_popularity_model
-from tunecast.streaming import jobs, sinks
+from tunecast.streaming import jobs, release_log, sinks
 from tunecast.sources.tables import read_line_stream, read_table, read_table_stream
 
 
@@ -120,3 +120,28 @@ def test_events_do_not_depend_on_the_order_of_files(spark, data_root, scratch):
             stream = read_table_stream(spark, landing, "release_polls", max_files_per_trigger=1)
             sinks.run_to_end(jobs.start_release_events(stream, out, ckpt))
         assert rows(jobs.release_events(spark, out).select(*feed.EVENT_COLUMNS).collect()) == expected
+
+
+def test_a_batch_opens_only_the_hours_near_its_polls(spark, scratch, monkeypatch):
+    """Twenty small batches, the last of them late: each finds the right events from a few folders."""
+    rows_ = [(i, "FR" if i % 3 else "ES", 0, f"2026-03-{2 + i // 24:02d} {i % 24:02d}:10:00", "ABBBCC"[i * 7 % 6]) for i in range(60)]
+    polls = spark.createDataFrame(rows_, "poll_id long, feed string, list_offset int, at string, album string").selectExpr(
+        "poll_id", "feed", "list_offset", "CAST(at AS timestamp) AS polled_at", "CAST(at AS timestamp) AS landed_at", "200 AS http_status",
+        "from_json(concat('{\"items\":[{\"id\":\"', album, '\"}]}'), 'items array<struct<id string, uri string, name string, "
+        "album_type string, release_date string, artists array<struct<name string>>>>') AS albums").cache()
+    opened, context = [], release_log._context
+
+    def spy(*args):
+        log, span = context(*args)
+        opened.append(len(log.inputFiles()))
+        return log, span
+
+    monkeypatch.setattr(release_log, "_context", spy)
+    late = {18, 19, 20}
+    batches = [{k, k + 1, k + 2} for k in range(0, 60, 3) if k != 18] + [late]
+    for batch_id, ids in enumerate(batches):
+        release_log._judge(polls.where(polls.poll_id.isin(*ids)), batch_id, scratch, lambda events: events, None)
+    got = jobs.release_events(spark, scratch).select("poll_id", "event").collect()
+    expected = feed_ops.detect_new_releases(feed_ops.poll_albums(polls), order_time="landed_at").select("poll_id", "event").collect()
+    assert rows(got) == rows(expected)
+    assert max(opened[-6:-1]) <= max(opened[6:11]) < 30

@@ -8,6 +8,8 @@ failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,20 +80,20 @@ def track_features(current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
     return attach_audio_features(current_tracks.select("album_uri", "track_pos", "track_uri", "name"), audio)
 
 
-def feed_tracks_from_lookup(events: DataFrame, features: DataFrame) -> DataFrame:
+def feed_tracks_from_lookup(events: DataFrame, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One feature row per 'new' event and track of the event album's current list.
 
     ``events`` carries the event poll's album element (album_uri, release_date);
     ``features`` is :func:`track_features`. An album announced twice yields its
-    tracks under each poll.
+    tracks under each poll. ``keep`` names further columns of the events to carry along.
     """
     new = events.where(F.col("event") == "new").select(
-        "poll_id", "feed", "album_id", "album_uri", text.release_year("release_date").alias("year")
+        "poll_id", "feed", "album_id", "album_uri", text.release_year("release_date").alias("year"), *keep
     )
     joined = new.join(features, "album_uri")
     return joined.select(
         "poll_id", "feed", "album_id", "track_pos", "track_uri",
-        text.replace_delimiter("name").alias("name"), "year", *AUDIO_FEATURES, "error",
+        text.replace_delimiter("name").alias("name"), "year", *AUDIO_FEATURES, "error", *keep,
     )
 
 

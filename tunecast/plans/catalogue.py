@@ -91,13 +91,14 @@ def write_model_table(spark: SparkSession, data_dir: str, folder: str | None = N
 def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table as written to CSV, read back by header names."""
     folder = write_model_table(spark, data_dir)
-    return files.read_csv(spark, f"{folder}/model_table", schemas.MODEL_TABLE)
+    return files.read_csv(spark, f"{folder}/model_table", schemas.MODEL_TABLE, multi_line=False)
 
 
 def model_table_positional_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written model table read by field position, every field as a double."""
     folder = write_model_table(spark, data_dir)
-    return files.read_csv(spark, f"{folder}/model_table", schemas.MODEL_TABLE_POSITIONAL, check_header=False)
+    return files.read_csv(spark, f"{folder}/model_table", schemas.MODEL_TABLE_POSITIONAL,
+                          check_header=False, multi_line=False)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def release_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year of each distinct (album, partial release date) pair."""
-    listed = feed.listed_albums(polls(spark, data_dir)).select("album_id", "release_date").distinct()
+    listed = polls(spark, data_dir).select(F.explode("albums.items").alias("a")).select(
+        F.col("a.id").alias("album_id"), F.col("a.release_date").alias("release_date")).distinct()
     return listed.withColumn("release_year", text.release_year("release_date"))
 
 

@@ -52,3 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/tunecast/rdd-checkpoints")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what stands directly in a folder; none if the folder does not exist."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []

@@ -37,7 +37,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header: bool = True,
-             check_header: bool = True, missing_tokens: Sequence[str] = ()) -> DataFrame:
+             check_header: bool = True, missing_tokens: Sequence[str] = (), multi_line: bool = True) -> DataFrame:
     """Read a CSV folder with a declared schema.
 
     With ``check_header`` the header names must match the schema's names; with it
@@ -45,13 +45,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header
     ``schema=None`` opts in to type inference, which costs an extra pass over the
     files and can guess differently from file to file. Text fields equal to one of
     ``missing_tokens`` (for example ``NA``) are read as null; no token is by default.
+    Turn ``multi_line`` off for tables whose texts hold no line breaks: large files
+    are then read by several tasks each.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     df = (
         reader
         .options(**{**_COMMON, "header": header})
         .option("enforceSchema", not check_header)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", _NULL_ON_READ)
         .option("mode", "FAILFAST")
         .csv(path)
