@@ -172,13 +172,14 @@ class PieceTransducer:
 
 
 class PieceEncoder:
-    """Encodes texts in one process; forgets known stretches beyond ``most``, which changes no result."""
+    """Encodes texts in one process; forgets known stretches beyond ``most_bytes``, which changes no result."""
 
-    def __init__(self, transducer: PieceTransducer, most: int = 400_000):
-        self.transducer, self.most = transducer, most
+    def __init__(self, transducer: PieceTransducer, most_bytes: int = 32 << 20):
+        self.transducer, self.most_bytes = transducer, most_bytes
         self.paths: dict[str, bytes] = {}
+        self.held_bytes = 0
 
-    def encode(self, texts: list[str | None], together: int = 2_000_000) -> Iterator[np.ndarray | None]:
+    def encode(self, texts: list[str | None], together: int = 500_000) -> Iterator[np.ndarray | None]:
         """Piece ids of each text, None for None; about ``together`` characters run at once."""
         held, size = [], 0
         for text in texts:
@@ -190,11 +191,14 @@ class PieceEncoder:
         yield from self._encode(held)
 
     def _encode(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
-        if len(self.paths) > self.most:
-            self.paths = {}
+        if self.held_bytes > self.most_bytes:
+            self.paths, self.held_bytes = {}, 0
         cut = [None if t is None else self.transducer.stretch.findall(" " + t) for t in texts]
         new = list({x for stretches in cut if stretches for x in stretches} - self.paths.keys())
-        self.paths.update(zip(new, self.transducer.shortest_paths(new)))
+        paths = self.transducer.shortest_paths(new)
+        self.paths.update(zip(new, paths))
+        # A text and a bytes object and their entry take about 150 bytes beside their content.
+        self.held_bytes += sum(len(x) + len(path) + 150 for x, path in zip(new, paths))
         for stretches in cut:
             yield None if stretches is None else np.frombuffer(b"".join(map(self.paths.__getitem__, stretches)), np.int32)
 
