@@ -25,7 +25,7 @@ def test_paths_are_shortest_and_decode_to_the_text():
     transducer, words = small()
     rng = random.Random(4)
     texts = ["", " ", "▁", "\n", "x", "😀"] + ["".join(rng.choices("aabb  é\nx▁😀", k=rng.randint(1, 25))) for _ in range(400)]
-    for text, ids in zip(texts, pieces.PieceEncoder(transducer, most=50).encode(texts, together=30)):
+    for text, ids in zip(texts, pieces.PieceEncoder(transducer, most_bytes=5000).encode(texts, together=30)):
         weight = sum(log(3 * (k - 300) % 7 + 2) if k >= 300 else transducer.byte_weight for k in ids.tolist())
         assert abs(weight - least_weight(transducer, words, text)) < 1e-6, text
         assert transducer.decode(ids) == text
