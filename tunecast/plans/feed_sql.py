@@ -2,7 +2,7 @@
 
 Detection here is the direct formulation: one window per market over its whole
 poll sequence, with lag 1 and lag 2. The jobs compute the same events with
-time-bucketed windows (batch) or per-market state (streaming).
+windows over pieces of a market, and streams judge the touched part of a log.
 """
 
 from __future__ import annotations
