@@ -38,7 +38,7 @@ def test_weak_parts_need_complementary_parts():
 
 def test_linking_matches_comparison_of_all_pairs():
     rng = random.Random(2)
-    parts = ["user=ann", "login: bob", "Xk29fjQp02mZt81LwqRb7", "pwd=hunter22", "redis://h:1", KEY, HEX, "\n\n", "word " * 20, "word " * 45]
+    parts = ["user=ann", "login: bob", "Xk29fjQp02mZt81LwqRb7", "pwd=hunter22", "redis://h:1", KEY, HEX, "\n\n", "word " * 20, "word " * 45, f"password={HEX}." + "x.Y-" * 60]
     for _ in range(300):
         text = " ".join(rng.choices(parts, k=12))
         strong = secrets.strong_spans(text)
@@ -53,6 +53,22 @@ def test_linking_matches_comparison_of_all_pairs():
         assert set(secrets.find_spans(text)) == want
 
 
+def test_secret_enclosing_a_hexadecimal_part_still_links():
+    long = f"password={HEX}." + "aB-." * 60
+    assert ("user=maria", "identifier") in kinds(f"{long} user=maria")
+
+
+def test_strong_forms_match_a_plain_search_with_their_patterns():
+    rng = random.Random(4)
+    parts = ["password", "Secret", "API_key", "apikey", "TOKEN", "=", " : ", '"', "'", " ", "\n", "é", "short", "abcdefghijkl", "A/b+c_d.e=f-g", KEY, KEY[:-1], HEX, HEX[1:], "F"]
+    patterns = {"assign": (r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"""
+                           r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12), "access": ("(AKIA[A-Z0-9]+)", 1, 18), "hex": ("([0-9a-f]+)", 1, 16)}
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=14))
+        want = {(*m.span(), kind) for kind, (pattern, group, least) in patterns.items() for m in re.finditer(pattern, text) if len(m[group]) >= least}
+        assert set(secrets.strong_spans(text)) == want
+
+
 def test_masking_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, f"a {KEY} b password={HEX}"), (None, None), (3, "")], "doc_id long, text string")
     assert [r[0] for r in docs.select(secrets.mask_secrets(docs["text"])).collect()] == ["a [SECRET] b [SECRET]", None, ""]

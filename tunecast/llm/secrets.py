@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,20 +49,21 @@ def strong_spans(text: str) -> list[Span]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
+def furthest_ends(spans: list[tuple[int, int]]) -> list[int]:
+    """For each of the spans, sorted by start, the furthest end of those up to it; a long one may enclose later ones."""
+    return list(accumulate((end for _, end in spans), max))
+
+
 def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span]:
     """Weak parts whose complementary parts lie within ``reach`` characters and the same paragraph."""
     # Every weak report needs an identifier nearby, and few texts have one.
     if not _IDENTIFIER.search(text) and all(kind != "access" for _, _, kind in strong):
         return []
-    ends = sorted(strong)
-    taken = [s for s, _, _ in ends]
-    furthest, top = [], 0
-    for _, end, _ in ends:
-        top = max(top, end)
-        furthest.append(top)
+    taken = sorted((start, end) for start, end, _ in strong)
+    begun, furthest = [start for start, _ in taken], furthest_ends(taken)
     weak = []
     for m in _WEAK.finditer(text):
-        before = bisect_left(taken, m.end())
+        before = bisect_left(begun, m.end())
         if not before or furthest[before - 1] <= m.start():
             weak.append((*m.span(), m.lastgroup))
     if not weak:
@@ -70,6 +72,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     for start, end, kind in sorted(strong + weak):
         parts[ROLES.get(kind, kind)].append((start, end))
     starts = {role: [s for s, _ in spans] for role, spans in parts.items()}
+    ends = {role: furthest_ends(spans) for role, spans in parts.items()}
     breaks = [m.start() for m in _BREAK.finditer(text)]
 
     def near(role: str, start: int, end: int) -> bool:
@@ -77,7 +80,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
         low = max(start - reach, breaks[at - 1] if at else 0)
         high = min(end + reach, breaks[at] if at < len(breaks) else len(text))
         last = bisect_left(starts.get(role, []), high) - 1
-        return last >= 0 and parts[role][last][1] > low
+        return last >= 0 and ends[role][last] > low
 
     return [(s, e, kind) for s, e, kind in weak if all(near(role, s, e) for role in NEEDS[kind])]
 
