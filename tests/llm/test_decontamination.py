@@ -12,6 +12,26 @@ def distance(a, b):
     return row[-1]
 
 
+def edited(rng, words, vocabulary):
+    """A copy with the most edits allowed, each a real one."""
+    copy = list(words)
+    for _ in range(int(0.2 * len(words) + 1e-9)):
+        at = rng.randrange(len(copy))
+        cut, put = rng.choice([(1, 1), (1, 0), (0, 1)])
+        copy[at:at + cut] = rng.choices(vocabulary, k=put)
+    return copy
+
+
+def test_copies_with_the_most_edits_are_found_at_every_length():
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(2000)]
+    for length in (3, 6, 12, 30, 100, 300, 600):
+        items = [(k, rng.choices(vocabulary, k=length)) for k in range(100)]
+        texts = [" ".join(rng.choices(vocabulary, k=50) + edited(rng, words, vocabulary) + rng.choices(vocabulary, k=50)) for _, words in items]
+        found = d.ItemIndex(items).matches(iter(texts))
+        assert sum(k in dict(pairs) for k, pairs in enumerate(found)) >= 95, length
+
+
 def test_edited_copies_are_found_and_others_are_not():
     rng = random.Random(8)
     vocabulary = [f"w{k}" for k in range(300)]
@@ -40,10 +60,11 @@ def test_edited_copies_are_found_and_others_are_not():
 def test_blocks_and_odd_rows(spark):
     items = [(1, "One two, three four five six seven."), (2, "alpha beta gamma delta epsilon zeta"), (3, "too short"), (None, "x"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    docs = spark.createDataFrame([(1, "so one TWO three (four) five six seven ok", "a"), (2, None, "b"), (None, "", "c"), (4, "ALPHA beta gamma delta epsilon zeta", None)], "doc_id long, text string, leaks string")
+    docs = spark.createDataFrame([(1, "so one TWO three (four) five six seven ok", "a"), (2, None, "b"), (None, "", "c"), (4, "ALPHA beta gamma delta epsilon zeta", None),
+                                  (5, "much too short", "")], "doc_id long, text string, leaks string")
     for size in (5, 1000):
         rows = d.with_leaks(docs, benchmark, "found", size).collect()
-        assert {r.doc_id: [tuple(x) for x in r.found] for r in rows} == {1: [(1, 0)], 2: [], None: [], 4: [(2, 0)]}
+        assert {r.doc_id: [tuple(x) for x in r.found] for r in rows} == {1: [(1, 0)], 2: [], None: [], 4: [(2, 0)], 5: [(3, 0)]}
     assert d.without_leaks(docs, benchmark).columns == docs.columns
-    assert d.without_leaks(docs, benchmark).count() == 2
-    assert d.without_leaks(docs, benchmark.limit(0)).count() == 4
+    assert d.without_leaks(docs, benchmark).count() == 3
+    assert d.without_leaks(docs, benchmark.limit(0)).count() == 5

@@ -2,10 +2,11 @@
 
 Both sides are read as words. The CGK walk copies a sequence to a fixed-length string by
 reading each word once or twice, as random bits of the step and the word decide; sequences
-at a small edit distance then agree in most places. Each round samples a few places, and an
-item-sized window that agrees with an item on all of them is a candidate. Rounds are added
-until they find the wanted share of edited copies of the items themselves, and every
-candidate is checked with the exact edit distance.
+at a small edit distance then agree in most places. Walks that have met many edits drift
+apart, so each round walks only a short way, from another word of the items, and samples a few
+places there. An item-sized window that agrees with an item on all of them is a candidate.
+Rounds are added until they find the wanted share of edited copies of the items themselves,
+whatever their length, and every candidate is checked with the exact edit distance.
 
 Words that no item holds all read as one unknown word. That changes no distance to an item,
 and a stretch with more unknown words than an item may differ by cannot be a copy of it, so
@@ -26,10 +27,14 @@ from pyspark.sql import functions as F
 from tunecast.llm.texts import read_corpus, slices
 
 SIMILARITY = 0.8
+# A shorter item is found where it stands word for word, but is no reason to drop a document.
 LEAST_WORDS = 5
 PLACES = 3
-TARGET_RECALL = 0.97
-MOST_ROUNDS = 64
+TARGET_RECALL = 0.99
+# Least number of edited copies that the recall of a size class is measured on.
+TEST_COPIES = 500
+# Most steps of a walk; each step reads a word and moves on from it or stays.
+STEPS = 24
 # Items are matched in blocks of about this many words, so that a task holds a bounded part of them.
 BLOCK_WORDS = 1_000_000
 
@@ -46,12 +51,12 @@ def words_of(text: str | None) -> Iterator[list[str]]:
 
 @dataclass
 class SizeClass:
-    """Items of similar length with the walk bits, sampled places and item keys of each round."""
+    """Items of similar length with each round's first word, walk bits, sampled places and item keys."""
 
     items: list[int]
     shortest: int
     longest: int
-    rounds: list[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]] = field(default_factory=list)
+    rounds: list[tuple[int, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]] = field(default_factory=list)
 
 
 class ItemIndex:
@@ -77,31 +82,36 @@ class ItemIndex:
 
     def _add_rounds(self, group: SizeClass, rng: np.random.Generator) -> None:
         """Rounds until ``TARGET_RECALL`` of copies with the most edits allowed are found."""
-        tests = [(k, self._edited(self.words[k], self.allowed[k], rng)) for k in (group.items * 200)[:max(200, min(1000, len(group.items)))]]
+        tests = [(k, self._edited(self.words[k], self.allowed[k], rng)) for k in np.resize(group.items, max(TEST_COPIES, min(1000, len(group.items)))).tolist()]
         text = np.concatenate([np.append(w, np.zeros(2 * group.longest, np.int32)) for _, w in tests])
         starts = np.cumsum([0] + [len(w) + 2 * group.longest for _, w in tests[:-1]])
         originals = np.concatenate([np.append(self.words[k], np.zeros(2 * group.longest, np.int32)) for k in group.items])
         firsts = np.cumsum([0] + [len(self.words[k]) + 2 * group.longest for k in group.items[:-1]])
         truth, found = np.array([k for k, _ in tests]), np.zeros(len(tests), bool)
-        for _ in range(MOST_ROUNDS):
-            steps = int(1.3 * group.shortest)
+        spare = np.array([self.allowed[k] for k in truth])
+        steps = min(STEPS, group.shortest)
+        while found.mean() < TARGET_RECALL:
+            lead = int(rng.integers(group.shortest - steps // 2))
             bits = rng.random((steps, len(self.codes) + 1)) < 0.5
             bits[:, 0] = True
             places = np.sort(rng.choice(steps, min(PLACES, steps), replace=False))
-            keys = self._walk(originals, firsts, bits, places)
+            keys = self._walk(originals, firsts + lead, bits, places)
             order = np.argsort(keys[-1], kind="stable")
-            group.rounds.append((bits, places, [np.unique(k) for k in keys[:-1]] + [keys[-1][order]], np.array(group.items)[order]))
-            for at, k in self._candidates(text, starts, group.rounds[-1]):
-                found |= (starts == at) & (truth == k)
-            if found.mean() >= TARGET_RECALL:
-                break
+            group.rounds.append((lead, bits, places, [np.unique(k) for k in keys[:-1]] + [keys[-1][order]], np.array(group.items)[order]))
+            missed = np.flatnonzero(~found)
+            inside = np.concatenate([np.arange(starts[t], starts[t] + len(tests[t][1])) for t in missed])
+            at, items = self._candidates(text, inside, group.rounds[-1])
+            owner = np.searchsorted(starts, at + lead, "right") - 1
+            found[owner[(truth[owner] == items) & (abs(at - starts[owner]) <= spare[owner])]] = True
 
     def _edited(self, words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+        """The words with so many of them replaced, left out or put in."""
         copy = words.tolist()
         for _ in range(edits):
             at = int(rng.integers(len(copy)))
-            copy[at:at + int(rng.integers(2))] = [0] * int(rng.integers(2))
-        return np.array(copy or [0], np.int32)
+            cut, put = ((1, 1), (1, 0), (0, 1))[int(rng.integers(3))]
+            copy[at:at + cut] = [0] * put
+        return np.array(copy, np.int32)
 
     def _walk(self, text: np.ndarray, at: np.ndarray, bits: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         """Keys of the words met at the first one, two, ... sampled places of each walk."""
@@ -115,23 +125,26 @@ class ItemIndex:
             at += bits[step][word]
         return keys
 
-    def _candidates(self, text: np.ndarray, starts: np.ndarray, rounds: tuple) -> Iterator[tuple[int, int]]:
-        """Windows that agree with an item on all places; walks end where no item agrees so far."""
-        bits, places, known, items = rounds
-        at, key, done = starts.copy(), np.zeros(len(starts), np.int64), 0
+    def _candidates(self, text: np.ndarray, inside: np.ndarray, rounds: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """Where items would start, and the items, for the positions whose walk agrees with theirs on all places.
+
+        Walks end where no item agrees so far.
+        """
+        lead, bits, places, known, items = rounds
+        at, key, done = inside.copy(), np.zeros(len(inside), np.int64), 0
         for step in range(places[-1] + 1):
             word = text[at]
             if step == places[done]:
                 key = key * (len(self.codes) + 1) + word
                 near = np.minimum(np.searchsorted(known[done], key), len(known[done]) - 1)
                 agrees = (known[done][near] == key) & (word > 0)
-                starts, at, key, word = starts[agrees], at[agrees], key[agrees], word[agrees]
+                inside, at, key, word = inside[agrees], at[agrees], key[agrees], word[agrees]
                 done += 1
             at += bits[step][word]
         low, high = np.searchsorted(known[-1], key), np.searchsorted(known[-1], key, "right")
-        for start, a, b in zip(starts.tolist(), low.tolist(), high.tolist()):
-            for k in items[a:b].tolist():
-                yield start, k
+        count = high - low
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(inside - lead, count), items[np.repeat(low, count) + nth]
 
     def _distance(self, item: np.ndarray, region: np.ndarray) -> int:
         """Least edit distance between the item and any stretch of the region."""
@@ -153,18 +166,19 @@ class ItemIndex:
             most = max(self.allowed[k] for k in group.items)
             least = max(1, group.shortest - self.allowed[group.items[0]])
             starts = np.flatnonzero((unknown[least:] - unknown[:-least] <= most)[:len(text) - pad + 1])
+            inside = self._stretches(starts, group.longest + most)
+            inside = inside[text[inside] > 0]
             checked = set()
             for rounds in group.rounds:
-                for start, k in self._candidates(text, starts, rounds):
+                for start, k in zip(*map(np.ndarray.tolist, self._candidates(text, inside, rounds))):
                     if (start, k) in checked:
                         continue
-                    owner = int(np.searchsorted(bounds, start, "right")) - 1
+                    owner = int(np.searchsorted(bounds, start + rounds[0], "right")) - 1
                     end = bounds[owner + 1] - pad
-                    if start < end and found.get((owner, k), 1):
+                    if found.get((owner, k), 1):
                         spare = self.allowed[k]
                         checked.update((s, k) for s in range(start - spare, start + spare + 1))
-                        low = max(bounds[owner], start - 2 * spare)
-                        region = text[low:min(end, start + len(self.words[k]) + 3 * spare)]
+                        region = text[max(bounds[owner], start - 2 * spare):max(0, min(end, start + len(self.words[k]) + 3 * spare))]
                         # Each word of the item that the region lacks costs an edit.
                         lacking = len(self.words[k]) - sum(map(set(region.tolist()).__contains__, self.words[k].tolist()))
                         away = self._distance(self.words[k], region) if lacking <= spare else lacking
@@ -172,6 +186,11 @@ class ItemIndex:
                             found[owner, k] = min(away, found.get((owner, k), away))
         return found
 
+    def _stretches(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """All positions that lie less than ``size`` after one of the sorted starts."""
+        room = np.minimum(np.diff(starts, append=starts[-1:] + size), size)
+        return np.repeat(starts - np.cumsum(room) + room, room) + np.arange(room.sum())
+
     def matches(self, texts: Iterator[str | None], together: int = 500_000) -> Iterator[list[tuple[int, int]]]:
         """Item ids found in each text with their distances."""
         held, size = [], 0
@@ -192,12 +211,12 @@ class ItemIndex:
             yield by_text.get(k, [])
 
 
-def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[int, list[str]]]]:
-    """Benchmark items in blocks; items without an id or with fewer than ``LEAST_WORDS`` words cannot match."""
+def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS, least_words: int = 1) -> Iterator[list[tuple[int, list[str]]]]:
+    """Benchmark items in blocks, without those that lack an id or have fewer than ``least_words`` words."""
     block, held = [], 0
     for row in benchmark.select("item_id", "text").where("item_id IS NOT NULL").toLocalIterator():
         words = [w for part in words_of(row.text) for w in part]
-        if len(words) >= LEAST_WORDS:
+        if len(words) >= least_words:
             block.append((row.item_id, words))
             held += len(words)
         if held >= block_words:
@@ -207,7 +226,7 @@ def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterato
         yield block
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", block_words: int = BLOCK_WORDS) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", block_words: int = BLOCK_WORDS, least_words: int = 1) -> DataFrame:
     """``docs`` with an array of (item_id, distance) of the benchmark items each text holds.
 
     Texts are scanned once per block of items. A null text holds none.
@@ -220,7 +239,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", blo
                 yield pd.Series([[{"item_id": i, "distance": d} for i, d in sorted(x)] for x in index.matches(iter(texts))], dtype=object)
         return find
 
-    found = [finder(ItemIndex(block))(F.col("text")) for block in item_blocks(benchmark, block_words)]
+    found = [finder(ItemIndex(block))(F.col("text")) for block in item_blocks(benchmark, block_words, least_words)]
     none = F.array().cast("array<struct<item_id: long, distance: int>>")
     return docs.withColumn(column, F.concat(*found) if found else none)
 
@@ -233,5 +252,5 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their own columns."""
-    return with_leaks(docs, benchmark, "_leaks").where("size(_leaks) = 0").drop("_leaks")
+    """The rows of ``docs`` that hold no benchmark item of ``LEAST_WORDS`` words or more, with their own columns."""
+    return with_leaks(docs, benchmark, "_leaks", least_words=LEAST_WORDS).where("size(_leaks) = 0").drop("_leaks")
