@@ -25,7 +25,7 @@ def edited(rng, words, vocabulary):
 def test_copies_with_the_most_edits_are_found_at_every_length():
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(2000)]
-    for length in (3, 6, 12, 30, 100, 300, 600):
+    for length in (1, 3, 6, 12, 30, 100, 300, 600):
         items = [(k, rng.choices(vocabulary, k=length)) for k in range(100)]
         texts = [" ".join(rng.choices(vocabulary, k=50) + edited(rng, words, vocabulary) + rng.choices(vocabulary, k=50)) for _, words in items]
         found = d.ItemIndex(items).matches(iter(texts))

@@ -69,6 +69,7 @@ class ItemIndex:
             for word in words:
                 self.codes.setdefault(word, len(self.codes) + 1)
         self.words = [np.array([self.codes[w] for w in words], np.int32) for _, words in items]
+        self.lists = [words.tolist() for words in self.words]
         self.allowed = [int((1 - similarity) * len(words) + 1e-9) for words in self.words]
         self.classes: list[SizeClass] = []
         for k in sorted(range(len(items)), key=lambda k: len(self.words[k])):
@@ -94,13 +95,17 @@ class ItemIndex:
             lead = int(rng.integers(group.shortest - steps // 2))
             bits = rng.random((steps, len(self.codes) + 1)) < 0.5
             bits[:, 0] = True
-            places = np.sort(rng.choice(steps, min(PLACES, steps), replace=False))
+            # The word a walk starts from always counts, so that most walks end at once.
+            places = np.append(0, np.sort(rng.choice(np.arange(1, steps), min(PLACES, steps) - 1, replace=False)))
             keys = self._walk(originals, firsts + lead, bits, places)
             order = np.argsort(keys[-1], kind="stable")
-            group.rounds.append((lead, bits, places, [np.unique(k) for k in keys[:-1]] + [keys[-1][order]], np.array(group.items)[order]))
+            first = np.zeros(len(self.codes) + 1, bool)
+            first[keys[0]] = True
+            first[0] = False
+            group.rounds.append((lead, bits, places, [first, *(np.unique(k) for k in keys[1:-1]), keys[-1][order]], np.array(group.items)[order]))
             missed = np.flatnonzero(~found)
             inside = np.concatenate([np.arange(starts[t], starts[t] + len(tests[t][1])) for t in missed])
-            at, items = self._candidates(text, inside, group.rounds[-1])
+            at, items = self._candidates(text, inside, text[inside], group.rounds[-1])
             owner = np.searchsorted(starts, at + lead, "right") - 1
             found[owner[(truth[owner] == items) & (abs(at - starts[owner]) <= spare[owner])]] = True
 
@@ -125,14 +130,16 @@ class ItemIndex:
             at += bits[step][word]
         return keys
 
-    def _candidates(self, text: np.ndarray, inside: np.ndarray, rounds: tuple) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(self, text: np.ndarray, inside: np.ndarray, words: np.ndarray, rounds: tuple) -> tuple[np.ndarray, np.ndarray]:
         """Where items would start, and the items, for the positions whose walk agrees with theirs on all places.
 
-        Walks end where no item agrees so far.
+        ``words`` are those at the positions. Walks end where no item agrees so far.
         """
         lead, bits, places, known, items = rounds
-        at, key, done = inside.copy(), np.zeros(len(inside), np.int64), 0
-        for step in range(places[-1] + 1):
+        agrees = np.flatnonzero(known[0][words])
+        inside, word = inside[agrees], words[agrees]
+        at, key, done = inside + bits[0][word], word.astype(np.int64), 1
+        for step in range(1, places[-1] + 1):
             word = text[at]
             if step == places[done]:
                 key = key * (len(self.codes) + 1) + word
@@ -168,20 +175,23 @@ class ItemIndex:
             starts = np.flatnonzero((unknown[least:] - unknown[:-least] <= most)[:len(text) - pad + 1])
             inside = self._stretches(starts, group.longest + most)
             inside = inside[text[inside] > 0]
+            words = text[inside]
             checked = set()
             for rounds in group.rounds:
-                for start, k in zip(*map(np.ndarray.tolist, self._candidates(text, inside, rounds))):
+                for start, k in zip(*map(np.ndarray.tolist, self._candidates(text, inside, words, rounds))):
                     if (start, k) in checked:
                         continue
                     owner = int(np.searchsorted(bounds, start + rounds[0], "right")) - 1
                     end = bounds[owner + 1] - pad
                     if found.get((owner, k), 1):
                         spare = self.allowed[k]
-                        checked.update((s, k) for s in range(start - spare, start + spare + 1))
+                        checked.add((start, k))
                         region = text[max(bounds[owner], start - 2 * spare):max(0, min(end, start + len(self.words[k]) + 3 * spare))]
                         # Each word of the item that the region lacks costs an edit.
-                        lacking = len(self.words[k]) - sum(map(set(region.tolist()).__contains__, self.words[k].tolist()))
-                        away = self._distance(self.words[k], region) if lacking <= spare else lacking
+                        if len(self.words[k]) - sum(map(set(region.tolist()).__contains__, self.lists[k])) > spare:
+                            continue
+                        checked.update((s, k) for s in range(start - spare, start + spare + 1))
+                        away = self._distance(self.words[k], region)
                         if away <= spare:
                             found[owner, k] = min(away, found.get((owner, k), away))
         return found
