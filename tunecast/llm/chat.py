@@ -3,7 +3,8 @@
 Replies in mail style repeat what they answer behind ``>`` marks, one per level. Each quoted
 line, at any level, is normalised and hashed, and linked to the latest earlier message of the
 conversation in which the line stands unquoted. Of the messages found for the first-level
-lines of a reply, the one that holds most of these lines is the one it answers.
+lines of a reply, the one that holds most of these lines is the one it answers. Lines behind
+``>`` that no earlier message holds, such as console input in code, are no quotes and stay.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ _MARKS = "^[ \\\\t]*(?:>[ \\\\t]?)*"
 
 
 def quoted_lines(messages: DataFrame) -> DataFrame:
-    """``messages`` with ``lines``: quote level, hash and content of each line; a null text has none.
+    """``messages`` with ``lines``: place, quote level, hash and text of each line; a null text has none.
 
     The hash leaves out case, white space and punctuation, which mail programs change. Lines
     of nothing else have no hash.
@@ -27,19 +28,19 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     marks = f"regexp_extract(line, '{_MARKS}', 0)"
     letters = "regexp_replace(lower(content), '[^\\\\p{L}\\\\p{N}]+', '')"
     return messages.withColumn("lines", F.expr(f"""
-        transform(transform(split(text, '\\n'), line -> named_struct(
-            'level', length({marks}) - length(replace({marks}, '>', '')), 'content', substring(line, length({marks}) * int({marks} LIKE '%>%') + 1))),
-        x -> named_struct('level', x.level, 'content', x.content, 'hash', nullif(xxhash64({letters.replace('content', 'x.content')}), xxhash64(''))))"""))
+        transform(transform(split(text, '\\n'), (line, at) -> named_struct(
+            'at', at, 'line', line, 'level', length({marks}) - length(replace({marks}, '>', '')), 'content', substring(line, length({marks}) * int({marks} LIKE '%>%') + 1))),
+        x -> named_struct('at', x.at, 'level', x.level, 'line', x.line, 'hash', nullif(xxhash64({letters.replace('content', 'x.content')}), xxhash64(''))))"""))
 
 
 def hashed_lines(messages: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, quote ``level`` and ``hash`` of each line that can be linked."""
-    lines = quoted_lines(messages.select("conv_id", "turn", "text")).select("conv_id", "turn", F.inline("lines"))
-    return lines.where("hash IS NOT NULL AND turn IS NOT NULL AND conv_id IS NOT NULL").select("conv_id", "turn", "level", "hash")
+    """``conv_id``, ``turn``, hash of the whole text (``body``), ``at``, quote ``level`` and ``hash`` of each line that can be linked."""
+    lines = quoted_lines(messages.select("conv_id", "turn", "text")).select("conv_id", "turn", F.xxhash64("text").alias("body"), F.inline("lines"))
+    return lines.where("hash IS NOT NULL AND turn IS NOT NULL AND conv_id IS NOT NULL").drop("line")
 
 
 def quote_origins(messages: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, ``level``, ``hash`` and ``origin`` of each quoted line found in an earlier message.
+    """``hashed_lines`` with ``origin`` for each quoted line found in an earlier message.
 
     ``origin`` is the latest earlier turn in which the line stands unquoted.
     """
@@ -51,8 +52,9 @@ def quote_origins(messages: DataFrame) -> DataFrame:
     carried = spans.withColumn("said", before).where("said IS NOT NULL AND deepest > 0").select(
         "conv_id", F.expr(f"span * {SPAN} - 1").alias("turn"), F.lit(0).alias("level"), "hash", "span", "said")
     earlier = Window.partitionBy("conv_id", "hash", "span").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.withColumn("turn", F.col("turn").cast("long")).unionByName(carried).withColumn("origin", F.max("said").over(earlier))
-    return found.where("level > 0 AND origin IS NOT NULL").select("conv_id", F.col("turn").cast(messages.schema["turn"].dataType), "level", "hash", "origin")
+    found = lines.withColumn("turn", F.col("turn").cast("long")).unionByName(carried, allowMissingColumns=True).withColumn("origin", F.max("said").over(earlier))
+    return found.where("level > 0 AND origin IS NOT NULL").select(
+        "conv_id", F.col("turn").cast(messages.schema["turn"].dataType), "body", "at", "level", "hash", "origin")
 
 
 def link_replies(messages: DataFrame, origins: DataFrame | None = None) -> DataFrame:
@@ -62,12 +64,14 @@ def link_replies(messages: DataFrame, origins: DataFrame | None = None) -> DataF
     messages, if at hand.
     """
     origins = quote_origins(messages) if origins is None else origins
-    replies = origins.where("level = 1").groupBy("conv_id", "turn").agg(F.collect_set("origin").alias("found"), F.collect_list("hash").alias("hashes"))
+    quoted = origins.where("level = 1")
+    replies = quoted.groupBy("conv_id", "turn").agg(F.collect_set("origin").alias("found"))
     clear = replies.where("size(found) = 1").select("conv_id", "turn", F.expr("found[0]").alias("reply_to"))
     # A line said again later must not draw a reply away from the message that holds its other lines too.
-    pairs = replies.where("size(found) > 1").select("conv_id", "turn", "hashes", F.explode("found").alias("origin")).select("conv_id", "turn", "origin", F.explode("hashes").alias("hash"))
-    said = hashed_lines(messages).where("level = 0").select("conv_id", F.col("turn").alias("origin"), "hash")
-    votes = pairs.join(said, ["conv_id", "origin", "hash"], "left_semi").groupBy("conv_id", "turn", "origin").agg(F.count("*").alias("n"))
+    pairs = replies.where("size(found) > 1").select("conv_id", "turn", F.explode("found").alias("origin"))
+    said = hashed_lines(messages).where("level = 0").select("conv_id", F.col("turn").alias("origin"), "hash").distinct()
+    times = quoted.groupBy("conv_id", "turn", "hash").agg(F.count("*").alias("times"))
+    votes = pairs.join(said, ["conv_id", "origin"]).join(times, ["conv_id", "turn", "hash"]).groupBy("conv_id", "turn", "origin").agg(F.sum("times").alias("n"))
     return clear.unionByName(votes.groupBy("conv_id", "turn").agg(F.max_by("origin", F.struct("n", "origin")).alias("reply_to")))
 
 
@@ -92,15 +96,22 @@ def unquoted_conversations(messages: DataFrame) -> DataFrame:
 
     ``thread``, ``depth`` and ``turn`` order a conversation so that each message follows the
     one it answers. A message that answers none starts a thread of its own at depth 0.
-    ``quoted_turns`` are the turns that its quotes of any level come from. Null texts stay null.
+    ``quoted_turns`` are the turns that its quotes of any level come from, ``n_quoted_lines``
+    counts the lines taken out. Marked lines without letters or digits go with the quotes of
+    their message. Null texts stay null.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     origins = quote_origins(messages).checkpoint()
     order = reply_order(link_replies(messages, origins))
-    sources = origins.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_set("origin")).alias("quoted_turns"))
-    own = quoted_lines(messages.select("conv_id", "turn", "role", "text")).select(
-        "conv_id", "turn", "role", F.expr("trim(BOTH ' \\n' FROM array_join(transform(filter(lines, x -> x.level = 0), x -> x.content), '\\n'))").alias("text"),
-        F.expr("coalesce(size(filter(lines, x -> x.level > 0)), 0)").alias("n_quoted_lines"))
-    return own.join(order, ["conv_id", "turn"], "left").join(sources, ["conv_id", "turn"], "left").select(
-        "conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role", "text", "n_quoted_lines",
+    sources = origins.groupBy("conv_id", "turn", "body").agg(
+        F.sort_array(F.collect_set("origin")).alias("quoted_turns"), F.collect_list("at").alias("quotes"))
+    own = quoted_lines(messages.select("conv_id", "turn", "role", "text")).withColumn("body", F.xxhash64("text")).drop("text")
+    # Set operations on places are linear, however many lines a message quotes.
+    blank = "transform(filter(lines, x -> x.level > 0 AND x.hash IS NULL), x -> x.at)"
+    kept = own.join(order, ["conv_id", "turn"], "left").join(sources, ["conv_id", "turn", "body"], "left").withColumn(
+        "kept", F.expr(f"IF(quotes IS NULL, lines.at, array_except(array_except(lines.at, quotes), {blank}))"))
+    return kept.select(
+        "conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role",
+        F.expr("trim(BOTH ' \\n' FROM array_join(transform(kept, at -> lines[at].line), '\\n'))").alias("text"),
+        F.expr("coalesce(size(lines) - size(kept), 0)").alias("n_quoted_lines"),
         F.coalesce("quoted_turns", F.array().cast(sources.schema["quoted_turns"].dataType)).alias("quoted_turns"))
