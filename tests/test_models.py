@@ -139,6 +139,12 @@ def test_grid_search_marks_one_best_pair(spark, sf_dir):
     assert at_30.accuracy == pytest.approx(base, abs=0.01)
 
 
+def test_network_reads_the_split_table_as_it_was_written(spark, sf_dir):
+    key = ["position", "split", "label", *cleaning.MODEL_FEATURES]
+    written = classifiers.popular_split(spark, sf_dir).select(key).collect()
+    assert sorted(map(tuple, written)) == sorted(map(tuple, catalogue.split_by_position(spark, sf_dir).select(key).collect()))
+
+
 def test_network_beats_majority(spark, sf_dir):
     e = classifiers.popular_mlp_evaluation(spark, sf_dir).first()
     assert e.accuracy > e.majority_rate

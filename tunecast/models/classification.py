@@ -46,9 +46,10 @@ def logistic_probability(terms: Sequence[tuple[str, float]]) -> Column:
 
 
 def fit_mlp(train: DataFrame, label: str, features: Sequence[str], hidden: int = 100,
-            max_iter: int = 300, seed: int = 1) -> PipelineModel:
+            max_iter: int = 100, seed: int = 1) -> PipelineModel:
     """Standardize, then a network with one hidden layer of logistic units and two outputs.
 
+    On catalogue rows the hold-out accuracy no longer rises after 100 iterations.
     L-BFGS reads the training rows once per iteration, so the scaled rows are
     persisted for the fit (and released after it) instead of being recomputed from
     their source on every one of up to ``max_iter`` passes.

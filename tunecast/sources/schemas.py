@@ -67,6 +67,9 @@ MODEL_TABLE_POSITIONAL = _struct(
     ("label", D), ("year", D), ("acousticness", D), ("energy", D), ("loudness", D)
 )
 
+# The model table written with the position of each row and the side of the split it falls on.
+SPLIT_MODEL_TABLE = T.StructType([*MODEL_TABLE_POSITIONAL.fields, *_struct(("position", L), ("split", S)).fields])
+
 TABLES = {
     "track_catalogue": TRACK_CATALOGUE,
     "release_polls": RELEASE_POLLS,
