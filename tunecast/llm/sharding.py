@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunecast.llm.texts import read_corpus
 from tunecast.operators.ordering import with_positions
+from tunecast.session import ensure_checkpoint_dir
 
 BITS = 4
 SHARDS = 16
@@ -54,19 +55,44 @@ def curve_index_sql(cells: Sequence[str], bits: int = BITS) -> str:
             f"'state', array({', '.join(map(str, states))})[{at}]), at -> at.place)")
 
 
+def text_cells(df: DataFrame, column: str, bits: int = BITS) -> list[tuple[str, int]]:
+    """Least value and number of each cell of a text column, in order of value; 2 ** ``bits`` cells at most.
+
+    Values are counted first, so that a frequent one is a single row. A value's cell is given
+    by the share of rows with smaller values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ranged = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("n"))
+    offsets = parts.select("part", before(Window.orderBy("part")).alias("offset"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    placed = ranged.withColumn("inside", before(Window.partitionBy("part").orderBy("value"))).join(F.broadcast(offsets), "part")
+    cells = placed.groupBy(F.expr(f"CAST((offset + inside) * {1 << bits} DIV total AS INT)").alias("cell")).agg(F.min("value").alias("least"))
+    return sorted((r.least, r.cell) for r in cells.collect())
+
+
 def with_cells(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> tuple[DataFrame, list[str]]:
-    """``df`` with one cell number per dimension, from approximate quantiles over all rows.
+    """``df`` with one cell number per dimension, from the distribution of all rows.
 
-    Texts are compared by their first seven bytes; nulls go to the first cell.
+    Numbers are cut at approximate quantiles and texts, compared as a whole, at exact ones.
+    Nulls go to the first cell.
     """
     kinds = dict(df.dtypes)
-    keys = [f"conv(hex(substring(rpad(encode({d}, 'UTF-8'), 7, X'00'), 1, 7)), 16, 10)" if kinds[d] == "string" else d for d in dimensions]
-    keys = [f"CAST({k} AS DOUBLE)" for k in keys]
+    numbers = [d for d in dimensions if kinds[d] != "string"]
     shares = ", ".join(str(k / (1 << bits)) for k in range(1, 1 << bits))
-    bounds = df.selectExpr(*(f"percentile_approx({k}, array({shares}), 10000) AS b{n}" for n, k in enumerate(keys))).first()
-    cell = lambda n, k: f"size(filter(array({', '.join(f'{b!r}D' for b in bounds[n])}), b -> b < {k}))" if bounds[n] else "0"
-    names = [f"_cell{n}" for n in range(len(keys))]
-    return df.withColumns({name: F.expr(f"CASE WHEN {k} IS NULL THEN 0 ELSE {cell(n, k)} END") for n, (name, k) in enumerate(zip(names, keys))}), names
+    cuts = df.selectExpr(*(f"percentile_approx(CAST({d} AS DOUBLE), array({shares}), 10000) AS {d}" for d in numbers)).first() if numbers else {}
+    passed = lambda bounds, is_passed: F.size(F.filter(F.array(*map(F.lit, bounds)), is_passed)) if bounds else F.lit(0)
+    names = {}
+    for n, d in enumerate(dimensions):
+        value = F.col(d)
+        if d in numbers:
+            cell = passed(cuts[d], lambda bound: bound < value.cast("double"))
+        else:
+            cells = text_cells(df, d, bits)
+            cell = F.get(F.array(*map(F.lit, [0, *(number for _, number in cells)])), passed([least for least, _ in cells], lambda bound: bound <= value))
+        names[f"_cell{n}"] = F.when(value.isNull(), 0).otherwise(cell)
+    return df.withColumns(names), list(names)
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], ties: Sequence[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
