@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import inf, log
 
 import numpy as np
@@ -179,7 +179,7 @@ class PieceEncoder:
         self.paths: dict[str, bytes] = {}
         self.held_bytes = 0
 
-    def encode(self, texts: list[str | None], together: int = 500_000) -> Iterator[np.ndarray | None]:
+    def encode(self, texts: list[str | None], together: int = 250_000) -> Iterator[np.ndarray | None]:
         """Piece ids of each text, None for None; about ``together`` characters run at once."""
         held, size = [], 0
         for text in texts:
@@ -194,14 +194,26 @@ class PieceEncoder:
         if self.held_bytes > self.most_bytes:
             self.paths, self.held_bytes = {}, 0
         cut = [None if t is None else self.transducer.stretch.findall(" " + t) for t in texts]
-        new = list({x for stretches in cut if stretches for x in stretches} - self.paths.keys())
-        paths = self.transducer.shortest_paths(new)
-        self.paths.update(zip(new, paths))
-        # A text and a bytes object and their entry take about 150 bytes beside their content.
-        self.held_bytes += sum(len(x) + len(path) + 150 for x, path in zip(new, paths))
+        for new in self._portions({x for stretches in cut if stretches for x in stretches} - self.paths.keys()):
+            paths = self.transducer.shortest_paths(new)
+            self.paths.update(zip(new, paths))
+            # A text and a bytes object and their entry take about 150 bytes beside their content.
+            self.held_bytes += sum(len(x) + len(path) + 150 for x, path in zip(new, paths))
         for stretches in cut:
             yield None if stretches is None else np.frombuffer(b"".join(map(self.paths.__getitem__, stretches)), np.int32)
 
+    def _portions(self, stretches: Iterable[str], together: int = 150_000) -> Iterator[list[str]]:
+        """The stretches in lists of about ``together`` characters; the arcs of one list are held at a time."""
+        held, size = [], 0
+        for stretch in stretches:
+            held.append(stretch)
+            size += len(stretch)
+            if size >= together:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
+
 
 def load_transducer(model_file: str | None = None) -> PieceTransducer:
     """Compile the vocabulary of a SentencePiece model file, by default the one in ``TOKENIZER_DIR``."""
@@ -223,10 +235,18 @@ def encode_pieces(transducer: PieceTransducer, text: Column) -> Column:
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(transducer)
+        frame = lambda rows: pd.DataFrame(rows, columns=["ids", "restored"], dtype=object)
         for texts in batches:
-            ids = list(encoder.encode(texts))
-            same = [None if t is None else transducer.decode(i) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=object)})
+            # Rows are handed on every 250,000 pieces, however many texts a batch holds.
+            rows, size = [], 0
+            for text, ids in zip(texts, encoder.encode(texts)):
+                rows.append((ids, None if text is None else transducer.decode(ids) == text))
+                size += 0 if ids is None else len(ids)
+                if size >= 250_000:
+                    yield frame(rows)
+                    rows, size = [], 0
+            if rows:
+                yield frame(rows)
 
     return encode(text)
 
