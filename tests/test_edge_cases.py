@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tunecast.functions import numbers, text
 from tunecast.operators import cleaning, feed, lines, ordering, stats, tracks
 from tunecast.sources import files, schemas
+from tunecast.sources import sinks as outcome_sinks
 
 
 def test_blank_to_null_keeps_other_text(spark):
@@ -236,3 +237,38 @@ def test_poll_log_validation_counts(spark):
     ]
     got = {r.feed: tuple(r)[1:] for r in feed.validate_poll_log(spark.createDataFrame(rows, schemas.RELEASE_POLLS)).collect()}
     assert got == {"ES": (6, 5, 1, 2, 1, 1), "FR": (1, 1, 0, 1, 0, 0)}
+
+
+def test_usable_and_flagged_rows_are_written_without_sorting_them(spark, scratch):
+    spark.sql(f"CREATE TABLE outcomes (id LONG, outcome STRING) USING parquet PARTITIONED BY (outcome) LOCATION '{scratch}/outcomes'")
+    insert = "EXPLAIN INSERT INTO outcomes SELECT id, IF(id % 2 = 0, 'valid', 'quarantine') FROM range(10)"
+    try:
+        with outcome_sinks.open_together(spark):
+            plan = spark.sql(insert).first()[0]
+        assert "WriteFiles" in plan and "Sort" not in plan
+        assert "Sort" in spark.sql(insert).first()[0]  # the session is as before
+    finally:
+        spark.sql("DROP TABLE outcomes")
+    rows = spark.range(10).withColumn("even", F.expr("id % 2 = 0"))
+    schema = outcome_sinks.write_with_quarantine(rows, f"{scratch}/rows", F.col("even"))
+    for which, first in ((outcome_sinks.VALID, 0), (outcome_sinks.QUARANTINE, 1)):
+        assert sorted(r.id for r in outcome_sinks.read_outcome(spark, f"{scratch}/rows", schema, which).collect()) == list(range(first, 10, 2))
+
+
+def test_polls_with_the_same_album_share_its_rows(spark):
+    events = spark.createDataFrame(
+        [(1, "ES", "a", "album:a", "2020", "new"), (2, "ES", "a", "album:a", "2020-05", "new"), (3, "GB", "a", "album:a", None, "new"), (4, "GB", "a", "album:a", "2020", "waiting")],
+        "poll_id long, feed string, album_id string, album_uri string, release_date string, event string")
+    lookup = spark.createDataFrame([("album:a", 0, "t0", "x, y", 0.1, 0.2, 0.3, None), ("album:a", 1, "t1", "z", None, None, None, "no_features")],
+                                   "album_uri string, track_pos int, track_uri string, name string, acousticness double, energy double, loudness double, error string")
+    made = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        made.add(1)
+        return name
+
+    counted = F.udf(count).asNondeterministic()
+    found = tracks.feed_tracks_from_lookup(events, lookup, each=lambda rows: rows.withColumn("name", counted("name"))).collect()
+    assert sorted((r.poll_id, r.track_pos, r.name, r.year) for r in found) == [
+        (1, 0, "x  y", 2020), (1, 1, "z", 2020), (2, 0, "x  y", 2020), (2, 1, "z", 2020), (3, 0, "x  y", None), (3, 1, "z", None)]
+    assert made.value == 4

@@ -8,7 +8,7 @@ failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,30 +80,42 @@ def track_features(current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
     return attach_audio_features(current_tracks.select("album_uri", "track_pos", "track_uri", "name"), audio)
 
 
-def feed_tracks_from_lookup(events: DataFrame, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def feed_tracks_from_lookup(events: DataFrame, features: DataFrame, keep: Sequence[str] = (),
+                            each: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One feature row per 'new' event and track of the event album's current list.
 
     ``events`` carries the event poll's album element (album_uri, release_date);
     ``features`` is :func:`track_features`. An album announced twice yields its
     tracks under each poll. ``keep`` names further columns of the events to carry along.
+
+    Polls that announce an album with the same year share its rows, which are therefore
+    made once and then handed to the polls. What depends on nothing but the track and the
+    year belongs in ``each``: it gets these rows and may add or replace columns or drop rows.
     """
     new = events.where(F.col("event") == "new").select(
-        "poll_id", "feed", "album_id", "album_uri", text.release_year("release_date").alias("year"), *keep
-    )
-    joined = new.join(features, "album_uri")
-    return joined.select(
-        "poll_id", "feed", "album_id", "track_pos", "track_uri",
-        text.replace_delimiter("name").alias("name"), "year", *AUDIO_FEATURES, "error", *keep,
+        "poll_id", "feed", "album_id", F.col("album_uri").alias("_album"), text.release_year("release_date").alias("_year"), *keep
     )
-
-
-def release_feed_tracks(events: DataFrame, current_tracks: DataFrame, audio: DataFrame) -> DataFrame:
+    rows = new.select("_album", "_year").distinct().join(features, F.col("_album") == F.col("album_uri")).select(
+        "_album", "_year", "track_pos", "track_uri", text.replace_delimiter("name").alias("name"),
+        F.col("_year").alias("year"), *AUDIO_FEATURES, "error")
+    if each:
+        rows = each(rows)
+    made = [c for c in rows.columns if c not in ("_album", "_year")]
+    # A merge join deals out the polls anew. If they stayed in the few files they are read from, few tasks would write all rows.
+    rows = rows.withColumnsRenamed({"_album": "_of_album", "_year": "_of_year"}).hint("merge")
+    return new.join(rows, (F.col("_album") == F.col("_of_album")) & F.col("_year").eqNullSafe(F.col("_of_year"))).select(
+        "poll_id", "feed", "album_id", *made, *keep)
+
+
+def release_feed_tracks(events: DataFrame, current_tracks: DataFrame, audio: DataFrame,
+                        each: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Feature rows of every track of every newly released album (valid or flagged).
 
     Audio features are attached to the current track lists first (one row per
-    listed track), then fanned out to the events that announce each album.
+    listed track), then fanned out to the events that announce each album. ``each``
+    is that of :func:`feed_tracks_from_lookup`.
     """
-    return feed_tracks_from_lookup(events, track_features(current_tracks, audio))
+    return feed_tracks_from_lookup(events, track_features(current_tracks, audio), each=each)
 
 
 def release_digest(events: DataFrame, current: DataFrame) -> DataFrame:

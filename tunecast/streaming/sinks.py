@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunecast.sources.sinks import open_together
+
 
 def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """``partition_by`` names a column of two values at most, such as the outcome."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_folder(table, batch_id))
+    with open_together(df.sparkSession):
+        writer.parquet(batch_folder(table, batch_id))
 
 
 def start(stream: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append",
