@@ -3,6 +3,8 @@ scored per-track popularity ranges, plus the scorer's line-based intake."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +105,15 @@ def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.feature_gaps(attach_audio_features(spark, data_dir))
 
 
-def feed_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of every track of every newly released album (valid or flagged)."""
+def feed_track_rows(spark: SparkSession, data_dir: str, each: Callable[[DataFrame], DataFrame] | None = None,
+                    events: DataFrame | None = None) -> DataFrame:
+    """Feature rows of every track of every newly released album (valid or flagged).
+
+    ``each`` works on the rows before they are handed to the polls that share them.
+    """
     return tracks.release_feed_tracks(
-        release_events(spark, data_dir), expand_album_tracks(spark, data_dir),
-        read_table(spark, data_dir, "track_audio"),
-    ).select(*FEED_TRACK_COLUMNS)
+        events if events is not None else release_events(spark, data_dir), expand_album_tracks(spark, data_dir),
+        read_table(spark, data_dir, "track_audio"), each)
 
 
 def release_feed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def score_feed_tracks(rows: DataFrame, fit: LinearFit) -> DataFrame:
 def new_release_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch main program: fit once, score every valid new-release track, quarantine the rest."""
     fit = fit_popularity_model(spark, data_dir)
-    scored = score_feed_tracks(feed_track_rows(spark, data_dir), fit)
+    scored = feed_track_rows(spark, data_dir, lambda rows: score_feed_tracks(rows, fit))
     path = run_folder(spark, "new_release_predictions") + "/predictions"
     schema = sinks.write_with_quarantine(scored, path, F.col("error").isNull())
     return sinks.read_outcome(spark, path, schema, sinks.VALID).select(*PREDICTION_COLUMNS)
@@ -195,7 +200,7 @@ def feed_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: new-release tracks scored, tracks set aside, and the spread of their
     predicted popularity, to compare what each market's new releases are expected to do."""
     fit = fit_popularity_model(spark, data_dir)
-    scored = score_feed_tracks(feed_track_rows(spark, data_dir), fit)
+    scored = feed_track_rows(spark, data_dir, lambda rows: score_feed_tracks(rows, fit))
     return scored.groupBy("feed").agg(
         F.count_if(F.col("error").isNull()).alias("scored_tracks"),
         F.count_if(F.col("error").isNotNull()).alias("set_aside_tracks"),
