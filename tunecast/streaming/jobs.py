@@ -156,7 +156,7 @@ def start_release_scoring(polls_stream: DataFrame, lookup: DataFrame, fit: Linea
     the fixed model; :func:`release_predictions` reads the rows that hold now.
     """
     def score(events: DataFrame) -> DataFrame:
-        scored = score_feed_tracks(tracks.feed_tracks_from_lookup(events, lookup, keep=["hour"]), fit)
+        scored = tracks.feed_tracks_from_lookup(events, lookup, ["hour"], lambda rows: score_feed_tracks(rows, fit))
         return scored.withColumn("outcome", outcome_sinks.outcome(F.col("error").isNull()))
 
     return release_log.start(polls_stream, table, checkpoint, score, trigger, partition_by="outcome")
