@@ -1,5 +1,6 @@
 """Edge cases on small hand-built rows, including odd ones."""
 
+import pathlib
 from datetime import datetime, timedelta
 
 import pytest
@@ -272,3 +273,10 @@ def test_polls_with_the_same_album_share_its_rows(spark):
     assert sorted((r.poll_id, r.track_pos, r.name, r.year) for r in found) == [
         (1, 0, "x  y", 2020), (1, 1, "z", 2020), (2, 0, "x  y", 2020), (2, 1, "z", 2020), (3, 0, "x  y", None), (3, 1, "z", None)]
     assert made.value == 4
+
+
+def test_line_files_are_compressed_and_read_like_plain_ones(spark, scratch):
+    rows = spark.range(20000).selectExpr("concat('A song,2020,0.5,0.5,-', id % 11) AS value").coalesce(1)
+    files.write_lines(rows, "value", f"{scratch}/lines")
+    assert sum(f.stat().st_size for f in pathlib.Path(scratch, "lines").iterdir()) < 20000
+    assert sorted(spark.read.text(f"{scratch}/lines").collect()) == sorted(rows.collect())

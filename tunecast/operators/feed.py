@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunecast.session import ensure_checkpoint_dir
+from tunecast.sources.files import written_once
 from tunecast.sources.schemas import LISTING_PAGE
 
 # Seconds after the poll beyond which a landing counts as late.
@@ -94,12 +94,11 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at", piece_
     1. one shuffle by piece puts copies of a poll side by side, where they are dropped, and
        gives every poll the two albums before it in its piece;
     2. polls without an event that do not stand at an edge of their piece are done; the few
-       others are written to the checkpoint folder;
+       others are written to a table under the shared folder;
     3. the last two albums of each piece are handed on to the first two polls of the next.
 
     Returns the input columns plus ``event``, only for rows that emit one.
     """
-    ensure_checkpoint_dir(albums.sparkSession)
     in_piece = Window.partitionBy("feed", "_piece").orderBy(order_time, "poll_id")
     # One row per market.
     edges = F.broadcast(_piece_edges(albums, order_time, piece_rows))
@@ -114,7 +113,7 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at", piece_
     # The poll before was new itself if its album differs from the one before it.
     event = F.expr("""CASE WHEN _before1 IS NULL OR NOT album_id <=> _before1.id THEN 'new'
                            WHEN _before2 IS NULL OR NOT _before1.id <=> _before2.id THEN 'waiting' END""")
-    seen = seen.where(event.isNotNull() | F.col("_late")).checkpoint()
+    seen = written_once(seen.where(event.isNotNull() | F.col("_late")), "judged_polls")
 
     ends = seen.where("_late").groupBy("feed", "_piece").agg(
         F.max(F.when(F.col("_last"), album)).alias("_end1"), F.max(F.when(~F.col("_last"), album)).alias("_end2"))

@@ -13,7 +13,7 @@ from tunecast.models.regression import LinearFit, with_prediction_range
 from tunecast.operators import cleaning, feed, lines, stats, tracks
 from tunecast.plans.catalogue import drop_duplicate_rows, model_table
 from tunecast.plans.popularity import fit_popularity_model
-from tunecast.session import ensure_checkpoint_dir, run_folder
+from tunecast.session import run_folder
 from tunecast.sources import files, sinks
 from tunecast.sources.tables import read_table
 
@@ -128,21 +128,23 @@ def release_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.release_digest(release_events(spark, data_dir), current_tracklists(spark, data_dir))
 
 
+def _encoded(rows: DataFrame) -> DataFrame:
+    """The valid ones of the track rows, with their encoded line as ``value``."""
+    return rows.where("error IS NULL").withColumn("value", lines.encode_track_line("name", "year", tracks.AUDIO_FEATURES))
+
+
 def encoded_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """poll_id, track_pos and the encoded line of every valid feed track row."""
-    valid = feed_track_rows(spark, data_dir).where(F.col("error").isNull())
-    return valid.select("poll_id", "track_pos",
-                        lines.encode_track_line("name", "year", tracks.AUDIO_FEATURES).alias("value"))
+    return feed_track_rows(spark, data_dir, _encoded).select("poll_id", "track_pos", "value")
 
 
 def release_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes valid new-release tracks as lines and writes them as text files.
 
-    The encoded rows are checkpointed once so the text files and the returned
+    The encoded rows are written once so the text files and the returned
     table come from the same computation.
     """
-    ensure_checkpoint_dir(spark)
-    encoded = encoded_track_lines(spark, data_dir).checkpoint(eager=True)
+    encoded = files.written_once(encoded_track_lines(spark, data_dir), "encoded_track_lines")
     files.write_lines(encoded, "value", run_folder(spark, "release_track_lines") + "/lines")
     return encoded
 
@@ -249,9 +251,9 @@ def release_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the corrected event log beside returning what was changed.
     """
-    albums = feed.poll_albums(polls(spark, data_dir))
+    albums = feed.poll_albums(polls(spark, data_dir)).drop("album_type", "release_date")
     arrival, correct = (feed.detect_new_releases(albums, order).select(*EVENT_COLUMNS) for order in ("landed_at", "polled_at"))
-    changes = feed.event_corrections(arrival, correct).checkpoint()
+    changes = files.written_once(feed.event_corrections(arrival, correct), "event_corrections")
     feed.corrected_events(arrival, changes).write.parquet(run_folder(spark, "release_event_corrections") + "/events")
     return changes.select("poll_id", "feed", "polled_at", "album_id", "streamed_event", "correct_event")
 

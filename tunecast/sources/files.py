@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunecast.session import run_folder
+
 _COMMON = {
     "header": True,
     "sep": ",",
@@ -69,5 +71,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, header
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one text column as headerless line files."""
-    df.select(column).write.mode("errorifexists").text(path)
+    """Write one text column as headerless line files.
+
+    They are compressed with gzip, as many polls announce the same tracks; Spark reads them like plain ones.
+    """
+    df.select(column).write.mode("errorifexists").text(path, compression="gzip")
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df``, worked out now and read from a compressed table from then on."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job) + "/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
