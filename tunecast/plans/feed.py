@@ -151,7 +151,7 @@ def release_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded lines parsed back by the scorer's rule."""
-    parsed = lines.parse_track_lines(encoded_track_lines(spark, data_dir))
+    parsed = feed_track_rows(spark, data_dir, lambda rows: lines.parse_track_lines(_encoded(rows)))
     return parsed.select("poll_id", "track_pos", "name", *lines.LINE_NUMBERS, "error")
 
 
