@@ -280,3 +280,11 @@ def test_line_files_are_compressed_and_read_like_plain_ones(spark, scratch):
     files.write_lines(rows, "value", f"{scratch}/lines")
     assert sum(f.stat().st_size for f in pathlib.Path(scratch, "lines").iterdir()) < 20000
     assert sorted(spark.read.text(f"{scratch}/lines").collect()) == sorted(rows.collect())
+
+
+def test_first_announcements_keep_one_poll_of_an_album_and_date(spark):
+    events = spark.createDataFrame(
+        [(3, "ES", "a", "album:a", "2020", "new"), (2, "ES", "a", "album:a", "2020", "new"), (4, "ES", "a", "album:a", None, "new"),
+         (5, "GB", "a", "album:a", "2020", "new"), (1, "ES", "a", "album:a", "2020", "waiting")],
+        "poll_id long, feed string, album_id string, album_uri string, release_date string, event string")
+    assert sorted(r.poll_id for r in feed.first_announcements(events).collect()) == [2, 4, 5]

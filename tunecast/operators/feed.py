@@ -127,6 +127,12 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at", piece_
     return joined.select(*albums.columns, event.alias("event")).where("event IS NOT NULL")
 
 
+def first_announcements(events: DataFrame) -> DataFrame:
+    """Of the 'new' events of a market that agree in album and release date, the one with the lowest poll_id."""
+    return events.where("event = 'new'").groupBy("feed", "album_id", "album_uri", "release_date", "event").agg(
+        F.min("poll_id").alias("poll_id"))
+
+
 def release_fetch_latency(events: DataFrame, tracklists: DataFrame) -> DataFrame:
     """Per market: how long after an album is first announced its track list is fetched.
 

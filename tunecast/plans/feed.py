@@ -224,15 +224,20 @@ def release_analysis_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.release_analysis_latency(release_events(spark, data_dir), completion)
 
 
-def scored_feed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid track rows of new releases with their prediction and range."""
+def scored_feed_tracks(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
+    """Valid track rows of new releases with their prediction and range; of ``events`` only, if given."""
     fit = fit_popularity_model(spark, data_dir)
-    return score_feed_tracks(feed_track_rows(spark, data_dir).where("error IS NULL"), fit)
+    return feed_track_rows(spark, data_dir, lambda rows: score_feed_tracks(rows.where("error IS NULL"), fit), events)
 
 
 def market_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market the ten newly released tracks with the highest predicted popularity."""
-    return tracks.top_tracks(scored_feed_tracks(spark, data_dir), k=10)
+    """Per market the ten newly released tracks with the highest predicted popularity.
+
+    A track counts by its first poll, so later polls with the same album and date are left out before
+    they are joined with their tracks.
+    """
+    first = feed.first_announcements(release_events(spark, data_dir))
+    return tracks.top_tracks(scored_feed_tracks(spark, data_dir, first), k=10)
 
 
 def market_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
