@@ -237,3 +237,21 @@ def test_calibration_bins_cover_the_hold_out_rows(spark, sf_dir):
         assert r.rows == len(members)
         assert r.mean_probability == pytest.approx(np.mean([p.probability for p in members]), abs=1e-9)
         assert r.observed_rate == pytest.approx(np.mean([p.explicit for p in members]), abs=1e-9)
+
+
+def test_pair_of_classes_is_trained_where_predicted_steps_run_in_a_circle():
+    q = np.array([[[2.0, 1.697, 1.954, -1.48], [1.697, 2.0, 1.861, -1.698], [1.954, 1.861, 2.0, -1.617], [-1.48, -1.698, -1.617, 2.0]]])
+    [a] = kernel_svm.solve_duals(q, np.ones((1, 4), bool), 30.0, 1e-4)
+    primal = 0.5 * a @ q[0] @ a + 30.0 * np.maximum(1.0 - q[0] @ a, 0.0).sum()
+    assert (a >= 0.0).all() and (a <= 30.0).all()
+    assert primal - (a.sum() - 0.5 * a @ q[0] @ a) <= 1e-4 * primal
+
+
+def test_machines_classify_together_as_by_a_plain_vote():
+    rng = np.random.default_rng(5)
+    rows, x, labels = rng.normal(size=(40, 3)), rng.normal(size=(300, 3)), np.arange(40) % 7 * 2
+    machines = [kernel_svm.KernelSVM(rows, labels, s, 1.0, rng.random((40, 7))) for s in (0.5, 0.5, 2.0)]
+    for m, found in zip(machines, kernel_svm.classify(machines, x)):
+        score = np.stack([(kernel_svm.rbf(x, rows[labels == k], m.sigma) + 1.0) @ m.multipliers[labels == k] for k in range(0, 14, 2)])
+        votes = [sum(score[k, :, j] > score[j, :, k] for j in range(7)) for k in range(7)]
+        assert (found == 2 * np.argmax(votes, axis=0)).all()
