@@ -27,3 +27,12 @@ def test_wrapped_notices_are_found_whole(spark):
 
 def test_empty_table(spark):
     assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_line_of_every_document_is_learnt_from(spark):
+    texts = ["\n".join(f"the boat {k} under this sea" for k in range(23))] * 1500 + ["Released under the MIT License.\nthe file", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r.grams): r.n for r in licenses.ordinary_passages(docs).collect()}
+    # 23 lines make stretches of 1, 2, 3, 4, 1, 2, 3, 4, 1 and 2 lines; a notice has the word 3.
+    usual = ("the", "this", "under", "under this")
+    assert found == {usual: 13500, ("3", *usual): 1500, ("file", "the"): 1}

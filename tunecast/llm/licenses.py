@@ -1,9 +1,10 @@
 """License scans: which passages are license notices, and of which family.
 
 A logistic regression over hashed word pairs and single words is trained on notices of each
-family, varied by leaving words out, and on ordinary passages of the corpus. How sure it
-must be is calibrated on passages it was not trained on, so that at most a small share of
-ordinary ones passes; everything below counts as unknown. A passing passage must also
+family, varied by leaving words out, and on the ordinary passages of all documents. How sure
+it must be is calibrated on those it was not trained on, so that at most a small share of
+ordinary ones passes; everything below counts as unknown. Only words and pairs of the notices
+are looked at, so ordinary passages that share the same ones are counted and learnt as one. A passing passage must also
 share enough words with one of its family's notices.
 
 A notice may be wrapped over lines and stand beside other text. Passages are therefore the
@@ -19,7 +20,7 @@ import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from tunecast.llm.texts import read_corpus
 
 FEATURES = 1 << 12
 UNKNOWN = "unknown"
-# Ordinary passages taken for training and calibration, at most.
-SAMPLE = 4000
+# How much all ordinary passages together weigh in training, against one varied notice.
+ORDINARY_WEIGHT = 2000.0
 FALSE_SHARE = 0.001
 LEAST_SIMILARITY = 0.6
 VARIATIONS = 24
@@ -71,6 +72,16 @@ def _wordings() -> list[list[str]]:
     return [list(dict.fromkeys(filter(None, re.split("[^a-z0-9.-]+", text.lower())))) for text in texts]
 
 
+def _grams(text: str) -> str:
+    """SQL for the words and word pairs of ``text`` that a listed notice has, in order and once each."""
+    known = set()
+    for words in ([w for w in re.split("[^a-z0-9.-]+", t.lower()) if w] for texts in NOTICES.values() for t in texts):
+        known.update(words, map(" ".join, zip(words, words[1:])))
+    pairs = "transform(slice(words, 2, size(words)), (w, k) -> concat(words[k], ' ', w))"
+    found = f"array_sort(array_intersect({_literal(sorted(known))}, concat(words, {pairs})))"
+    return f"transform(array({_words(text)}), words -> {found})[0]"
+
+
 def _telling_words() -> list[str]:
     """Words of which every text that shares enough words with a notice has one.
 
@@ -113,37 +124,54 @@ def license_passages(docs: DataFrame) -> DataFrame:
     return held.select("doc_id", F.expr(f"inline({passages})"))
 
 
+def ordinary_passages(docs: DataFrame) -> DataFrame:
+    """Every document's stretches of one to four lines that are no notices, as ``grams`` and their number ``n``.
+
+    Stretches follow each other without a gap, so that each line counts once.
+    """
+    stretches = """transform(array(split(text, '\n')), lines -> transform(sequence(0, 4 * ceil(size(lines) / 10) - 1),
+        k -> array_join(slice(lines, CAST(k div 4 * 10 + array(1, 2, 4, 7)[k % 4] AS INT), CAST(k % 4 + 1 AS INT)), ' ')))[0]"""
+    passages = docs.where("text IS NOT NULL").select(F.explode(F.expr(stretches)).alias("content"))
+    counted = passages.where(f"trim(content) <> '' AND NOT content RLIKE '{_ANCHOR}'").groupBy(F.expr(_grams("content")).alias("grams")).agg(
+        F.count("*").alias("n"))
+    # Written first, so that the filter compares each kind of passage and not every passage.
+    counted = counted.checkpoint()
+    return counted.where(f"{_similarity('grams')} < {LEAST_SIMILARITY}D")
+
+
 def fit_classifier(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """Train on varied notices and sampled passages; returns the model and the least probability that counts."""
+    """Train on varied notices and ordinary passages; returns the model and the least probability that counts."""
     spark = docs.sparkSession
     varied = notices(spark).selectExpr("family", f"explode(sequence(1, {VARIATIONS})) AS variation", f"{_words('notice')} AS words").selectExpr(
-        "family", "array_join(filter(words, (w, k) -> variation = 1 OR pmod(xxhash64(w, k, variation), 8) > 0), ' ') AS content")
-    # Stretches of one to four lines, as wrapped notices are.
-    stretches = "transform(array(0, 1, 3, 6), (k, n) -> array_join(slice(split(text, '\n'), k + 1, n + 1), ' '))"
-    ordinary = f"p -> trim(p) <> '' AND NOT p RLIKE '{_ANCHOR}' AND {_similarity(_words('p'))} < {LEAST_SIMILARITY}D"
-    plain = (docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE // 4).selectExpr(f"filter({stretches}, {ordinary}) AS some")
-             .select(F.lit(UNKNOWN).alias("family"), F.explode("some").alias("content"))).checkpoint()
-    held_out = F.pmod(F.xxhash64("content"), F.lit(2)) == 0
+        "family", "array_join(filter(words, (w, k) -> variation = 1 OR pmod(xxhash64(w, k, variation), 8) > 0), ' ') AS content").selectExpr(
+        "family", f"{_grams('content')} AS grams", "1D AS weight")
+    plain = ordinary_passages(docs).withColumn("held_out", F.pmod(F.xxhash64("grams"), F.lit(2)) == 0).checkpoint()
+    passages = {r["held_out"]: r["n"] for r in plain.groupBy("held_out").agg(F.sum("n").alias("n")).collect()}
+    learnt = plain.where("NOT held_out").select(
+        F.lit(UNKNOWN).alias("family"), "grams", (F.col("n") * (ORDINARY_WEIGHT / passages.get(False, 1))).alias("weight"))
     families = ", ".join(f"'{family}'" for family in NOTICES)
     steps = [
         SQLTransformer(statement=f"SELECT *, CAST(array_position(array({families}), family) - 1 AS DOUBLE) AS label FROM __THIS__"),
-        RegexTokenizer(inputCol="content", outputCol="_words", pattern="[^\\p{L}\\p{N}.-]+"),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _grams FROM __THIS__"),
-        HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(maxIter=40, regParam=0.001, family="multinomial"),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
+        LogisticRegression(maxIter=40, regParam=0.001, family="multinomial", weightCol="weight"),
     ]
-    model = Pipeline(stages=steps).fit(varied.unionByName(plain.where(~held_out)))
-    unsure = most_likely(model, plain.where(held_out)).where(F.col("family") != UNKNOWN)
-    n_held_out = plain.where(held_out).count()
-    strongest = [r[0] for r in unsure.select("probability").orderBy(F.desc("probability")).limit(int(FALSE_SHARE * n_held_out) + 1).collect()]
-    return model, max(0.5, strongest[-1] if len(strongest) > int(FALSE_SHARE * n_held_out) else 0.0)
-
-
-def most_likely(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
-    """The rows with their most probable ``family`` and its ``probability``."""
-    columns = [c for c in paragraphs.columns if c != "family"]
-    scored = model.transform(paragraphs.select(*columns, F.lit(UNKNOWN).alias("family")))
+    model = Pipeline(stages=steps).fit(varied.unionByName(learnt))
+    # Passages taken for a notice, by probability in steps of a ten-thousandth.
+    unsure = most_likely(model, plain.where("held_out")).where(F.col("family") != UNKNOWN)
+    steps_up = unsure.groupBy(F.ceil(F.col("probability") * 10000).alias("step")).agg(F.sum("n").alias("n")).orderBy(F.desc("step")).collect()
+    allowed, least = FALSE_SHARE * passages.get(True, 0), 0.0
+    for row in steps_up:
+        allowed -= row["n"]
+        if allowed < 0:
+            least = row["step"] / 10000
+            break
+    return model, max(0.5, least)
+
+
+def most_likely(model: PipelineModel, passages: DataFrame) -> DataFrame:
+    """The rows, which have their ``grams``, with their most probable ``family`` and its ``probability``."""
+    columns = [c for c in passages.columns if c not in ("family", "grams")]
+    scored = model.transform(passages.select(*columns, "grams", F.lit(UNKNOWN).alias("family")))
     families = ", ".join(f"'{family}'" for family in NOTICES)
     return scored.select(*columns, F.expr(f"array({families})[CAST(prediction AS INT)]").alias("family"),
                          F.array_max(vector_to_array("probability")).alias("probability"))
@@ -157,7 +185,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     ``unknown``. Other texts, and null texts, give no rows.
     """
     model, least = fit_classifier(docs)
-    judged = most_likely(model, license_passages(docs))
+    judged = most_likely(model, license_passages(docs).withColumn("grams", F.expr(_grams("content"))))
     # One row of notices per family, so the join adds no rows.
     known = notices(docs.sparkSession).where(F.col("family") != UNKNOWN).groupBy("family").agg(F.expr(f"collect_list({_words('notice')})").alias("wordings"))
     compared = judged.join(F.broadcast(known), "family", "left").withColumn("words", F.expr(_words("content")))
