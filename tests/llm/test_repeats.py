@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tunecast.llm import repeats
 
 
@@ -46,3 +48,9 @@ def test_id_with_several_texts(spark):
     df = spark.createDataFrame([(1, first), (1, second), (1, second), (2, second), (3, other)], "doc_id long, text string")
     found = sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(df).collect())
     assert found == [(1, 0), (1, 0), (1, 0), (2, 150), (3, 0)]
+
+
+def test_names_are_sent_in_less_than_eight_bytes_a_place():
+    data = np.random.default_rng(1).integers(97, 123, 1_000_000, dtype=np.uint8).tobytes()
+    sent = repeats.name_places(iter([(1, data, np.array([[0, 900_000]]))]), repeats.LENGTH, repeats._inside, 5, False, 2_000_000)
+    assert sum(len(places) for part in sent for places in part["places"]) < 8 * 900_000

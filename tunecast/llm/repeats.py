@@ -112,7 +112,8 @@ def name_places(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Ca
     Long texts are named in parts that overlap by a prefix less one byte. Places that the
     batch itself shows to be repeated are sent with name 0. ``with_first`` is for the search
     of candidates: the first of equal places counts too, and 32 bits of a name are sent. As
-    a block holds the names of a fixed volume of text, few of those agree by chance.
+    a block holds the names of a fixed volume of text, few of those agree by chance. Otherwise
+    56 bits are sent; if there are over 255 blocks, an odd number, the block tells the others.
     """
     batch, size = [], 0
 
@@ -131,8 +132,7 @@ def name_places(rows: Iterator[tuple[int, bytes, object]], length: int, pick: Ca
         sent[among[later]] = False
         places = places[sent]
         block = (places[:, 2] >> 32) % blocks
-        if with_first:
-            places[:, 2] &= 0xFFFFFFFF
+        places[:, 2] &= 0xFFFFFFFF if with_first else (1 << 56) - 1
         places[places[:, 2] == 0, 2] = 1
         return pack(np.concatenate([block, _by_place(settled, blocks)]), np.concatenate([places, settled]))
 
@@ -201,14 +201,22 @@ def repeated_passages(texts: DataFrame, compared: DataFrame, blocks: int, folder
     """
 
     def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((i, data, None) for b in batches for i, data in zip(b["doc_id"], b["data"]))
+        restore = ZstdDecompressor().decompress
+        rows = ((i, restore(data), None) for b in batches for i, data in zip(b["doc_id"], b["data"]))
         yield from name_places(rows, LENGTH - PERIOD + 1, _on_cover, blocks, True, batch_bytes)
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((i, data, merged(r)) for b in batches for i, data, r in zip(b["doc_id"], b["data"], b["runs"]))
+        restore = ZstdDecompressor().decompress
+        rows = ((i, restore(data), merged(r)) for b in batches for i, data, r in zip(b["doc_id"], b["data"], b["runs"]))
         yield from name_places(rows, LENGTH, _inside, blocks, False, batch_bytes)
 
+    @F.pandas_udf("binary")
+    def compressed(data: pd.Series) -> pd.Series:
+        return data.map(ZstdCompressor(level=3).compress)
+
     packed, key = "block long, places binary", ["doc_id", "digest"]
+    # Texts are moved to their ids twice, beside the names.
+    texts = texts.where(F.length("data") >= LENGTH).select(*key, compressed("data").alias("data"))
     named = texts.join(compared, key).select("doc_id", "data").mapInPandas(cover, packed)
     near = repeated_runs(named, blocks, True, PERIOD - 1, 1).join(compared, "doc_id")
     near.write.parquet(f"{folder}/candidates")
@@ -233,7 +241,7 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     with shuffles_removed(spark):
         long_enough.select("doc_id", "digest", F.length("data").alias("size")).write.parquet(f"{folder}/digests")
         digests = spark.read.parquet(f"{folder}/digests")
-        blocks = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes
+        blocks = (1 + (digests.agg(F.sum("size")).first()[0] or 0) // batch_bytes) | 1
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest")).write.parquet(f"{folder}/compared")
         runs = repeated_passages(texts, spark.read.parquet(f"{folder}/compared"), blocks, folder, batch_bytes)
