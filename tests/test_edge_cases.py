@@ -96,6 +96,18 @@ def test_detection_ignores_copies_of_a_poll(spark):
         (0, "new"), (1, "waiting"), (2, "new")]
 
 
+def test_judged_polls_are_not_shuffled_again(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = feed.detect_new_releases(feed.poll_albums(_polls(spark, ["A", "A", "B"])), piece_rows=1)
+        plan = events._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert [r.event for r in events.orderBy("poll_id").collect()] == ["new", "waiting", "new"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_busy_market_is_cut_evenly_however_its_polls_are_spread(spark):
     polls = spark.range(20_000).selectExpr(
         "IF(id % 10 = 0, concat('M', id % 7), 'ES') AS feed", "id AS poll_id",

@@ -18,7 +18,8 @@ from tunecast.sources.schemas import LISTING_PAGE
 # Seconds after the poll beyond which a landing counts as late.
 LATE_AFTER_SECONDS = 300
 # Polls of one market that a task judges at a time, and the most pieces a market is cut into.
-PIECE_ROWS = 1_000_000
+# A task holds a whole piece in memory, twice, beside the sorted rows.
+PIECE_ROWS = 200_000
 MOST_PIECES = 256
 
 
@@ -121,7 +122,8 @@ def detect_new_releases(albums: DataFrame, order_time: str = "polled_at", piece_
     handed = ends.select(
         "feed", "_piece", F.lag("_end1", 1).over(across).alias("_handed1"),
         F.coalesce(F.lag("_end2", 1).over(across), F.lag("_end1", 2).over(across)).alias("_handed2"))
-    joined = seen.join(handed, ["feed", "_piece"], "left").withColumns({
+    # One row per piece, so the polls stay where they are.
+    joined = seen.join(F.broadcast(handed), ["feed", "_piece"], "left").withColumns({
         "_before1": F.coalesce("_before1", "_handed1"),
         "_before2": F.when(F.col("_before1").isNull(), F.col("_handed2")).otherwise(F.coalesce("_before2", "_handed1"))})
     return joined.select(*albums.columns, event.alias("event")).where("event IS NOT NULL")
