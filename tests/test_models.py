@@ -145,6 +145,15 @@ def test_network_reads_the_split_table_as_it_was_written(spark, sf_dir):
     assert sorted(map(tuple, written)) == sorted(map(tuple, catalogue.split_by_position(spark, sf_dir).select(key).collect()))
 
 
+def test_network_trains_on_all_cores_though_its_rows_stand_together(spark, monkeypatch):
+    table = spark.range(0, 120_000, 1, 4).selectExpr("id % 2 AS y", "id / 7 AS a", "sin(id) AS b", "id")
+    seen, fit = [], classification.MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(classification.MultilayerPerceptronClassifier, "fit", lambda self, rows: (
+        seen.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()), fit(self, rows))[1])
+    classification.fit_mlp(table.where("id < 60000"), "y", ["a", "b"], hidden=2, max_iter=1)
+    assert sum(seen) == 60_000 and len(seen) >= 3 and max(seen) < 1.1 * min(seen)
+
+
 def test_network_beats_majority(spark, sf_dir):
     e = classifiers.popular_mlp_evaluation(spark, sf_dir).first()
     assert e.accuracy > e.majority_rate

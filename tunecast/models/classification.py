@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOGISTIC_FEATURES: Sequence[str] = ("valence", "year", "acousticness", "danceability")
+# Rows from which another training task pays off, and the most that one task should hold.
+TASK_ROWS = (20_000, 250_000)
 
 
 def fit_logistic(train: DataFrame, label: str, features: Sequence[str] = LOGISTIC_FEATURES,
@@ -45,6 +48,19 @@ def logistic_probability(terms: Sequence[tuple[str, float]]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def evenly_spread(rows: DataFrame) -> DataFrame:
+    """The rows in equal partitions for all cores, for fits that read them once per iteration.
+
+    Training rows stand together in their table, so some of its partitions hold none and their
+    cores would idle in every iteration. Few rows stay as they are. Sorting gives each run the same order.
+    """
+    count, (least, most) = rows.count(), TASK_ROWS
+    if count <= least:
+        return rows
+    parts = min(math.ceil(count / least), max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / most)))
+    return rows.repartition(parts).sortWithinPartitions(*rows.columns)
+
+
 def fit_mlp(train: DataFrame, label: str, features: Sequence[str], hidden: int = 100,
             max_iter: int = 100, seed: int = 1) -> PipelineModel:
     """Standardize, then a network with one hidden layer of logistic units and two outputs.
@@ -55,10 +71,11 @@ def fit_mlp(train: DataFrame, label: str, features: Sequence[str], hidden: int =
     their source on every one of up to ``max_iter`` passes.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features")
-    data = assembler.transform(
-        train.select(F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in features]))
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(data)
-    scaled = scaler.transform(data).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select(F.col(label).cast("double").alias(label), *[F.col(c).cast("double") for c in features])
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(
+        assembler.transform(rows))
+    scaled = scaler.transform(assembler.transform(evenly_spread(rows))).select(label, "features").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label,
                                              layers=[len(features), hidden, 2], maxIter=max_iter, seed=seed,
